@@ -74,6 +74,14 @@ def month_index(year: Column | str = "YearLook", month: Column | str = "MonthLoo
     return _col(year) * F.lit(12) + _col(month) - F.lit(1)
 
 
+def day_start_utc(day: Column | str) -> Column:
+    """Instant of midnight UTC starting the given date, independent of the session time zone."""
+    d = _col(day)
+    return F.make_timestamp(
+        F.year(d), F.month(d), F.dayofmonth(d), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")
+    )
+
+
 def period_start(year: Column | str, month: Column | str) -> Column:
     """Instant of midnight UTC starting the given month, independent of the session time zone."""
     return F.make_timestamp(
