@@ -72,3 +72,9 @@ def meter_reads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def projections(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "gain_projections")
+
+
+def table_glob(data_dir: str, name: str) -> str:
+    """Path pattern of a table for file-stream sources, which need a folder or a glob: the
+    one-character class matches the table whether it is a single file or a folder."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"

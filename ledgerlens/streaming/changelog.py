@@ -1,0 +1,95 @@
+"""Keyed tables kept current by streaming jobs, stored as append-only Parquet change logs.
+
+Every micro-batch appends the new versions of the keys it touched, tagged with its batch id.
+The current table is the latest version per key. Appending never rewrites or deletes files,
+so a batch that is replayed after a failure (same batch id, same rows) changes nothing, and
+readers always see a consistent table. ``compact`` writes the current state as a new base
+snapshot so later reads start from it instead of from the whole history.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerlens import schemas
+from ledgerlens.sources import sinks
+
+BATCH = "_batch"
+
+
+class ChangeLog:
+    """An upsert table keyed by ``keys``; the version with the greatest ``order`` wins."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        ddl: str,
+        keys: Sequence[str],
+        order: Sequence[str] = (BATCH,),
+    ):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.ddl = ddl
+        self.keys = list(keys)
+        self.order = list(order)
+        self.columns = schemas.column_names(ddl)
+
+    @property
+    def log_path(self) -> str:
+        return f"{self.path}/log"
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Record new versions of keys from one batch."""
+        (
+            rows.select(*self.columns)
+            .withColumn(BATCH, F.lit(int(batch_id)).cast("bigint"))
+            .write.mode("append")
+            .parquet(self.log_path)
+        )
+
+    def _base(self) -> tuple[DataFrame | None, int]:
+        names = [n for n in sinks.list_names(self.spark, f"{self.path}/_bases") if n.endswith(".json")]
+        if not names:
+            return None, -1
+        marker = json.loads(sinks.read_text_file(self.spark, f"{self.path}/_bases/{names[-1]}"))
+        return self.spark.read.parquet(marker["path"]), int(marker["through_batch"])
+
+    def history(self) -> DataFrame:
+        """Every recorded version (base snapshot plus later log entries)."""
+        empty = self.spark.createDataFrame([], f"{self.ddl}, {BATCH} bigint")
+        base, through = self._base()
+        log = empty
+        if sinks.path_exists(self.spark, self.log_path):
+            log = self.spark.read.schema(empty.schema).parquet(self.log_path)
+            log = log.where(F.col(BATCH) > through)
+        return log if base is None else base.unionByName(log)
+
+    def current(self) -> DataFrame:
+        """Latest version of every key, as a partial aggregation (``max_by``) per key."""
+        values = [c for c in self.columns if c not in self.keys]
+        rank = F.struct(*[F.col(c) for c in self.order])
+        latest = self.history().groupBy(*self.keys).agg(
+            F.max_by(F.struct(*values, F.col(BATCH)), rank).alias("_v")
+        )
+        return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(
+            *self.columns
+        )
+
+    def compact(self, batch_id: int) -> None:
+        """Write the state through ``batch_id`` as a new base snapshot."""
+        path = f"{self.path}/bases/through_{batch_id}_{sinks.new_run_id()}"
+        hist = self.history().where(F.col(BATCH) <= batch_id)
+        values = [c for c in self.columns if c not in self.keys]
+        rank = F.struct(*[F.col(c) for c in self.order])
+        snap = hist.groupBy(*self.keys).agg(F.max_by(F.struct(*values, F.col(BATCH)), rank).alias("_v"))
+        snap = snap.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values], F.col(f"_v.{BATCH}").alias(BATCH))
+        snap.write.parquet(path)
+        marker = {"path": path, "through_batch": int(batch_id)}
+        sinks.write_text_file(
+            self.spark, f"{self.path}/_bases/{int(batch_id):012d}.json", json.dumps(marker)
+        )
