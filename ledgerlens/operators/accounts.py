@@ -155,11 +155,18 @@ def usage_quantiles(
     )
 
 
-def approx_distinct_by_lane(accounts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct accounts per month and swimlane with a HyperLogLog++ sketch."""
+def approx_distinct_by_lane(accounts: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct accounts per month and swimlane from mergeable HLL sketches.
+
+    Spark's DataSketches HLL keeps small groups in an exact list mode and switches to a
+    2^``lg_config_k``-register sketch (about 0.8% relative standard error at 14, a few
+    kilobytes per group) as a group grows, so memory stays flat however many accounts a
+    month holds.
+    """
     lane = swimlane("ESID_PREMISE", term_mtm("CUSTOMER_FLAG"))
+    sketch = F.hll_sketch_agg("AccountId", lg_config_k)
     return accounts.withColumn("Swimlane", lane).groupBy("YearLook", "MonthLook", "Swimlane").agg(
-        F.approx_count_distinct("AccountId", rsd).cast("bigint").alias("ApproxAccounts")
+        F.hll_sketch_estimate(sketch).cast("bigint").alias("ApproxAccounts")
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import accounts as acct_ops
 from ledgerlens.operators import allocation as alloc_ops
+from ledgerlens.plans.actuals import MATRIX_CHANNEL_CASE_SQL, TERM_MTM_CASE_SQL
 from ledgerlens.sources import tables
 
 
@@ -88,3 +89,37 @@ TAX_DETERMINATION_AUDIT_SQL = f"""SELECT AccountId, ProductType, AccountDetermin
                     AND r.AccountDetermination = cur.AccountDetermination) THEN 'OK'
        ELSE 'MISMATCH' END AS Status
 FROM ({CURRENT_ACCOUNTS_SQL}) AS cur"""
+
+TAX_MISMATCH_BY_CHANNEL_SQL = f"""SELECT YearLook, MonthLook, MatrixChannel,
+  CAST(count(*) FILTER (WHERE Status = 'OK') AS BIGINT) AS ok,
+  CAST(count(*) FILTER (WHERE Status = 'MISMATCH') AS BIGINT) AS mismatch,
+  CAST(count(*) FILTER (WHERE Status = 'MISSING') AS BIGINT) AS missing,
+  100.0 * count(*) FILTER (WHERE Status = 'MISMATCH') / count(*) AS MismatchPct
+FROM (
+  SELECT cur.YearLook, cur.MonthLook, {MATRIX_CHANNEL_CASE_SQL} AS MatrixChannel, audit.Status
+  FROM ({CURRENT_ACCOUNTS_SQL}) AS cur JOIN ({TAX_DETERMINATION_AUDIT_SQL}) AS audit USING (AccountId)
+) AS labeled
+GROUP BY YearLook, MonthLook, MatrixChannel"""
+
+USAGE_BUCKETS_SQL = f"""WITH cur AS ({CURRENT_ACCOUNTS_SQL}),
+d AS (SELECT DISTINCT ON (read_id) * FROM meter_reads),
+u AS (SELECT AccountId, count(*) AS reads, sum(UsageKWh) AS kwh, sum(ServiceDays) AS days
+      FROM d GROUP BY AccountId),
+a AS (SELECT cur.AccountId, coalesce(u.reads, 0) AS reads,
+        CASE WHEN u.days <> 0 THEN CAST(u.kwh AS DOUBLE) * 365.0 / CAST(u.days AS DOUBLE) / 1000.0 END
+          AS annual_mwh
+      FROM cur LEFT JOIN u ON cur.AccountId = u.AccountId)
+SELECT a.AccountId, CAST(a.reads AS BIGINT) AS reads, a.annual_mwh,
+  coalesce((SELECT min(b.band) FROM usage_bands AS b
+            WHERE a.annual_mwh >= b.low_mwh AND (b.high_mwh IS NULL OR a.annual_mwh < b.high_mwh)),
+           'Unknown') AS band
+FROM a"""
+
+USAGE_BAND_MIX_BY_LANE_SQL = f"""SELECT
+  CASE WHEN cur.ESID_PREMISE || '-' || ({TERM_MTM_CASE_SQL})
+            IN ('RES-MTM', 'RES-TERM', 'BUS-MTM', 'BUS-TERM')
+       THEN cur.ESID_PREMISE || '-' || ({TERM_MTM_CASE_SQL}) ELSE 'UNALLOCATED' END AS Swimlane,
+  b.band, CAST(count(*) AS BIGINT) AS Accounts, CAST(sum(cur.GainCount) AS BIGINT) AS GainCount,
+  avg(b.annual_mwh) AS AvgAnnualMwh
+FROM ({USAGE_BUCKETS_SQL}) AS b JOIN ({CURRENT_ACCOUNTS_SQL}) AS cur ON b.AccountId = cur.AccountId
+GROUP BY 1, 2"""

@@ -18,6 +18,8 @@ from ledgerlens.operators import allocation as alloc_ops
 from ledgerlens.operators import quality as qc_ops
 from ledgerlens.operators import rollup as rollup_ops
 from ledgerlens.operators import usage as usage_ops
+from ledgerlens.plans.actuals import CONSOLIDATE_ACTUAL_ROLLUP_SQL, EXTRACT_USAGE_BY_SOURCE_SQL
+from ledgerlens.plans.allocation import BUILD_ALLOCATION_SWIMLANES_SQL
 from ledgerlens.sources import sinks, tables
 
 log = logging.getLogger("ledgerlens")
@@ -116,3 +118,19 @@ def monthly_actuals_run(spark: SparkSession, data_dir: str) -> DataFrame:
     shared work folder; returns the row count of every output written."""
     location = f"{sinks.work_dir(spark)}/monthly_actuals"
     return monthly_actuals(spark, tables.ledger(spark, data_dir), location)
+
+
+# --- Reference SQL -----------------------------------------------------------------------
+
+EXPORT_REPORT_BUNDLE_SQL = f"""SELECT 'mtm_usage_' || source_system AS table_name, CAST(count(*) AS BIGINT) AS rows
+FROM ({EXTRACT_USAGE_BY_SOURCE_SQL}) AS e GROUP BY source_system
+UNION ALL
+SELECT 'mtm_rollup_actuals', CAST(count(*) AS BIGINT) FROM ({CONSOLIDATE_ACTUAL_ROLLUP_SQL}) AS r
+HAVING count(*) > 0"""
+
+MONTHLY_ACTUALS_RUN_SQL = f"""SELECT table_name AS output_name, rows FROM ({EXPORT_REPORT_BUNDLE_SQL}) AS bundle
+UNION ALL
+SELECT 'allocation_swimlanes', CAST(count(*) AS BIGINT) FROM ({BUILD_ALLOCATION_SWIMLANES_SQL}) AS s
+WHERE EXISTS (SELECT 1 FROM ({CONSOLIDATE_ACTUAL_ROLLUP_SQL}) AS r)
+UNION ALL
+SELECT 'qc_report', CAST(1 AS BIGINT) WHERE EXISTS (SELECT 1 FROM ({CONSOLIDATE_ACTUAL_ROLLUP_SQL}) AS r)"""
