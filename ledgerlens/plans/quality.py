@@ -8,6 +8,7 @@ from ledgerlens import rules
 from ledgerlens.operators import quality as qc_ops
 from ledgerlens.plans.actuals import CONSOLIDATE_ACTUAL_ROLLUP_SQL, actual_rollup
 from ledgerlens.plans.trends import CHANNEL_TOTALS_SQL
+from ledgerlens.sources import sinks
 
 
 def publish_qc_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +41,11 @@ def qc_expected_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def qc_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All quality findings on the rollup in one table."""
-    return qc_ops.discrepancies(actual_rollup(spark, data_dir))
+    """All quality findings on the rollup in one table.
+
+    The five checks all read the rollup, so it is computed once and checkpointed.
+    """
+    return qc_ops.discrepancies(sinks.materialize(actual_rollup(spark, data_dir)))
 
 
 # --- Reference SQL -----------------------------------------------------------------------

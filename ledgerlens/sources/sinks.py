@@ -172,3 +172,14 @@ def read_published(spark: SparkSession, location: str, name: str) -> DataFrame:
     if fmt == "csv":
         return spark.read.option("header", True).option("nullValue", "").csv(path)
     return spark.read.format(fmt).load(path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    For small intermediate results (such as the monthly rollup) that several branches of one
+    report read: each branch then reads the stored rows instead of recomputing them from the
+    ledger. Reliable checkpoints survive the loss of executors.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
