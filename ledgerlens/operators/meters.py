@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.periods import day_start_utc
+from ledgerlens.operators.sequence import next_in_key
 
 READ_ISSUES = (
     "DUPLICATE_READ",
@@ -72,20 +73,17 @@ def read_quality(reads: DataFrame, accounts: DataFrame, late_days: int = 30) ->
 def read_gaps(reads: DataFrame) -> DataFrame:
     """Gaps (more than one day) and overlaps (negative) between an account's consecutive reads.
 
-    Reads are ordered per account by read_start, read_end and read_id and each is paired
-    with the next by a window over the account. Copies of a read collapse first through a
-    partial aggregation.
+    Reads are ordered per account by read_start, read_end and read_id; copies of a read
+    collapse first. Pairing uses ``next_in_key``, which range-partitions on the full order,
+    so an account with a very large share of all reads is split across many tasks.
     """
     distinct = reads.dropDuplicates(["read_id"]).select("AccountId", "read_id", "read_start", "read_end")
-    w = Window.partitionBy("AccountId").orderBy("read_start", "read_end", "read_id")
-    nxt = distinct.select(
-        "AccountId", "read_id", "read_end",
-        F.lead("read_id").over(w).alias("next_read_id"),
-        F.lead("read_start").over(w).alias("next_read_start"),
+    paired = next_in_key(
+        distinct, "AccountId", ["read_start", "read_end", "read_id"], ["read_id", "read_start"]
     ).where(F.col("next_read_id").isNotNull())
-    gap = F.datediff(F.col("next_read_start"), F.col("read_end"))
-    out = nxt.withColumn("Gap", gap.cast("int"))
-    kind = F.when(F.col("Gap") < 0, F.lit("OVERLAP")).when(F.col("Gap") > 1, F.lit("GAP"))
-    return out.withColumn("Kind", kind).where(F.col("Kind").isNotNull()).select(
-        "AccountId", "read_id", "next_read_id", "read_end", "next_read_start", "Gap", "Kind"
-    )
+    gap = F.datediff(F.col("next_read_start"), F.col("read_end")).cast("int")
+    kind = F.when(gap < 0, F.lit("OVERLAP")).when(gap > 1, F.lit("GAP"))
+    return paired.select(
+        "AccountId", "read_id", "next_read_id", "read_end", "next_read_start",
+        gap.alias("Gap"), kind.alias("Kind"),
+    ).where(F.col("Kind").isNotNull())
