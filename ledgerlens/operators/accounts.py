@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import schemas
 from ledgerlens.functions.channels import matrix_channel, swimlane, term_mtm
+from ledgerlens.operators.sequence import next_in_key
 
 ACCOUNT_COLUMNS = schemas.column_names(schemas.ACCOUNTS)
 
@@ -182,3 +183,30 @@ def tax_outcomes_by_channel(audit: DataFrame) -> DataFrame:
     )
     total = F.col("ok") + F.col("mismatch") + F.col("missing")
     return out.withColumn("MismatchPct", F.lit(100.0) * F.col("mismatch") / total)
+
+
+def determination_changes(accounts: DataFrame) -> DataFrame:
+    """Consecutive versions of an account whose tax determination or contract class differ.
+
+    Copies of a version collapse first; versions are paired in updated_at order with the
+    range-partitioned pairing, so an account with very many versions is split across tasks.
+    """
+    versions = accounts.dropDuplicates(["AccountId", "updated_at"]).select(
+        "AccountId", "updated_at", "AccountDetermination", "ContractClass"
+    )
+    paired = next_in_key(
+        versions, "AccountId", ["updated_at"], ["updated_at", "AccountDetermination", "ContractClass"]
+    ).where(F.col("next_updated_at").isNotNull())
+    det = ~F.col("AccountDetermination").eqNullSafe(F.col("next_AccountDetermination"))
+    cls = ~F.col("ContractClass").eqNullSafe(F.col("next_ContractClass"))
+    return paired.where(det | cls).select(
+        "AccountId",
+        F.col("updated_at").alias("FromUpdatedAt"),
+        F.col("next_updated_at").alias("ToUpdatedAt"),
+        F.col("AccountDetermination").alias("FromDetermination"),
+        F.col("next_AccountDetermination").alias("ToDetermination"),
+        F.col("ContractClass").alias("FromContractClass"),
+        F.col("next_ContractClass").alias("ToContractClass"),
+        det.alias("DeterminationChanged"),
+        cls.alias("ContractClassChanged"),
+    )

@@ -95,3 +95,19 @@ def overlap_conflicts(raw: DataFrame) -> DataFrame:
         *[versions[k] for k in keys],
         "variants", "files", "gains_min", "gains_max", "gains_total",
     )
+
+
+def _unparsed(raw: DataFrame, missing: Sequence[str]) -> Column:
+    bad = []
+    for m in rules.USAGE_MEASURES:
+        t = F.trim(F.col(m))
+        is_missing = t.isNull() | t.isin(*missing)
+        bad.append(F.when(~is_missing & _parse_count(t).isNull(), F.lit(m)))
+    return F.array_compact(F.array(*bad))
+
+
+def quarantine_report(raw: DataFrame, missing: Sequence[str] = MISSING_TOKENS) -> DataFrame:
+    """Extract rows whose counts do not parse, as written, with their file and the columns
+    that failed; these rows are left out of the consolidation."""
+    flagged = raw.withColumn("unparsed_columns", _unparsed(raw, missing))
+    return flagged.where(F.size("unparsed_columns") > 0)

@@ -9,6 +9,19 @@ from ledgerlens.operators import allocation as alloc_ops
 from ledgerlens.plans.actuals import MATRIX_CHANNEL_CASE_SQL, TERM_MTM_CASE_SQL
 from ledgerlens.sources import tables
 
+# Reports this module offers by name.
+REPORTS = (
+    "accounts_current_state",
+    "allocation_extended",
+    "tax_determination_audit",
+    "tax_mismatch_by_channel",
+    "usage_buckets",
+    "usage_band_mix_by_lane",
+    "approx_usage_quantiles",
+    "approx_distinct_accounts_by_lane",
+    "account_determination_changes",
+)
+
 
 def current_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return acct_ops.current_accounts(tables.accounts(spark, data_dir))
@@ -68,6 +81,12 @@ def approx_distinct_accounts_by_lane(spark: SparkSession, data_dir: str) -> Data
     return acct_ops.approx_distinct_by_lane(tables.accounts(spark, data_dir))
 
 
+def account_determination_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account versions that changed the tax determination or contract class of the
+    previous version, to trace re-determinations behind audit findings."""
+    return acct_ops.determination_changes(tables.accounts(spark, data_dir))
+
+
 # --- Reference SQL -----------------------------------------------------------------------
 
 CURRENT_ACCOUNTS_SQL = """SELECT DISTINCT a.* FROM acquired_accounts AS a
@@ -123,3 +142,18 @@ USAGE_BAND_MIX_BY_LANE_SQL = f"""SELECT
   avg(b.annual_mwh) AS AvgAnnualMwh
 FROM ({USAGE_BUCKETS_SQL}) AS b JOIN ({CURRENT_ACCOUNTS_SQL}) AS cur ON b.AccountId = cur.AccountId
 GROUP BY 1, 2"""
+
+ACCOUNT_DETERMINATION_CHANGES_SQL = """WITH v AS (
+  SELECT DISTINCT ON (AccountId, updated_at) AccountId, updated_at, AccountDetermination, ContractClass
+  FROM acquired_accounts),
+p AS (
+  SELECT *, lead(updated_at) OVER w AS nu, lead(AccountDetermination) OVER w AS nd,
+    lead(ContractClass) OVER w AS nc
+  FROM v WINDOW w AS (PARTITION BY AccountId ORDER BY updated_at))
+SELECT AccountId, updated_at AS FromUpdatedAt, nu AS ToUpdatedAt,
+  AccountDetermination AS FromDetermination, nd AS ToDetermination,
+  ContractClass AS FromContractClass, nc AS ToContractClass,
+  AccountDetermination IS DISTINCT FROM nd AS DeterminationChanged,
+  ContractClass IS DISTINCT FROM nc AS ContractClassChanged
+FROM p
+WHERE nu IS NOT NULL AND (AccountDetermination IS DISTINCT FROM nd OR ContractClass IS DISTINCT FROM nc)"""

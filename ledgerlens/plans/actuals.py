@@ -19,6 +19,16 @@ from ledgerlens.operators import usage as usage_ops
 from ledgerlens.operators.scope import DEFAULT_SCOPE, LedgerScope, rows_in_scope
 from ledgerlens.sources import tables
 
+# Reports this module offers by name.
+REPORTS = (
+    "ledger_rows_in_scope",
+    "classify_segments",
+    "extract_usage_by_source",
+    "union_dedupe_usage",
+    "consolidate_actual_rollup",
+    "monthly_rollup_view",
+)
+
 
 def ledger_rows_in_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger rows feeding monthly actuals: actual category, house brand or none, reporting

@@ -13,6 +13,15 @@ from ledgerlens.plans.actuals import (
     consolidated_usage,
 )
 
+# Reports this module offers by name.
+REPORTS = (
+    "build_allocation_swimlanes",
+    "swimlane_lane_totals",
+    "swimlane_lane_pivot",
+    "swimlane_dropped_gains",
+    "portfolio_movement_bridge",
+)
+
 
 def build_allocation_swimlanes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gains by month, premise, contract type and channels; raw spellings merge and rows

@@ -16,6 +16,20 @@ from ledgerlens.plans.actuals import (
 )
 from ledgerlens.sources import tables
 
+# Reports this module offers by name.
+REPORTS = (
+    "ledger_balance_check",
+    "segment_continuity_check",
+    "ledger_duplicate_loads",
+    "ledger_column_profile",
+    "ledger_exclusion_reasons",
+    "period_format_audit",
+    "channel_mapping_coverage",
+    "unmapped_channel_report",
+    "channel_near_miss_spellings",
+    "sample_ledger_for_audit",
+)
+
 
 def ledger_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per warehouse and period whose ending count does not follow from the movements."""

@@ -15,6 +15,14 @@ from ledgerlens.plans.actuals import (
 )
 from ledgerlens.sources import tables
 
+# Reports this module offers by name.
+REPORTS = (
+    "consolidate_extract_files",
+    "extract_overlap_conflicts",
+    "source_overlap_report",
+    "extract_quarantine",
+)
+
 
 def consolidate_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gain rollup from the per-warehouse text extracts: parse, dedupe, classify, roll up."""
@@ -31,6 +39,12 @@ def source_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlap_ops.source_overlap(source_extracts(spark, data_dir))
 
 
+def extract_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text extract rows left out of the consolidation because a count does not parse,
+    with their file and the failing columns."""
+    return file_ops.quarantine_report(tables.read_table(spark, data_dir, "usage_extracts"))
+
+
 # --- Reference SQL -----------------------------------------------------------------------
 
 _TOKENS = "('', 'NA', 'N/A', 'NULL', 'None')"
@@ -142,3 +156,9 @@ SELECT pm.source_a, pm.source_b, pm.YearLook, pm.MonthLook,
 FROM pm LEFT JOIN counts AS c ON c.source_a = pm.source_a AND c.source_b = pm.source_b
   AND c.YearLook IS NOT DISTINCT FROM pm.YearLook AND c.MonthLook IS NOT DISTINCT FROM pm.MonthLook
 GROUP BY pm.source_a, pm.source_b, pm.YearLook, pm.MonthLook"""
+
+EXTRACT_QUARANTINE_SQL = f"""SELECT * FROM (
+  SELECT *, list_filter([{", ".join(f"CASE WHEN {_bad_sql(m)} THEN '{m}' END" for m in _MEASURES)}],
+                        lambda x: x IS NOT NULL) AS unparsed_columns
+  FROM usage_extracts) AS flagged
+WHERE len(unparsed_columns) > 0"""

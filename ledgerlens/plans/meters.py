@@ -7,6 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.operators import meters as meter_ops
 from ledgerlens.sources import tables
 
+# Reports this module offers by name.
+REPORTS = (
+    "meter_read_quality",
+    "meter_read_gaps",
+)
+
 
 def meter_read_quality(spark: SparkSession, data_dir: str, late_days: int = 30) -> DataFrame:
     """Counts of re-sent, zero-day, missing, negative, orphan and late meter reads."""

@@ -16,6 +16,14 @@ from ledgerlens.plans.actuals import actual_rollup
 from ledgerlens.plans.allocation import build_allocation_swimlanes
 from ledgerlens.sources import tables
 
+# Reports this module offers by name.
+REPORTS = (
+    "impute_account_determination",
+    "forecast_channel_gains",
+    "gain_anomaly_scores",
+    "rake_allocation_to_projection",
+)
+
 
 def impute_account_determination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted tax determination, with confidence, for current accounts that lack one.

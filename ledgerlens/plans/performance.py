@@ -21,6 +21,16 @@ from ledgerlens.plans.actuals import (
 )
 from ledgerlens.sources import tables
 
+# Reports this module offers by name.
+REPORTS = (
+    "actual_vs_projected",
+    "reconcile_gain_counts",
+    "projection_attainment_ytd",
+    "projection_version_changes",
+    "reconcile_accounts_to_ledger",
+    "ledger_plan_vs_actual",
+)
+
 
 def actual_vs_projected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual against current projected gains per month and channel, with variance."""

@@ -10,6 +10,16 @@ from ledgerlens.plans.actuals import CONSOLIDATE_ACTUAL_ROLLUP_SQL, actual_rollu
 from ledgerlens.plans.trends import CHANNEL_TOTALS_SQL
 from ledgerlens.sources import sinks
 
+# Reports this module offers by name.
+REPORTS = (
+    "publish_qc_report",
+    "qc_mom_spikes",
+    "qc_zero_channels",
+    "qc_min_rows",
+    "qc_expected_channels",
+    "qc_discrepancies",
+)
+
 
 def publish_qc_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-record profile of the rollup with the negative-gain issue flag."""

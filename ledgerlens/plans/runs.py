@@ -27,6 +27,12 @@ log = logging.getLogger("ledgerlens")
 MANIFEST_SCHEMA = "table_name string, rows bigint"
 OUTPUTS_SCHEMA = "output_name string, rows bigint"
 
+# Reports this module offers by name.
+REPORTS = (
+    "export_report_bundle",
+    "monthly_actuals_run",
+)
+
 
 def _stage_extracts(spark: SparkSession, ledger: DataFrame, out: sinks.OutputSet, warehouses) -> DataFrame:
     path = out.path("_staged_extracts")

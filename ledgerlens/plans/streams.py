@@ -12,6 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.sources import sinks, tables
 from ledgerlens.streaming import jobs
 
+# Reports this module offers by name.
+REPORTS = (
+    "stream_gain_rollup",
+    "stream_late_loads",
+    "stream_meter_usage",
+    "stream_account_upserts",
+)
+
 
 def _location(spark: SparkSession, name: str) -> str:
     return f"{sinks.work_dir(spark)}/{name}/{sinks.new_run_id()}"

@@ -7,6 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.operators import trends as trend_ops
 from ledgerlens.plans.actuals import CONSOLIDATE_ACTUAL_ROLLUP_SQL, actual_rollup
 
+# Reports this module offers by name.
+REPORTS = (
+    "gains_year_to_date",
+    "rolling_three_month_gains",
+    "gains_year_over_year",
+    "quarterly_gains_by_channel",
+    "top_channels_per_month",
+    "channel_mix_share",
+    "term_mix_by_premise",
+)
+
 
 def channel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend_ops.monthly_channel_totals(actual_rollup(spark, data_dir))

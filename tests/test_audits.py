@@ -1,5 +1,6 @@
 import pytest
 
+from ledgerlens.plans import accounts as account_plans
 from ledgerlens.plans import audit, extracts, meters
 
 from conftest import assert_same_rows
@@ -26,3 +27,16 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, query, sql, folder):
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(query(spark, data_dir), sql, data_dir)
+
+EXTRA = [
+    (extracts.extract_quarantine, extracts.EXTRACT_QUARANTINE_SQL),
+    (account_plans.account_determination_changes, account_plans.ACCOUNT_DETERMINATION_CHANGES_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", EXTRA, ids=[c[0].__name__ for c in EXTRA])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_added_reports_match_reference_sql(spark, data_root, query, sql, folder):
+    data_dir = f"{data_root}/{folder}"
+    df = query(spark, data_dir)
+    assert_same_rows(df, sql, data_dir)
