@@ -104,30 +104,30 @@ def assign_bands(df: DataFrame, bands: DataFrame, value: str = "annual_mwh") ->
     )
 
 
-def usage_buckets(current: DataFrame, reads: DataFrame, bands: DataFrame) -> DataFrame:
+def usage_buckets(
+    current: DataFrame, reads: DataFrame, bands: DataFrame, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Each current account's distinct reads, annualized MWh and usage band.
 
     Reads are aggregated per account before the join, so the join sees one row per account
-    on each side. Reads of unknown accounts drop out of the left join.
+    on each side. Reads of unknown accounts drop out of the left join. ``keep`` carries
+    more account columns through, so reports on top need no second join.
     """
     usage = account_usage(reads)
-    joined = current.select("AccountId").join(usage, "AccountId", "left")
+    joined = current.select("AccountId", *keep).join(usage, "AccountId", "left")
     out = joined.select(
         "AccountId",
         F.coalesce(F.col("reads"), F.lit(0)).cast("bigint").alias("reads"),
         annual_mwh().alias("annual_mwh"),
+        *keep,
     )
     return assign_bands(out, bands)
 
 
-def band_mix_by_lane(buckets: DataFrame, current: DataFrame) -> DataFrame:
-    """Accounts, gains and mean annual usage per swimlane and band."""
-    acc = current.select(
-        "AccountId",
-        swimlane("ESID_PREMISE", term_mtm("CUSTOMER_FLAG")).alias("Swimlane"),
-        "GainCount",
-    )
-    joined = buckets.join(acc, "AccountId")
+def band_mix_by_lane(buckets: DataFrame) -> DataFrame:
+    """Accounts, gains and mean annual usage per swimlane and band; ``buckets`` carries the
+    accounts' ESID_PREMISE, CUSTOMER_FLAG and GainCount."""
+    joined = buckets.withColumn("Swimlane", swimlane("ESID_PREMISE", term_mtm("CUSTOMER_FLAG")))
     return joined.groupBy("Swimlane", "band").agg(
         F.count(F.lit(1)).cast("bigint").alias("Accounts"),
         F.sum("GainCount").cast("bigint").alias("GainCount"),
@@ -135,17 +135,14 @@ def band_mix_by_lane(buckets: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def usage_quantiles(
-    buckets: DataFrame, current: DataFrame, accuracy: int = 10_000
-) -> DataFrame:
-    """Exact count and approximate 10th, 50th and 90th percentiles of annual MWh per premise.
+def usage_quantiles(buckets: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Exact count and approximate 10th, 50th and 90th percentiles of annual MWh per premise;
+    ``buckets`` carries the accounts' ESID_PREMISE.
 
     ``percentile_approx`` keeps a mergeable sketch per group; with ``accuracy`` 10,000 the
     rank error is at most n / 10,000.
     """
-    values = buckets.where(F.col("annual_mwh").isNotNull()).join(
-        current.select("AccountId", "ESID_PREMISE"), "AccountId"
-    )
+    values = buckets.where(F.col("annual_mwh").isNotNull())
     q = F.percentile_approx("annual_mwh", [0.1, 0.5, 0.9], accuracy)
     agg = values.groupBy("ESID_PREMISE").agg(
         F.count(F.lit(1)).cast("bigint").alias("n"), q.alias("_q")

@@ -53,11 +53,12 @@ def tax_mismatch_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return acct_ops.tax_outcomes_by_channel(audit)
 
 
-def account_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_buckets(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     return acct_ops.usage_buckets(
         current_accounts(spark, data_dir),
         tables.meter_reads(spark, data_dir),
         tables.read_table(spark, data_dir, "usage_bands"),
+        keep,
     )
 
 
@@ -68,12 +69,13 @@ def usage_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usage_band_mix_by_lane(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts, gains and average annual usage per swimlane and usage band."""
-    return acct_ops.band_mix_by_lane(account_buckets(spark, data_dir), current_accounts(spark, data_dir))
+    buckets = account_buckets(spark, data_dir, ("ESID_PREMISE", "CUSTOMER_FLAG", "GainCount"))
+    return acct_ops.band_mix_by_lane(buckets)
 
 
 def approx_usage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate annual-usage percentiles per premise type, for reviewing the bands."""
-    return acct_ops.usage_quantiles(account_buckets(spark, data_dir), current_accounts(spark, data_dir))
+    return acct_ops.usage_quantiles(account_buckets(spark, data_dir, ("ESID_PREMISE",)))
 
 
 def approx_distinct_accounts_by_lane(spark: SparkSession, data_dir: str) -> DataFrame:

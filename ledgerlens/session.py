@@ -15,6 +15,11 @@ DEFAULTS = {
     # Periods and arrival times are reasoned about in UTC.
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming state (such as every meter read id seen) can outgrow memory; RocksDB keeps
+    # it on local disk with checkpointed snapshots.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas
@@ -22,7 +22,11 @@ BATCH = "_batch"
 
 
 class ChangeLog:
-    """An upsert table keyed by ``keys``; the version with the greatest ``order`` wins."""
+    """An upsert table keyed by ``keys``; the version with the greatest ``order`` wins.
+
+    With ``partition_by`` (columns that are part of the key) the log is stored in folders
+    per value, so a read filtered on them touches only those folders.
+    """
 
     def __init__(
         self,
@@ -31,12 +35,16 @@ class ChangeLog:
         ddl: str,
         keys: Sequence[str],
         order: Sequence[str] = (BATCH,),
+        partition_by: Sequence[str] = (),
+        compact_every: int = 100,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.ddl = ddl
         self.keys = list(keys)
         self.order = list(order)
+        self.partition_by = list(partition_by)
+        self.compact_every = compact_every
         self.columns = schemas.column_names(ddl)
 
     @property
@@ -44,13 +52,17 @@ class ChangeLog:
         return f"{self.path}/log"
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Record new versions of keys from one batch."""
+        """Record new versions of keys from one batch; every ``compact_every`` batches the
+        state so far is also written as a new base snapshot."""
         (
             rows.select(*self.columns)
             .withColumn(BATCH, F.lit(int(batch_id)).cast("bigint"))
             .write.mode("append")
+            .partitionBy(*self.partition_by)
             .parquet(self.log_path)
         )
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(batch_id)
 
     def _base(self) -> tuple[DataFrame | None, int]:
         names = [n for n in sinks.list_names(self.spark, f"{self.path}/_bases") if n.endswith(".json")]
@@ -59,21 +71,24 @@ class ChangeLog:
         marker = json.loads(sinks.read_text_file(self.spark, f"{self.path}/_bases/{names[-1]}"))
         return self.spark.read.parquet(marker["path"]), int(marker["through_batch"])
 
-    def history(self) -> DataFrame:
-        """Every recorded version (base snapshot plus later log entries)."""
+    def history(self, where: Column | None = None) -> DataFrame:
+        """Every recorded version (base snapshot plus later log entries), optionally only
+        those matching ``where`` (pruned to the matching folders when it tests partition
+        columns)."""
         empty = self.spark.createDataFrame([], f"{self.ddl}, {BATCH} bigint")
         base, through = self._base()
         log = empty
         if sinks.path_exists(self.spark, self.log_path):
-            log = self.spark.read.schema(empty.schema).parquet(self.log_path)
+            log = self.spark.read.schema(empty.schema).parquet(self.log_path).select(*empty.columns)
             log = log.where(F.col(BATCH) > through)
-        return log if base is None else base.unionByName(log)
+        out = log if base is None else base.select(*empty.columns).unionByName(log)
+        return out if where is None else out.where(where)
 
-    def current(self) -> DataFrame:
+    def current(self, where: Column | None = None) -> DataFrame:
         """Latest version of every key, as a partial aggregation (``max_by``) per key."""
         values = [c for c in self.columns if c not in self.keys]
         rank = F.struct(*[F.col(c) for c in self.order])
-        latest = self.history().groupBy(*self.keys).agg(
+        latest = self.history(where).groupBy(*self.keys).agg(
             F.max_by(F.struct(*values, F.col(BATCH)), rank).alias("_v")
         )
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(
@@ -88,7 +103,7 @@ class ChangeLog:
         rank = F.struct(*[F.col(c) for c in self.order])
         snap = hist.groupBy(*self.keys).agg(F.max_by(F.struct(*values, F.col(BATCH)), rank).alias("_v"))
         snap = snap.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values], F.col(f"_v.{BATCH}").alias(BATCH))
-        snap.write.parquet(path)
+        snap.write.partitionBy(*self.partition_by).parquet(path)
         marker = {"path": path, "through_batch": int(batch_id)}
         sinks.write_text_file(
             self.spark, f"{self.path}/_bases/{int(batch_id):012d}.json", json.dumps(marker)

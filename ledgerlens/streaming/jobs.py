@@ -21,13 +21,14 @@ from ledgerlens.functions.periods import month_look, period_format, period_start
 from ledgerlens.operators import accounts as acct_ops
 from ledgerlens.operators import rollup as rollup_ops
 from ledgerlens.operators import usage as usage_ops
+from ledgerlens.operators.classify import classify_segments
 from ledgerlens.operators.scope import DEFAULT_SCOPE, LedgerScope, rows_in_scope
 from ledgerlens.streaming.changelog import BATCH, ChangeLog
 
 SOURCE_USAGE_RAW = (
     "source_system string, YEARMONTH string, CHANNEL string, ESID_PREMISE string, "
     "CUSTOMER_FLAG string, BegCount bigint, Gains bigint, RollIn bigint, RollOut bigint, "
-    "Loss bigint, EndCount bigint"
+    "Loss bigint, EndCount bigint, YearLook int, MonthLook int"
 )
 LATE_LOADS = "source_system string, YearLook int, MonthLook int, rows bigint, late_rows bigint, late_gain bigint"
 METER_USAGE = "AccountId bigint, reads bigint, kwh bigint, days bigint"
@@ -52,21 +53,24 @@ def _start(
 
 # --- Gain rollup ---------------------------------------------------------------------------
 
+PERIOD = ["YearLook", "MonthLook"]
+
+
 def _usage_log(spark: SparkSession, location: str) -> ChangeLog:
-    return ChangeLog(spark, f"{location}/usage", SOURCE_USAGE_RAW, ["source_system", "YEARMONTH", "CHANNEL", "ESID_PREMISE", "CUSTOMER_FLAG"])
+    keys = ["source_system", "YEARMONTH", "CHANNEL", "ESID_PREMISE", "CUSTOMER_FLAG", *PERIOD]
+    return ChangeLog(spark, f"{location}/usage", SOURCE_USAGE_RAW, keys, partition_by=PERIOD)
 
 
 def _rollup_log(spark: SparkSession, location: str) -> ChangeLog:
-    return ChangeLog(spark, f"{location}/rollup", schemas.ROLLUP, list(rules.ROLLUP_KEYS))
+    return ChangeLog(spark, f"{location}/rollup", schemas.ROLLUP, list(rules.ROLLUP_KEYS), partition_by=PERIOD)
 
 
-def _null_safe_semi(df: DataFrame, keys_df: DataFrame, keys: list[str]) -> DataFrame:
-    k = keys_df.select(*[F.col(c).alias(f"_k_{c}") for c in keys]).distinct()
-    cond = None
-    for c in keys:
-        t = df[c].eqNullSafe(k[f"_k_{c}"])
-        cond = t if cond is None else cond & t
-    return df.join(k, cond, "left_semi")
+def _in_periods(periods: list[tuple]):
+    """Filter on (YearLook, MonthLook) pairs, null-safe, that prunes period folders."""
+    test = F.lit(False)
+    for y, m in periods:
+        test = test | (F.col("YearLook").eqNullSafe(F.lit(y).cast("int")) & F.col("MonthLook").eqNullSafe(F.lit(m).cast("int")))
+    return test
 
 
 def start_gain_rollup(
@@ -94,16 +98,17 @@ def start_gain_rollup(
     rollup_log = _rollup_log(spark, location)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        usage_log.append(batch, batch_id)
-        periods = batch.select(year_look("YEARMONTH").alias("YearLook"), month_look("YEARMONTH").alias("MonthLook"))
-        current = usage_log.current().select(
-            "source_system",
-            year_look("YEARMONTH").alias("YearLook"),
-            month_look("YEARMONTH").alias("MonthLook"),
-            "CHANNEL", "ESID_PREMISE", "CUSTOMER_FLAG", *rules.USAGE_MEASURES,
-        )
-        touched = _null_safe_semi(current, periods, ["YearLook", "MonthLook"])
-        rollup = rollup_ops.monthly_rollup(rollup_ops.classify_segments(usage_ops.union_dedupe(touched)))
+        changed = batch.withColumns(
+            {"YearLook": year_look("YEARMONTH"), "MonthLook": month_look("YEARMONTH")}
+        ).persist()
+        usage_log.append(changed, batch_id)
+        # The periods a batch touched number at most the calendar months it covers.
+        periods = [tuple(r) for r in changed.select(*PERIOD).distinct().collect()]
+        changed.unpersist()
+        if not periods:
+            return
+        touched = usage_log.current(_in_periods(periods))
+        rollup = rollup_ops.monthly_rollup(classify_segments(usage_ops.union_dedupe(touched)))
         rollup_log.append(rollup, batch_id)
 
     return _start(usage, handle, f"{location}/_checkpoint", "update", available_now)

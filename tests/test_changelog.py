@@ -1,0 +1,30 @@
+"""Keyed change logs: latest version wins, replays change nothing, compaction keeps state."""
+
+from pyspark.sql import functions as F
+
+from ledgerlens.streaming.changelog import ChangeLog
+
+DDL = "k string, p int, v bigint"
+
+
+def _current(log):
+    return sorted(tuple(r) for r in log.current().collect())
+
+
+def test_latest_version_replay_and_compaction(spark, tmp_path):
+    log = ChangeLog(spark, str(tmp_path / "log"), DDL, ["k", "p"], partition_by=["p"], compact_every=2)
+    batches = [
+        [("a", 1, 10), ("b", 1, 5), ("c", None, 1)],
+        [("a", 1, 11)],
+        [("b", 1, 6), ("d", 2, 7)],
+        [("a", 1, 12), ("c", None, 2)],
+    ]
+    for i, rows in enumerate(batches):
+        log.append(spark.createDataFrame(rows, DDL), i)
+    expected = [("a", 1, 12), ("b", 1, 6), ("c", None, 2), ("d", 2, 7)]
+    assert sorted(_current(log), key=repr) == sorted(expected, key=repr)
+    # Batch 2 was compacted into a base snapshot; replaying batch 3 changes nothing.
+    log.append(spark.createDataFrame(batches[3], DDL), 3)
+    assert sorted(_current(log), key=repr) == sorted(expected, key=repr)
+    only_p1 = sorted(tuple(r) for r in log.current(F.col("p") == 1).collect())
+    assert only_p1 == [("a", 1, 12), ("b", 1, 6)]
