@@ -3,6 +3,7 @@
     python -m ledgerlens list
     python -m ledgerlens report consolidate_actual_rollup --data /data/tables --out /data/out/rollup
     python -m ledgerlens monthly --data /data/tables --out /data/out/monthly --warehouses snowflake,hana
+    python -m ledgerlens refresh swimlanes --out /data/out/monthly
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import logging
 import sys
 
 from ledgerlens.plans import catalog
-from ledgerlens.plans.runs import monthly_actuals
+from ledgerlens.plans.runs import monthly_actuals, refresh_qc_findings, refresh_qc_report, refresh_swimlanes
 from ledgerlens.session import build_session
 from ledgerlens.sources import sinks, tables
 
@@ -29,6 +30,9 @@ def main(argv: list[str] | None = None) -> int:
     mon.add_argument("--data", required=True)
     mon.add_argument("--out", required=True, help="output location; each run is published when complete")
     mon.add_argument("--warehouses", default="snowflake,sqlserver,hana")
+    ref = sub.add_parser("refresh", help="rebuild one output from the published rollup")
+    ref.add_argument("step", choices=["swimlanes", "qc", "findings"])
+    ref.add_argument("--out", required=True, help="output location of the monthly job")
     parser.add_argument("--master", help="Spark master, for runs outside a cluster")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
@@ -49,6 +53,11 @@ def main(argv: list[str] | None = None) -> int:
         else:
             df.show(20, truncate=False)
         return 0
+    if args.command == "refresh":
+        step = {"swimlanes": refresh_swimlanes, "qc": refresh_qc_report, "findings": refresh_qc_findings}[args.step]
+        rows = step(spark, args.out)
+        print(f"{args.step}: " + ("no published rollup; run the monthly job first" if rows is None else f"{rows} rows"))
+        return 0
     out = monthly_actuals(spark, tables.ledger(spark, args.data), args.out, args.warehouses.split(","))
     for row in out.collect():
         print(f"{row['output_name']}: {row['rows']} rows")

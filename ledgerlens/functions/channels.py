@@ -19,14 +19,20 @@ def matrix_channel(
     mapping: Mapping[str, str] = rules.MATRIX_CHANNEL_BY_SPELLING,
     null_label: str = rules.NULL_CHANNEL_LABEL,
     unknown_label: str = rules.UNKNOWN_CHANNEL,
+    blank_as: str | None = None,
 ) -> Column:
     """Normalized channel of a raw spelling, by exact text match.
 
     A null channel gets ``null_label``; spellings missing from ``mapping`` get ``unknown_label``.
+    ``blank_as`` relabels both the empty and the null channel (for example 'Unknown', which
+    is what a pipeline that reads blanks back from text as missing values produces).
     Built as one CASE expression with an IN list per target, which code generation compiles
     into a switch over the string.
     """
     ch = _col(channel)
+    if blank_as is not None:
+        mapping = {**mapping, "": blank_as}
+        null_label = blank_as
     targets: dict[str, list[str]] = {}
     for spelling, target in mapping.items():
         targets.setdefault(target, []).append(spelling)

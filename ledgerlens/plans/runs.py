@@ -25,6 +25,7 @@ from ledgerlens.sources import sinks, tables
 log = logging.getLogger("ledgerlens")
 
 MANIFEST_SCHEMA = "table_name string, rows bigint"
+TYPED_ROLLUP = "_rollup_typed"
 OUTPUTS_SCHEMA = "output_name string, rows bigint"
 
 # Reports this module offers by name.
@@ -55,6 +56,8 @@ def _write_bundle_tables(out: sinks.OutputSet, staged: DataFrame, warehouses) ->
     if written:
         rollup = rollup_ops.actual_rollup(usage_ops.union_dedupe(staged))
         written["mtm_rollup_actuals"] = out.write("mtm_rollup_actuals", rollup)
+        # A typed copy for the steps that read the published rollup later.
+        out.write(TYPED_ROLLUP, rollup, fmt="parquet")
     return written
 
 
@@ -112,6 +115,49 @@ def monthly_actuals(
     return spark.createDataFrame(list(written.items()), OUTPUTS_SCHEMA)
 
 
+def _published_rollup(spark: SparkSession, location: str) -> DataFrame | None:
+    marker = sinks.published_run(spark, location)
+    if marker is None or TYPED_ROLLUP not in marker["outputs"]:
+        log.warning("no published rollup under %s; run the monthly actuals job first", location)
+        return None
+    return sinks.read_published(spark, location, TYPED_ROLLUP)
+
+
+def refresh_swimlanes(spark: SparkSession, location: str) -> int | None:
+    """Rebuild the swimlane table from the published rollup and publish it with the other
+    outputs kept; returns its row count, or None (with a message) when there is no rollup."""
+    rollup = _published_rollup(spark, location)
+    if rollup is None:
+        return None
+    out = sinks.OutputSet(spark, location, carry_forward=True)
+    rows = out.write("allocation_swimlanes", alloc_ops.allocation_swimlanes(rollup))
+    out.publish()
+    return rows
+
+
+def refresh_qc_report(spark: SparkSession, location: str) -> int | None:
+    """Rewrite the one-record QC report from the published rollup; findings never fail the
+    run. None, with a message, when there is no rollup."""
+    rollup = _published_rollup(spark, location)
+    if rollup is None:
+        return None
+    out = sinks.OutputSet(spark, location, carry_forward=True)
+    rows = out.write("qc_report", qc_ops.qc_report(rollup), fmt="json")
+    out.publish()
+    return rows
+
+
+def refresh_qc_findings(spark: SparkSession, location: str) -> int | None:
+    """Write the findings table of every quality check on the published rollup."""
+    rollup = _published_rollup(spark, location)
+    if rollup is None:
+        return None
+    out = sinks.OutputSet(spark, location, carry_forward=True)
+    rows = out.write("qc_discrepancies", qc_ops.discrepancies(sinks.materialize(rollup)))
+    out.publish()
+    return rows
+
+
 def export_report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the per-warehouse extracts and the rollup as named flat tables with a manifest,
     under the session's shared work folder."""

@@ -127,13 +127,23 @@ def write_parquet(df: DataFrame, path: str) -> int:
 
 
 class OutputSet:
-    """Outputs of one run under ``location``, published together by ``publish``."""
+    """Outputs of one run under ``location``, published together by ``publish``.
 
-    def __init__(self, spark: SparkSession, location: str, run_id: str | None = None):
+    With ``carry_forward`` the run starts from the outputs of the newest published run, so
+    a job that refreshes some outputs keeps the others; the marker lists every output's path.
+    """
+
+    def __init__(
+        self, spark: SparkSession, location: str, run_id: str | None = None, carry_forward: bool = False
+    ):
         self.spark = spark
         self.location = location.rstrip("/")
         self.run_id = run_id or new_run_id()
         self.outputs: dict[str, dict] = {}
+        if carry_forward:
+            previous = published_run(spark, self.location)
+            if previous:
+                self.outputs.update(previous["outputs"])
 
     def path(self, name: str) -> str:
         return f"{self.location}/runs/{self.run_id}/{name}"
@@ -141,7 +151,7 @@ class OutputSet:
     def write(self, name: str, df: DataFrame, fmt: str = "csv") -> int:
         writer = {"csv": write_csv, "json": write_json, "parquet": write_parquet}[fmt]
         rows = writer(df, self.path(name))
-        self.outputs[name] = {"format": fmt, "rows": rows}
+        self.outputs[name] = {"format": fmt, "rows": rows, "path": self.path(name)}
         log.info("wrote %s: %d rows (%s)", name, rows, self.path(name))
         return rows
 
@@ -168,7 +178,7 @@ def read_published(spark: SparkSession, location: str, name: str) -> DataFrame:
     if marker is None or name not in marker["outputs"]:
         raise FileNotFoundError(f"no published output {name!r} under {location}")
     fmt = marker["outputs"][name]["format"]
-    path = f"{location.rstrip('/')}/runs/{marker['run_id']}/{name}"
+    path = marker["outputs"][name]["path"]
     if fmt == "csv":
         return spark.read.option("header", True).option("nullValue", "").csv(path)
     return spark.read.format(fmt).load(path)

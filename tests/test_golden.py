@@ -153,3 +153,9 @@ def test_rollup_does_not_depend_on_partitioning(spark, sf_small):
     extracts = usage.extract_usage_by_source(ledger)
     twice = rollup.actual_rollup(usage.union_dedupe(extracts.unionByName(extracts)))
     assert [tuple(r) for r in twice.collect()] == a
+
+
+def test_blank_channel_can_be_relabelled(spark):
+    df = spark.createDataFrame([("",), (None,), ("DM",)], "CHANNEL string")
+    got = [r[0] for r in df.select(matrix_channel(blank_as="Unknown")).collect()]
+    assert got == ["Unknown", "Unknown", "DM"]

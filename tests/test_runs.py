@@ -65,7 +65,25 @@ def test_bundle_manifest_and_tables(spark, sf_small, tmp_path):
     location = str(tmp_path / "bundle")
     manifest = _counts(export_bundle(spark, tables.ledger(spark, sf_small), location))
     marker = sinks.published_run(spark, location)
-    assert set(manifest) == {k for k in marker["outputs"] if k != "manifest"}
+    assert set(manifest) == {k for k in marker["outputs"] if k != "manifest" and not k.startswith("_")}
     for name, rows in manifest.items():
         assert sinks.read_published(spark, location, name).count() == rows
     assert json.dumps(marker)
+
+
+def test_steps_refresh_from_published_rollup(spark, sf_small, tmp_path):
+    from ledgerlens.plans.runs import refresh_qc_findings, refresh_qc_report, refresh_swimlanes
+
+    location = str(tmp_path / "out")
+    # Without a published rollup the steps stop with a message, not a failure.
+    assert refresh_swimlanes(spark, location) is None
+    assert refresh_qc_report(spark, location) is None
+    outputs = _counts(monthly_actuals(spark, tables.ledger(spark, sf_small), location))
+    assert refresh_swimlanes(spark, location) == outputs["allocation_swimlanes"]
+    assert refresh_qc_report(spark, location) == 1
+    findings = refresh_qc_findings(spark, location)
+    marker = sinks.published_run(spark, location)
+    assert marker["outputs"]["qc_discrepancies"]["rows"] == findings
+    # Earlier outputs stay published alongside the refreshed ones.
+    assert marker["outputs"]["mtm_rollup_actuals"]["rows"] == outputs["mtm_rollup_actuals"]
+    assert sinks.read_published(spark, location, "mtm_rollup_actuals").count() == outputs["mtm_rollup_actuals"]
