@@ -26,20 +26,22 @@ PUBLISHED = "_published"
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints, set for this session if unset.
+    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
-    Jobs that are not given an output location write under it. Only when neither the
-    ``spark.checkpoint.dir`` setting nor a checkpoint folder is set (a local session) is a
-    fresh temporary folder used.
+    Jobs that are not given an output location write under it. A local session without the
+    setting gets a fresh temporary folder; a cluster session without it is an error, since a
+    machine-local folder is not visible to every executor.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlens-"))
     return sc.getCheckpointDir()
 
