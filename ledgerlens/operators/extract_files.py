@@ -56,7 +56,7 @@ def valid_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.size("_bad") == 0).drop("_bad")
 
 
-def quarantined_rows(parsed: DataFrame, raw_columns: Sequence[str] | None = None) -> DataFrame:
+def quarantined_rows(parsed: DataFrame) -> DataFrame:
     """Rows with a count that does not parse, with the file they came from and why."""
     return parsed.where(F.size("_bad") > 0).withColumnRenamed("_bad", "unparsed_columns")
 

@@ -19,6 +19,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 log = logging.getLogger("ledgerlens")
 
@@ -96,14 +97,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def flatten_for_text(df: DataFrame) -> DataFrame:
+    """Nested columns (arrays, maps, structs) as JSON text, so a table fits a flat file."""
+    cols = [
+        F.to_json(F.col(f"`{f.name}`")).alias(f.name)
+        if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType))
+        else F.col(f"`{f.name}`")
+        for f in df.schema.fields
+    ]
+    return df.select(*cols)
+
+
 def write_csv(df: DataFrame, path: str) -> int:
     """Write a headered CSV file set and return its row count (counted during the write).
 
-    Spaces are kept as written and an empty string stays distinct from a missing value.
+    Spaces are kept as written and an empty string stays distinct from a missing value;
+    nested columns are written as JSON text.
     """
     obs = Observation()
     (
-        df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        flatten_for_text(df).observe(obs, F.count(F.lit(1)).alias("rows"))
         .write.mode("errorifexists")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)

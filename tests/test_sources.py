@@ -1,6 +1,5 @@
 """Warehouse presets, partitioned-read predicates, extract files and CSV round trips."""
 
-import os
 
 import pandas as pd
 import pytest
