@@ -42,3 +42,23 @@ def rollup_view(view: DataFrame, keys=rules.ROLLUP_KEYS) -> DataFrame:
 def classified_view(usage: DataFrame) -> DataFrame:
     """Classified usage exposed with Gains as GainCount, the shape of the rollup view."""
     return classify_segments(usage).select(*rules.ROLLUP_KEYS, F.col("Gains").alias("GainCount"))
+
+
+def restatements(version_rollups: DataFrame) -> DataFrame:
+    """Month totals of a rollup computed in 'FIRST_CLOSE' and 'FINAL' versions (column
+    ``version``), with the change between them. A month without first-close rows counts 0
+    there; the percentage is null when the first-close total is 0."""
+    totals = version_rollups.groupBy("YearLook", "MonthLook").pivot(
+        "version", ["FIRST_CLOSE", "FINAL"]
+    ).agg(F.sum("GainCount"))
+    first = F.coalesce(F.col("FIRST_CLOSE"), F.lit(0)).cast("bigint")
+    final = F.col("FINAL").cast("bigint")
+    out = totals.where(F.col("FINAL").isNotNull()).select(
+        "YearLook", "MonthLook", first.alias("FirstCloseGains"), final.alias("FinalGains"),
+        (final - first).cast("bigint").alias("RestatedGains"),
+    )
+    return out.withColumn(
+        "RestatedPct",
+        F.when(F.col("FirstCloseGains") != 0,
+               F.lit(100.0) * F.col("RestatedGains") / F.abs(F.col("FirstCloseGains"))),
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import rules, schemas
-from ledgerlens.functions.periods import month_look, year_look
+from ledgerlens.functions.periods import month_look, period_start, year_look
 from ledgerlens.operators.scope import DEFAULT_SCOPE, LedgerScope, rows_in_scope
 
 _GROUP = ["YEARMONTH", "CHANNEL", "ESID_PREMISE", "CUSTOMER_FLAG"]
@@ -125,3 +125,48 @@ def union_dedupe_by_category(extracts: DataFrame) -> DataFrame:
     """``union_dedupe`` within each CATEGORY."""
     cols = schemas.column_names(schemas.USAGE)
     return extracts.select("CATEGORY", *cols).dropDuplicates()
+
+
+def extract_usage_as_of_close(
+    ledger: DataFrame,
+    close_days: int = 10,
+    warehouses: Iterable[str] = rules.WAREHOUSES,
+    scope: LedgerScope = DEFAULT_SCOPE,
+) -> DataFrame:
+    """Per-warehouse extracts in two versions from one scan, tagged in ``version``:
+    'FINAL' (every row) and 'FIRST_CLOSE' (rows loaded by midnight UTC ``close_days`` days
+    after the end of their period's month).
+
+    Rows whose period text gives no calendar month count in both versions, since their
+    close cannot be placed. A group whose rows all landed late is absent from the
+    first-close version.
+    """
+    year, month = year_look("YEARMONTH"), month_look("YEARMONTH")
+    valid = year.isNotNull() & month.between(1, 12)
+    next_year = F.when(month == 12, year + 1).otherwise(year)
+    next_month = F.when(month == 12, F.lit(1)).otherwise(month + 1)
+    close = period_start(next_year, next_month) + F.make_dt_interval(F.lit(close_days))
+    on_time = ~valid | (F.col("loaded_at") <= close)
+    rows = rows_in_scope(ledger, scope).where(F.col("source_system").isin(*warehouses))
+    sums = [F.sum(src).alias(dst) for src, dst in rules.LEDGER_MEASURES.items()]
+    first = [F.sum(F.when(on_time, F.col(src))).alias(f"_f_{dst}") for src, dst in rules.LEDGER_MEASURES.items()]
+    grouped = rows.withColumn("_on_time", on_time).groupBy("source_system", *_GROUP).agg(
+        *sums, *first, F.max(F.col("_on_time").cast("int")).alias("_any_on_time")
+    )
+    versions = F.array(
+        F.struct(F.lit("FINAL").alias("version"), *[F.col(m).alias(m) for m in rules.USAGE_MEASURES]),
+        F.when(
+            F.col("_any_on_time") == 1,
+            F.struct(F.lit("FIRST_CLOSE").alias("version"), *[F.col(f"_f_{m}").alias(m) for m in rules.USAGE_MEASURES]),
+        ),
+    )
+    exploded = grouped.select(
+        "source_system", *_GROUP, F.explode(F.array_compact(versions)).alias("_v")
+    ).select("source_system", *_GROUP, "_v.*")
+    return _split_period(exploded, ["version", "source_system"])
+
+
+def union_dedupe_by_version(extracts: DataFrame) -> DataFrame:
+    """``union_dedupe`` within each ``version``."""
+    cols = schemas.column_names(schemas.USAGE)
+    return extracts.select("version", *cols).dropDuplicates()

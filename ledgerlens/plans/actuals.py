@@ -27,6 +27,7 @@ REPORTS = (
     "union_dedupe_usage",
     "consolidate_actual_rollup",
     "monthly_rollup_view",
+    "late_load_restatements",
 )
 
 
@@ -82,6 +83,18 @@ def monthly_rollup_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup_ops.rollup_view(rollup_ops.classified_view(consolidated_usage(spark, data_dir)))
 
 
+def late_load_restatements(spark: SparkSession, data_dir: str, close_days: int = 10) -> DataFrame:
+    """Per reporting month, gains as reported at the first close (rows loaded within
+    ``close_days`` days after month end) against the final rollup, and the restatement
+    that late loads caused."""
+    extracts = usage_ops.extract_usage_as_of_close(tables.ledger(spark, data_dir), close_days)
+    rollups = rollup_ops.monthly_rollup(
+        classify_ops.classify_segments(usage_ops.union_dedupe_by_version(extracts)),
+        ["version", *rules.ROLLUP_KEYS],
+    )
+    return rollup_ops.restatements(rollups)
+
+
 # --- Reference SQL -----------------------------------------------------------------------
 
 # Normalized channel of CHANNEL, as a SQL CASE expression.
@@ -181,3 +194,37 @@ FROM (
   FROM ({UNION_DEDUPE_USAGE_SQL}) AS usage
 ) AS view_rows
 GROUP BY YearLook, MonthLook, MassActualChannel, MatrixChannel, ScottChannel, ESID_PREMISE, TermMTM"""
+
+
+def _version_totals_sql(on_time_only: bool, close_days: int = 10) -> str:
+    close = f"""timezone('UTC', make_timestamp(
+        CASE WHEN m = 12 THEN y + 1 ELSE y END, CASE WHEN m = 12 THEN 1 ELSE m + 1 END, 1, 0, 0, 0))
+        + INTERVAL {close_days} DAY"""
+    where = f"AND (y IS NULL OR m NOT BETWEEN 1 AND 12 OR loaded_at <= {close})" if on_time_only else ""
+    return f"""SELECT YearLook, MonthLook, sum(coalesce(Gains, 0)) AS g FROM (
+  SELECT DISTINCT YearLook, MonthLook, CHANNEL, ESID_PREMISE, CUSTOMER_FLAG,
+    BegCount, Gains, RollIn, RollOut, Loss, EndCount
+  FROM (
+    SELECT source_system, y AS YearLook, m AS MonthLook, CHANNEL, ESID_PREMISE, CUSTOMER_FLAG,
+      sum(BEGINNING) AS BegCount, sum(GAIN) AS Gains, sum(ROLL_IN) AS RollIn,
+      sum(ROLL_OUT) AS RollOut, sum(LOSS) AS Loss, sum(ENDING) AS EndCount
+    FROM (
+      SELECT *,
+        CASE WHEN regexp_full_match(left(YEARMONTH, 4), '[0-9]+') THEN CAST(left(YEARMONTH, 4) AS INTEGER) END AS y,
+        CASE WHEN regexp_full_match(right(YEARMONTH, 2), '[0-9]+') THEN CAST(right(YEARMONTH, 2) AS INTEGER) END AS m
+      FROM gain_ledger
+      WHERE {scope_filter_sql()} AND source_system IN ('snowflake', 'sqlserver', 'hana')
+    ) AS r
+    WHERE true {where}
+    GROUP BY source_system, YEARMONTH, y, m, CHANNEL, ESID_PREMISE, CUSTOMER_FLAG
+  ) AS extracts
+) AS usage
+GROUP BY YearLook, MonthLook"""
+
+
+LATE_LOAD_RESTATEMENTS_SQL = f"""WITH f AS ({_version_totals_sql(True)}), l AS ({_version_totals_sql(False)})
+SELECT l.YearLook, l.MonthLook,
+  CAST(coalesce(f.g, 0) AS BIGINT) AS FirstCloseGains, CAST(l.g AS BIGINT) AS FinalGains,
+  CAST(l.g - coalesce(f.g, 0) AS BIGINT) AS RestatedGains,
+  CASE WHEN coalesce(f.g, 0) <> 0 THEN 100.0 * (l.g - coalesce(f.g, 0)) / abs(f.g) END AS RestatedPct
+FROM l LEFT JOIN f ON l.YearLook IS NOT DISTINCT FROM f.YearLook AND l.MonthLook IS NOT DISTINCT FROM f.MonthLook"""

@@ -11,6 +11,7 @@ CASES = [
     (actuals.union_dedupe_usage, actuals.UNION_DEDUPE_USAGE_SQL),
     (actuals.consolidate_actual_rollup, actuals.CONSOLIDATE_ACTUAL_ROLLUP_SQL),
     (actuals.monthly_rollup_view, actuals.MONTHLY_ROLLUP_VIEW_SQL),
+    (actuals.late_load_restatements, actuals.LATE_LOAD_RESTATEMENTS_SQL),
 ]
 
 
