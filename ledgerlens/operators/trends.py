@@ -141,3 +141,34 @@ def term_mix(rollup: DataFrame) -> DataFrame:
     return out.withColumn(
         "TermSharePct", F.when(both != 0, F.lit(100.0) * F.col("TermGains") / both)
     )
+
+
+def spelling_concentration(rollup: DataFrame) -> DataFrame:
+    """Per month and normalized channel: how many raw spellings carry gains and how much of
+    the channel's gains the largest one holds (ties to the smaller spelling in binary order).
+
+    A rising spelling count or a falling top share points at new spellings entering the
+    mapping. Rows without a calendar month are left out. Per-spelling totals are small
+    (months by spellings), so the window per channel and month is cheap.
+    """
+    keys = ["YearLook", "MonthLook", "MatrixChannel"]
+    per_spelling = valid_months(rollup).groupBy(*keys, "MassActualChannel").agg(
+        F.sum("GainCount").alias("g")
+    )
+    w = Window.partitionBy(*keys)
+    ranked = per_spelling.select(
+        "*",
+        F.row_number().over(
+            w.orderBy(F.col("g").desc(), F.col("MassActualChannel").asc_nulls_last())
+        ).alias("_r"),
+        F.count(F.lit(1)).over(w).cast("bigint").alias("Spellings"),
+        F.sum("g").over(w).cast("bigint").alias("ChannelGains"),
+    ).where(F.col("_r") == 1)
+    share = F.when(F.col("ChannelGains") != 0, F.lit(100.0) * F.col("g") / F.col("ChannelGains"))
+    return ranked.select(
+        *keys, "Spellings",
+        F.col("MassActualChannel").alias("TopSpelling"),
+        F.col("g").cast("bigint").alias("TopSpellingGains"),
+        "ChannelGains",
+        share.alias("TopSharePct"),
+    )

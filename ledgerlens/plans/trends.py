@@ -16,6 +16,7 @@ REPORTS = (
     "top_channels_per_month",
     "channel_mix_share",
     "term_mix_by_premise",
+    "channel_gain_concentration",
 )
 
 
@@ -58,6 +59,12 @@ def term_mix_by_premise(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend_ops.term_mix(actual_rollup(spark, data_dir))
 
 
+def channel_gain_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each channel's monthly gains its top raw spelling holds, to watch mapping
+    drift."""
+    return trend_ops.spelling_concentration(actual_rollup(spark, data_dir))
+
+
 # --- Reference SQL -----------------------------------------------------------------------
 # Windows are written as self-joins and subqueries here, independently of the window frames
 # the Spark plans use.
@@ -125,3 +132,19 @@ FROM (
   WHERE YearLook IS NOT NULL AND MonthLook BETWEEN 1 AND 12
   GROUP BY YearLook, MonthLook, ESID_PREMISE
 ) AS mix"""
+
+CHANNEL_GAIN_CONCENTRATION_SQL = f"""WITH s AS (
+  SELECT YearLook, MonthLook, MatrixChannel, MassActualChannel, sum(GainCount) AS g
+  FROM ({CONSOLIDATE_ACTUAL_ROLLUP_SQL}) AS rollup
+  WHERE YearLook IS NOT NULL AND MonthLook BETWEEN 1 AND 12
+  GROUP BY 1, 2, 3, 4),
+c AS (SELECT YearLook, MonthLook, MatrixChannel, count(*) AS n, sum(g) AS total FROM s GROUP BY 1, 2, 3)
+SELECT c.YearLook, c.MonthLook, c.MatrixChannel, CAST(c.n AS BIGINT) AS Spellings,
+  s.MassActualChannel AS TopSpelling, CAST(s.g AS BIGINT) AS TopSpellingGains,
+  CAST(c.total AS BIGINT) AS ChannelGains,
+  CASE WHEN c.total <> 0 THEN 100.0 * s.g / c.total END AS TopSharePct
+FROM c JOIN s ON s.YearLook = c.YearLook AND s.MonthLook = c.MonthLook AND s.MatrixChannel = c.MatrixChannel
+WHERE NOT EXISTS (
+  SELECT 1 FROM s AS o WHERE o.YearLook = s.YearLook AND o.MonthLook = s.MonthLook
+    AND o.MatrixChannel = s.MatrixChannel
+    AND (o.g > s.g OR (o.g = s.g AND o.MassActualChannel < s.MassActualChannel)))"""

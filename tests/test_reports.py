@@ -17,6 +17,7 @@ CASES = [
     (trends.top_channels_per_month, trends.TOP_CHANNELS_PER_MONTH_SQL),
     (trends.channel_mix_share, trends.CHANNEL_MIX_SHARE_SQL),
     (trends.term_mix_by_premise, trends.TERM_MIX_BY_PREMISE_SQL),
+    (trends.channel_gain_concentration, trends.CHANNEL_GAIN_CONCENTRATION_SQL),
     (quality.publish_qc_report, quality.PUBLISH_QC_REPORT_SQL),
     (quality.qc_mom_spikes, quality.QC_MOM_SPIKES_SQL),
     (quality.qc_zero_channels, quality.QC_ZERO_CHANNELS_SQL),
