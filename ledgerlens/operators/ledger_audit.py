@@ -83,31 +83,28 @@ def duplicate_loads(ledger: DataFrame) -> DataFrame:
 
 
 def column_profile(df: DataFrame) -> DataFrame:
-    """Filled, null and exact distinct counts for every column, in one scan.
+    """Filled, null and exact distinct counts for every column.
 
-    Each row is unpivoted into (column, value-as-text) pairs; a partial aggregation removes
-    repeated values inside each task before the shuffle, and a second aggregation counts
-    them. The text form keeps values distinct exactly as they are distinct in their type.
-    A column with no rows at all still gets no row; callers profile non-empty tables.
+    Each column is profiled in its own branch of one plan: the branch reads only that
+    column from the Parquet files, so all branches together read the table's bytes once,
+    and it groups the column's own values (native type, no conversion) with partial
+    aggregation before the shuffle. The per-value counts then give filled rows, null rows
+    and distinct values. This avoids unpivoting every row into one row per column.
     """
-    def as_text(field):
-        c = F.col(f"`{field.name}`")
-        # Timestamps as epoch microseconds: local-time text can repeat across a DST change.
-        if isinstance(field.dataType, T.TimestampType):
-            return F.unix_micros(c).cast("string")
-        return c.cast("string")
-
-    cells = [
-        F.struct(F.lit(f.name).alias("column_name"), as_text(f).alias("value"))
-        for f in df.schema.fields
-    ]
-    pairs = df.select(F.explode(F.array(*cells)).alias("p")).select("p.column_name", "p.value")
-    per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    out = per_value.groupBy("column_name").agg(
-        F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("non_null"),
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("nulls"),
-        F.count(F.col("value")).cast("bigint").alias("distinct_values"),
-    )
+    parts = []
+    for f in df.schema.fields:
+        values = df.groupBy(F.col(f"`{f.name}`").alias("v")).agg(F.count(F.lit(1)).alias("n"))
+        parts.append(
+            values.agg(
+                F.lit(f.name).alias("column_name"),
+                F.coalesce(F.sum(F.when(F.col("v").isNotNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("non_null"),
+                F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("nulls"),
+                F.count("v").cast("bigint").alias("distinct_values"),
+            )
+        )
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
 
 
