@@ -4,6 +4,7 @@
     python -m ledgerlens report consolidate_actual_rollup --data /data/tables --out /data/out/rollup
     python -m ledgerlens monthly --data /data/tables --out /data/out/monthly --warehouses snowflake,hana
     python -m ledgerlens refresh swimlanes --out /data/out/monthly
+    python -m ledgerlens stream gain-rollup --source /landing/ledger --out /state/rollup
 """
 
 from __future__ import annotations
@@ -16,6 +17,15 @@ from ledgerlens.plans import catalog
 from ledgerlens.plans.runs import monthly_actuals, refresh_qc_findings, refresh_qc_report, refresh_swimlanes
 from ledgerlens.session import build_session
 from ledgerlens.sources import sinks, tables
+from ledgerlens.streaming import jobs
+
+# Streaming jobs by command-line name.
+STREAMS = {
+    "gain-rollup": jobs.start_gain_rollup,
+    "late-loads": jobs.start_late_loads,
+    "meter-usage": jobs.start_meter_usage,
+    "account-upserts": jobs.start_account_upserts,
+}
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -33,6 +43,11 @@ def main(argv: list[str] | None = None) -> int:
     ref = sub.add_parser("refresh", help="rebuild one output from the published rollup")
     ref.add_argument("step", choices=["swimlanes", "qc", "findings"])
     ref.add_argument("--out", required=True, help="output location of the monthly job")
+    st = sub.add_parser("stream", help="keep a table current from files landing in a folder")
+    st.add_argument("job", choices=sorted(STREAMS))
+    st.add_argument("--source", required=True, help="landing folder of Parquet files")
+    st.add_argument("--out", required=True, help="state and table location; reuse it to resume")
+    st.add_argument("--once", action="store_true", help="process what has landed, then stop")
     parser.add_argument("--master", help="Spark master, for runs outside a cluster")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
@@ -53,6 +68,10 @@ def main(argv: list[str] | None = None) -> int:
         else:
             df.show(20, truncate=False)
         return 0
+    if args.command == "stream":
+        query = STREAMS[args.job](spark, args.source, args.out, available_now=args.once)
+        jobs.run_to_end(query)
+        return 0
     if args.command == "refresh":
         step = {"swimlanes": refresh_swimlanes, "qc": refresh_qc_report, "findings": refresh_qc_findings}[args.step]
         rows = step(spark, args.out)

@@ -27,3 +27,15 @@ def test_report_writes_csv(spark, sf_small, tmp_path, capsys):
 def test_refresh_without_rollup_says_so(spark, tmp_path, capsys):
     assert main(["refresh", "swimlanes", "--out", str(tmp_path / "none")]) == 0
     assert "no published rollup" in capsys.readouterr().out
+
+
+def test_stream_once_builds_the_rollup(spark, sf_small, tmp_path):
+    from ledgerlens.plans import actuals
+    from ledgerlens.sources import tables
+    from ledgerlens.streaming import jobs
+
+    landing, state = tmp_path / "landing", tmp_path / "state"
+    tables.ledger(spark, sf_small).write.parquet(str(landing / "batch_001"))
+    assert main(["stream", "gain-rollup", "--source", f"{landing}/*", "--out", str(state), "--once"]) == 0
+    got = sorted(map(tuple, jobs.current_gain_rollup(spark, str(state)).collect()), key=repr)
+    assert got == sorted(map(tuple, actuals.consolidate_actual_rollup(spark, sf_small).collect()), key=repr)
