@@ -190,7 +190,14 @@ def sample_rows(ledger: DataFrame, fraction: float = 0.01, seed: int = 20240101)
     """Bernoulli sample: each row kept independently with probability ``fraction``.
 
     Every stratum (warehouse and period) is sampled at the same rate, so strata keep their
-    proportions. Spark seeds each partition from ``seed`` and the partition index, so the
-    same input files and settings give the same sample.
+    proportions. When the rows carry ``_position`` (file and row index), a row is kept when
+    a hash of its position and ``seed``, scaled to [0, 1), falls below ``fraction``: the
+    sample then depends only on the stored files and the seed, not on how the files are
+    split into tasks, and a recomputed task keeps the same rows. Without positions Spark's
+    own sampler is used, which is reproducible for the same input layout.
     """
-    return ledger.sample(withReplacement=False, fraction=fraction, seed=seed)
+    if "_position" not in ledger.columns:
+        return ledger.sample(withReplacement=False, fraction=fraction, seed=seed)
+    scale = float(1 << 53)
+    u = F.pmod(F.xxhash64(F.col("_position"), F.lit(seed)), F.lit(1 << 53)) / F.lit(scale)
+    return ledger.where(u < F.lit(fraction)).drop("_position")

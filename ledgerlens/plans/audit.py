@@ -79,8 +79,10 @@ def channel_near_miss_spellings(spark: SparkSession, data_dir: str) -> DataFrame
 def sample_ledger_for_audit(
     spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 20240101
 ) -> DataFrame:
-    """Reproducible 1% Bernoulli sample of ledger rows for manual audit."""
-    return audit_ops.sample_rows(tables.ledger(spark, data_dir), fraction, seed)
+    """Reproducible 1% Bernoulli sample of ledger rows for manual audit; the same seed and
+    files give the same sample on any cluster layout."""
+    ledger = tables.read_table(spark, data_dir, "gain_ledger", with_position=True)
+    return audit_ops.sample_rows(ledger, fraction, seed)
 
 
 # --- Reference SQL -----------------------------------------------------------------------

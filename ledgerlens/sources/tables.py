@@ -36,8 +36,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def conform(df: DataFrame, ddl: str) -> DataFrame:
-    """Select the columns of ``ddl`` by name (any case) and cast them; absent columns are null."""
+def conform(df: DataFrame, ddl: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Select the columns of ``ddl`` by name (any case) and cast them; absent columns are null.
+
+    Columns named in ``keep`` are carried through unchanged after them.
+    """
     by_lower = {c.lower(): c for c in df.columns}
     cols = []
     for field in schemas.struct(ddl).fields:
@@ -48,14 +51,28 @@ def conform(df: DataFrame, ddl: str) -> DataFrame:
             cols.append(F.col(f"`{src}`").alias(field.name))
         else:
             cols.append(F.col(f"`{src}`").cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    return df.select(*cols, *keep)
+
 
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, with_position: bool = False
+) -> DataFrame:
+    """Read one reporting table; known tables are conformed to their schema.
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one reporting table; known tables are conformed to their schema."""
+    ``with_position`` adds ``_position``: the file name and the row's index within that
+    file, an identity of each stored row that does not depend on how files are split
+    into tasks (copies of a row at different positions get different identities).
+    """
     df = spark.read.parquet(table_path(data_dir, name))
+    keep: tuple[str, ...] = ()
+    if with_position:
+        df = df.withColumn(
+            "_position",
+            F.struct(F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row")),
+        )
+        keep = ("_position",)
     ddl = TABLE_SCHEMAS.get(name)
-    return conform(df, ddl) if ddl else df
+    return conform(df, ddl, keep) if ddl else df
 
 
 def ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,3 +64,13 @@ def test_sample_is_a_reproducible_subset_within_bounds(spark, data_root):
     for stratum, n in sizes.items():
         k = kept.get(stratum, 0)
         assert abs(k - 0.01 * n) <= 4 * math.sqrt(0.0099 * n) + 1
+
+
+def test_sample_does_not_depend_on_task_layout(spark, data_root):
+    from ledgerlens.operators.ledger_audit import sample_rows
+
+    ledger = tables.read_table(spark, f"{data_root}/sf0.01", "gain_ledger", with_position=True)
+    a = sorted(map(tuple, sample_rows(ledger, 0.05, 7).collect()), key=repr)
+    b = sorted(map(tuple, sample_rows(ledger.repartition(13), 0.05, 7).collect()), key=repr)
+    c = sorted(map(tuple, sample_rows(ledger, 0.05, 8).collect()), key=repr)
+    assert a == b and a != c
