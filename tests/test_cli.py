@@ -1,15 +1,20 @@
 """The command line lists every report and writes one report as CSV."""
 
+import os
 import subprocess
 import sys
 
+import ledgerlens
 from ledgerlens.__main__ import main
+
+PACKAGE_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(ledgerlens.__file__)))
 from ledgerlens.plans import catalog
 
 
 def test_list_names_every_report():
     out = subprocess.run(
-        [sys.executable, "-m", "ledgerlens", "list"], capture_output=True, text=True, check=True
+        [sys.executable, "-m", "ledgerlens", "list"], capture_output=True, text=True, check=True,
+        cwd=PACKAGE_ROOT,
     ).stdout
     names = {line.split(":")[0] for line in out.splitlines()}
     assert names == set(catalog.reports())
