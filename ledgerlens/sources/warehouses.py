@@ -211,12 +211,15 @@ def read_extract(spark: SparkSession, conn: WarehouseConnection, table: str = LE
 def multi_source_extract(
     spark: SparkSession,
     settings: Mapping[str, str] | None = None,
-    warehouse_side: bool = False,
+    warehouse_side: bool = True,
 ) -> DataFrame:
     """Extracts of every enabled, configured warehouse in one DataFrame tagged by warehouse.
 
-    Disabled and unconfigured warehouses are skipped; one that returns no rows contributes
-    none. No warehouse at all gives a typed empty frame.
+    By default each warehouse runs the extract statement and returns only its monthly sums,
+    so no ledger rows cross the network; ``warehouse_side=False`` reads the ledger rows in
+    monthly partitions and sums them in Spark instead. Disabled and unconfigured warehouses
+    are skipped; one that returns no rows contributes none. No warehouse at all gives a
+    typed empty frame.
     """
     reader = read_extract if warehouse_side else read_ledger
     sources = {name: reader(spark, conn) for name, conn in configured_connections(settings).items()}
