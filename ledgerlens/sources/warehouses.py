@@ -4,10 +4,11 @@ One reader serves all three; each warehouse only differs in its connection prese
 from settings named like the environment variables the scheduled job uses. Credentials go
 into JDBC connection properties, never into the URL, so they do not appear in logs or plans.
 
-Reads are split into one partition per reporting month (plus one for odd period text), so
+For the extract, each warehouse runs the monthly sums itself and returns only those
+(``read_extract``), so ledger rows never cross the network. Reports that need ledger rows
+read them split into one partition per reporting month (plus one for odd period text), so
 executors read in parallel and the scope filters are sent to the warehouse as WHERE
-clauses. Alternatively the warehouse can run the extract statement itself and return only
-the monthly sums (``read_extract``).
+clauses (``read_ledger``).
 
 The vendor JDBC drivers must be on the cluster's class path; they are not bundled.
 """
