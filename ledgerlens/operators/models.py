@@ -92,51 +92,38 @@ def predict_labels(
 # --- Forecast of channel gains -------------------------------------------------------------
 
 
-def forecast_gains(totals: DataFrame, horizon: int = 6, z: float = 1.96) -> DataFrame:
-    """Trend plus calendar-month seasonality per channel, projected ``horizon`` months ahead.
-
-    Per channel: a least-squares line over the month index, from grouped sums; the seasonal
-    effect of each calendar month is the mean residual of that month; the interval is
-    ``z`` residual standard deviations wide. Months follow each channel's last total.
+def forecast_gains(totals: DataFrame, horizon: int = 6, window: int = 6, z: float = 1.96) -> DataFrame:
+    """Gains per channel for the ``horizon`` months after its last total, forecast as the
+    level of its recent history: the mean of its last ``window`` monthly totals.
+
+    With two reporting years of history, fitted trends and per-month seasonal effects rest
+    on one or two points each and forecast worse in backtests than this level; the interval
+    is ``z`` standard deviations of the same recent totals. The recent months are picked by
+    a window over channel totals, which are small (months by channels).
     """
-    t = month_index("YearLook", "MonthLook").cast("double")
-    hist = totals.select("MatrixChannel", "MonthLook", t.alias("t"), F.col("Gains").cast("double").alias("x"))
-    fit = hist.groupBy("MatrixChannel").agg(
+    idx = month_index("YearLook", "MonthLook")
+    recent = totals.select(
+        "MatrixChannel", idx.alias("t"), F.col("Gains").cast("double").alias("x"),
+        F.row_number().over(Window.partitionBy("MatrixChannel").orderBy(idx.desc())).alias("_r"),
+    ).where(F.col("_r") <= window)
+    fit = recent.groupBy("MatrixChannel").agg(
+        F.avg("x").alias("level"),
+        F.coalesce(F.stddev_samp("x"), F.lit(0.0)).alias("sigma"),
         F.count(F.lit(1)).alias("n"),
-        F.sum("t").alias("st"), F.sum("x").alias("sx"),
-        F.sum(F.col("t") * F.col("x")).alias("stx"), F.sum(F.col("t") * F.col("t")).alias("stt"),
         F.max("t").alias("last_t"),
     )
-    denom = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
-    slope = F.when(denom != 0, (F.col("n") * F.col("stx") - F.col("st") * F.col("sx")) / denom).otherwise(F.lit(0.0))
-    fit = fit.withColumn("slope", slope).withColumn(
-        "intercept", (F.col("sx") - F.col("slope") * F.col("st")) / F.col("n")
-    )
-    resid = hist.join(fit.select("MatrixChannel", "slope", "intercept"), "MatrixChannel").withColumn(
-        "r", F.col("x") - (F.col("intercept") + F.col("slope") * F.col("t"))
-    )
-    season = resid.groupBy("MatrixChannel", "MonthLook").agg(F.avg("r").alias("season"))
-    spread = (
-        resid.join(season, ["MatrixChannel", "MonthLook"])
-        .groupBy("MatrixChannel")
-        .agg(F.sqrt(F.avg(F.pow(F.col("r") - F.col("season"), 2))).alias("sigma"))
-    )
     future = fit.select(
-        "MatrixChannel", "slope", "intercept", F.col("n").alias("HistoryMonths"),
-        F.explode(F.sequence(F.col("last_t").cast("int") + 1, F.col("last_t").cast("int") + horizon)).alias("ti"),
-    ).select(
-        "*",
+        "MatrixChannel", "level", "sigma", "n",
+        F.explode(F.sequence(F.col("last_t") + 1, F.col("last_t") + horizon)).alias("ti"),
+    )
+    return future.select(
         (F.floor(F.col("ti") / 12)).cast("int").alias("YearLook"),
         (F.col("ti") % 12 + 1).cast("int").alias("MonthLook"),
-    )
-    out = future.join(season, ["MatrixChannel", "MonthLook"], "left").join(spread, "MatrixChannel")
-    point = F.col("intercept") + F.col("slope") * F.col("ti") + F.coalesce(F.col("season"), F.lit(0.0))
-    return out.select(
-        "YearLook", "MonthLook", "MatrixChannel",
-        point.alias("ForecastGains"),
-        (point - F.lit(z) * F.col("sigma")).alias("Lower"),
-        (point + F.lit(z) * F.col("sigma")).alias("Upper"),
-        F.col("HistoryMonths").cast("bigint").alias("HistoryMonths"),
+        "MatrixChannel",
+        F.col("level").alias("ForecastGains"),
+        (F.col("level") - F.lit(z) * F.col("sigma")).alias("Lower"),
+        (F.col("level") + F.lit(z) * F.col("sigma")).alias("Upper"),
+        F.col("n").cast("bigint").alias("HistoryMonths"),
     )
 
 

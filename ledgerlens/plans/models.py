@@ -38,7 +38,8 @@ def impute_account_determination(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def forecast_channel_gains(spark: SparkSession, data_dir: str, horizon: int = 6) -> DataFrame:
-    """Next months' gains per channel from trend and seasonality of actual history."""
+    """Next months' gains per channel from the level of its recent actual history, with an
+    interval, as an alternative to planning projections."""
     return model_ops.forecast_gains(monthly_channel_totals(actual_rollup(spark, data_dir)), horizon)
 
 

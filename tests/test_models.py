@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import models as model_ops
@@ -40,18 +41,39 @@ def test_forecast_matches_direct_fit(spark, sf_small):
     totals = trends.channel_totals(spark, sf_small).toPandas()
     got = models.forecast_channel_gains(spark, sf_small, horizon=3).toPandas()
     for channel, hist in totals.groupby("MatrixChannel"):
-        t = (hist.YearLook * 12 + hist.MonthLook - 1).to_numpy(float)
-        x = hist.Gains.to_numpy(float)
-        slope, intercept = np.polyfit(t, x, 1) if len(t) > 1 else (0.0, x.mean())
-        resid = x - (intercept + slope * t)
-        season = pd.Series(resid).groupby(hist.MonthLook.to_numpy()).mean()
+        hist = hist.assign(t=hist.YearLook * 12 + hist.MonthLook - 1).sort_values("t")
+        recent = hist.Gains.to_numpy(float)[-6:]
         mine = got[got.MatrixChannel == channel].sort_values(["YearLook", "MonthLook"])
         assert len(mine) == 3
-        for row in mine.itertuples():
-            ti = row.YearLook * 12 + row.MonthLook - 1
-            assert ti > t.max()
-            expected = intercept + slope * ti + season.get(row.MonthLook, 0.0)
-            assert abs(row.ForecastGains - expected) < 1e-6 * max(1.0, abs(expected))
+        steps = [r.YearLook * 12 + r.MonthLook - 1 - hist.t.max() for r in mine.itertuples()]
+        assert steps == [1, 2, 3]
+        assert np.allclose(mine.ForecastGains, recent.mean())
+        spread = recent.std(ddof=1) if len(recent) > 1 else 0.0
+        assert np.allclose(mine.Upper - mine.ForecastGains, 1.96 * spread)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_forecast_beats_last_value_on_held_out_months(spark, data_root, folder):
+    """Rolling-origin backtest: fit on months up to an origin, score the next three."""
+    totals = trends.channel_totals(spark, f"{data_root}/{folder}")
+    pdf = totals.toPandas().assign(i=lambda d: d.YearLook * 12 + d.MonthLook - 1)
+    last = pdf.i.max()
+    ours, baseline = [], []
+    for origin in range(last - 9, last - 2):
+        train = totals.where((F.col("YearLook") * 12 + F.col("MonthLook") - 1) <= origin)
+        fc = model_ops.forecast_gains(train, horizon=3).toPandas()
+        fc = fc.assign(i=fc.YearLook * 12 + fc.MonthLook - 1)
+        for channel, g in pdf[pdf.i <= origin].groupby("MatrixChannel"):
+            naive = g.sort_values("i").Gains.iloc[-1]
+            actual = pdf[(pdf.MatrixChannel == channel) & (pdf.i > origin) & (pdf.i <= origin + 3)]
+            for row in actual.itertuples():
+                pred = fc[(fc.MatrixChannel == channel) & (fc.i == row.i)].ForecastGains
+                if len(pred):
+                    scale = max(1.0, abs(row.Gains))
+                    ours.append(abs(pred.iloc[0] - row.Gains) / scale)
+                    baseline.append(abs(naive - row.Gains) / scale)
+    assert len(ours) > 50
+    assert np.mean(ours) < np.mean(baseline)
 
 
 def test_anomaly_scores_match_direct_computation(spark, sf_small):
