@@ -133,14 +133,18 @@ def forecast_gains(totals: DataFrame, horizon: int = 6, window: int = 6, z: floa
 def anomaly_scores(
     series: DataFrame,
     keys: Sequence[str] = ("MatrixChannel", "Swimlane"),
-    min_history: int = 3,
-    threshold: float = 3.0,
+    min_history: int = 6,
+    threshold: float = 3.5,
 ) -> DataFrame:
     """Score each month of each series against that series' earlier months.
 
-    Score = (gains - mean of earlier months) / their standard deviation (sample), from
-    running sums over a range frame; null with fewer than ``min_history`` earlier months or
-    no variation. Anomalous when the absolute score exceeds ``threshold``.
+    Baseline is the median of the earlier months and spread their interquartile range
+    divided by 1.349 (the standard deviation of a normal distribution with that range), so
+    one earlier spike does not mask later ones the way a mean and standard deviation would.
+    Score = (gains - median) / spread; null with fewer than ``min_history`` earlier months or
+    no spread. Anomalous when the absolute score exceeds ``threshold`` (3.5, the usual cut-off
+    for robust scores). Series are monthly totals (months by channels by lanes), so the
+    window percentiles are cheap.
     """
     w = Window.partitionBy(*keys).orderBy(month_index("YearLook", "MonthLook")).rangeBetween(
         Window.unboundedPreceding, -1
@@ -149,19 +153,17 @@ def anomaly_scores(
     s = series.select(
         "*",
         F.count(F.lit(1)).over(w).alias("_n"),
-        F.sum(x).over(w).alias("_s"),
-        F.sum(x * x).over(w).alias("_q"),
+        F.percentile(x, F.lit(0.5)).over(w).alias("_median"),
+        F.percentile(x, F.lit(0.25)).over(w).alias("_q1"),
+        F.percentile(x, F.lit(0.75)).over(w).alias("_q3"),
     )
-    n = F.col("_n")
-    mean = F.col("_s") / n
-    var = (F.col("_q") - n * mean * mean) / (n - 1)
-    enough = n >= min_history
-    std = F.when(enough, F.sqrt(F.greatest(var, F.lit(0.0))))
-    score = F.when(enough & (std > 0), (x - mean) / std)
+    enough = F.col("_n") >= min_history
+    spread = F.when(enough, (F.col("_q3") - F.col("_q1")) / F.lit(1.349))
+    score = F.when(enough & (spread > 0), (x - F.col("_median")) / spread)
     return s.select(
         "YearLook", "MonthLook", *keys, "Gains",
-        F.when(enough, mean).alias("BaselineMean"),
-        std.alias("BaselineStd"),
+        F.when(enough, F.col("_median")).alias("BaselineMedian"),
+        spread.alias("BaselineSpread"),
         F.col("_n").cast("bigint").alias("HistoryMonths"),
         score.alias("Score"),
         F.coalesce(F.abs(score) > threshold, F.lit(False)).alias("Anomalous"),

@@ -78,16 +78,29 @@ def test_forecast_beats_last_value_on_held_out_months(spark, data_root, folder):
 
 def test_anomaly_scores_match_direct_computation(spark, sf_small):
     got = models.gain_anomaly_scores(spark, sf_small).toPandas()
+    checked = 0
     for _, g in got.groupby(["MatrixChannel", "Swimlane"]):
         g = g.assign(idx=g.YearLook * 12 + g.MonthLook).sort_values("idx")
         for row in g.itertuples():
-            prior = g[g.idx < row.idx].Gains.astype(float)
-            if len(prior) >= 3 and prior.std(ddof=1) > 0:
-                z = (row.Gains - prior.mean()) / prior.std(ddof=1)
+            prior = g[g.idx < row.idx].Gains.astype(float).to_numpy()
+            spread = (np.percentile(prior, 75) - np.percentile(prior, 25)) / 1.349 if len(prior) else 0.0
+            if len(prior) >= 6 and spread > 0:
+                z = (row.Gains - np.median(prior)) / spread
                 assert abs(row.Score - z) < 1e-6 * max(1.0, abs(z))
-                assert row.Anomalous == (abs(z) > 3)
+                assert row.Anomalous == (abs(z) > 3.5)
+                checked += 1
             else:
-                assert pd.isna(row.Score) or prior.std(ddof=1) == 0
+                assert pd.isna(row.Score) and not row.Anomalous
+    assert checked > 0
+
+
+def test_one_spike_does_not_mask_a_later_one(spark):
+    # Made-up monthly series: a huge spike in month 8, a smaller one in month 11.
+    gains = [100, 104, 98, 101, 97, 102, 99, 100000, 103, 100, 400, 102]
+    rows = [(2024, m + 1, "DM", "RES-MTM", g) for m, g in enumerate(gains)]
+    series = spark.createDataFrame(rows, "YearLook int, MonthLook int, MatrixChannel string, Swimlane string, Gains bigint")
+    flagged = {r["MonthLook"] for r in model_ops.anomaly_scores(series).where("Anomalous").collect()}
+    assert flagged == {8, 11}
 
 
 def test_rake_matches_both_margins(spark, sf_small):
