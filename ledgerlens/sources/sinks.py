@@ -109,7 +109,10 @@ def flatten_for_text(df: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> int:
-    """Write a headered CSV file set and return its row count (counted during the write).
+    """Write a headered CSV file set and return its row count.
+
+    The count is observed in the write's final stage, whose per-partition results Spark
+    applies once even when tasks are retried, so it needs no second pass over the data.
 
     Spaces are kept as written and an empty string stays distinct from a missing value;
     nested columns are written as JSON text.
@@ -128,10 +131,15 @@ def write_csv(df: DataFrame, path: str) -> int:
     return int(obs.get["rows"])
 
 
-def write_json(df: DataFrame, path: str) -> int:
-    """Write rows as JSON documents (one per line) in one file; returns the row count."""
+def write_json(df: DataFrame, path: str, single_file: bool = False) -> int:
+    """Write rows as JSON documents, one per line; returns the row count.
+
+    ``single_file`` puts all rows in one file through one task, which is only for outputs
+    known to be tiny, such as the one-record QC report.
+    """
     obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).coalesce(1).write.mode("errorifexists").json(path)
+    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    (observed.coalesce(1) if single_file else observed).write.mode("errorifexists").json(path)
     return int(obs.get["rows"])
 
 
@@ -164,8 +172,11 @@ class OutputSet:
         return f"{self.location}/runs/{self.run_id}/{name}"
 
     def write(self, name: str, df: DataFrame, fmt: str = "csv") -> int:
-        writer = {"csv": write_csv, "json": write_json, "parquet": write_parquet}[fmt]
-        rows = writer(df, self.path(name))
+        """Write one output; ``fmt`` 'json' writes a single file, for one-record reports."""
+        if fmt == "json":
+            rows = write_json(df, self.path(name), single_file=True)
+        else:
+            rows = {"csv": write_csv, "parquet": write_parquet}[fmt](df, self.path(name))
         self.outputs[name] = {"format": fmt, "rows": rows, "path": self.path(name)}
         log.info("wrote %s: %d rows (%s)", name, rows, self.path(name))
         return rows
