@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens import rules
 from ledgerlens.operators import allocation as alloc_ops
 from ledgerlens.plans.actuals import (
     CONSOLIDATE_ACTUAL_ROLLUP_SQL,
@@ -29,14 +30,14 @@ def build_allocation_swimlanes(spark: SparkSession, data_dir: str) -> DataFrame:
     return alloc_ops.allocation_swimlanes(actual_rollup(spark, data_dir))
 
 
-def swimlane_lane_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def swimlane_lane_totals(spark: SparkSession, data_dir: str, lanes=rules.SWIMLANES) -> DataFrame:
     """Gains per month for the configured swimlanes, everything else unallocated."""
-    return alloc_ops.lane_totals(build_allocation_swimlanes(spark, data_dir))
+    return alloc_ops.lane_totals(build_allocation_swimlanes(spark, data_dir), lanes)
 
 
-def swimlane_lane_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def swimlane_lane_pivot(spark: SparkSession, data_dir: str, lanes=rules.SWIMLANES) -> DataFrame:
     """One row per month with a column per lane and the month's total."""
-    return alloc_ops.lane_pivot(swimlane_lane_totals(spark, data_dir))
+    return alloc_ops.lane_pivot(swimlane_lane_totals(spark, data_dir, lanes), lanes)
 
 
 def swimlane_dropped_gains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from ledgerlens.operators import quality as qc_ops
 from ledgerlens.plans.actuals import CONSOLIDATE_ACTUAL_ROLLUP_SQL, actual_rollup
 from ledgerlens.plans.trends import CHANNEL_TOTALS_SQL
 from ledgerlens.sources import sinks
+from ledgerlens.sources.rule_files import QcSettings
 
 # Reports this module offers by name.
 REPORTS = (
@@ -33,9 +34,11 @@ def qc_mom_spikes(
     return qc_ops.mom_spikes(actual_rollup(spark, data_dir), threshold_pct)
 
 
-def qc_zero_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+def qc_zero_channels(
+    spark: SparkSession, data_dir: str, expected=rules.EXPECTED_CHANNELS
+) -> DataFrame:
     """Months in which an expected channel has zero gains or no rows."""
-    return qc_ops.zero_channels(actual_rollup(spark, data_dir))
+    return qc_ops.zero_channels(actual_rollup(spark, data_dir), expected)
 
 
 def qc_min_rows(
@@ -45,17 +48,26 @@ def qc_min_rows(
     return qc_ops.min_rows(actual_rollup(spark, data_dir), minimum)
 
 
-def qc_expected_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+def qc_expected_channels(
+    spark: SparkSession, data_dir: str, expected=rules.EXPECTED_CHANNELS
+) -> DataFrame:
     """Expected channels missing from the rollup, and observed channels not expected."""
-    return qc_ops.expected_channels(actual_rollup(spark, data_dir))
+    return qc_ops.expected_channels(actual_rollup(spark, data_dir), expected)
 
 
-def qc_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All quality findings on the rollup in one table.
+def qc_discrepancies(
+    spark: SparkSession, data_dir: str, settings: QcSettings | None = None
+) -> DataFrame:
+    """All quality findings on the rollup in one table; thresholds and expected channels
+    come from ``settings`` (for example loaded from a rule file) or the defaults.
 
     The five checks all read the rollup, so it is computed once and checkpointed.
     """
-    return qc_ops.discrepancies(sinks.materialize(actual_rollup(spark, data_dir)))
+    s = settings or QcSettings()
+    return qc_ops.discrepancies(
+        sinks.materialize(actual_rollup(spark, data_dir)),
+        s.spike_threshold_pct, s.min_rows_expected, s.channels_expected,
+    )
 
 
 # --- Reference SQL -----------------------------------------------------------------------
