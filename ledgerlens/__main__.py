@@ -17,6 +17,7 @@ from ledgerlens.plans import catalog
 from ledgerlens.plans.runs import monthly_actuals, refresh_qc_findings, refresh_qc_report, refresh_swimlanes
 from ledgerlens.session import build_session
 from ledgerlens.sources import sinks, tables
+from ledgerlens.sources.rule_files import load_qc_settings
 from ledgerlens.streaming import jobs
 
 # Streaming jobs by command-line name.
@@ -43,6 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     ref = sub.add_parser("refresh", help="rebuild one output from the published rollup")
     ref.add_argument("step", choices=["swimlanes", "qc", "findings"])
     ref.add_argument("--out", required=True, help="output location of the monthly job")
+    ref.add_argument("--rules", help="QC rule file (YAML or JSON) for the findings step")
     st = sub.add_parser("stream", help="keep a table current from files landing in a folder")
     st.add_argument("job", choices=sorted(STREAMS))
     st.add_argument("--source", required=True, help="landing folder of Parquet files")
@@ -73,8 +75,11 @@ def main(argv: list[str] | None = None) -> int:
         jobs.run_to_end(query)
         return 0
     if args.command == "refresh":
-        step = {"swimlanes": refresh_swimlanes, "qc": refresh_qc_report, "findings": refresh_qc_findings}[args.step]
-        rows = step(spark, args.out)
+        if args.step == "findings":
+            settings = load_qc_settings(spark, args.rules) if args.rules else None
+            rows = refresh_qc_findings(spark, args.out, settings)
+        else:
+            rows = {"swimlanes": refresh_swimlanes, "qc": refresh_qc_report}[args.step](spark, args.out)
         print(f"{args.step}: " + ("no published rollup; run the monthly job first" if rows is None else f"{rows} rows"))
         return 0
     out = monthly_actuals(spark, tables.ledger(spark, args.data), args.out, args.warehouses.split(","))

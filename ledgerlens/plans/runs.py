@@ -21,6 +21,7 @@ from ledgerlens.operators import usage as usage_ops
 from ledgerlens.plans.actuals import CONSOLIDATE_ACTUAL_ROLLUP_SQL, EXTRACT_USAGE_BY_SOURCE_SQL
 from ledgerlens.plans.allocation import BUILD_ALLOCATION_SWIMLANES_SQL
 from ledgerlens.sources import sinks, tables
+from ledgerlens.sources.rule_files import QcSettings
 
 log = logging.getLogger("ledgerlens")
 
@@ -147,13 +148,20 @@ def refresh_qc_report(spark: SparkSession, location: str) -> int | None:
     return rows
 
 
-def refresh_qc_findings(spark: SparkSession, location: str) -> int | None:
-    """Write the findings table of every quality check on the published rollup."""
+def refresh_qc_findings(
+    spark: SparkSession, location: str, settings: QcSettings | None = None
+) -> int | None:
+    """Write the findings table of every quality check on the published rollup, with the
+    thresholds and expected channels of ``settings`` (defaults when None)."""
     rollup = _published_rollup(spark, location)
     if rollup is None:
         return None
+    s = settings or QcSettings()
     out = sinks.OutputSet(spark, location, carry_forward=True)
-    rows = out.write("qc_discrepancies", qc_ops.discrepancies(sinks.materialize(rollup)))
+    findings = qc_ops.discrepancies(
+        sinks.materialize(rollup), s.spike_threshold_pct, s.min_rows_expected, s.channels_expected
+    )
+    rows = out.write("qc_discrepancies", findings)
     out.publish()
     return rows
 

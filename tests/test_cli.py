@@ -44,3 +44,17 @@ def test_stream_once_builds_the_rollup(spark, sf_small, tmp_path):
     assert main(["stream", "gain-rollup", "--source", f"{landing}/*", "--out", str(state), "--once"]) == 0
     got = sorted(map(tuple, jobs.current_gain_rollup(spark, str(state)).collect()), key=repr)
     assert got == sorted(map(tuple, actuals.consolidate_actual_rollup(spark, sf_small).collect()), key=repr)
+
+
+def test_refresh_findings_with_rule_file(spark, sf_small, tmp_path, capsys):
+    from ledgerlens.plans.runs import monthly_actuals
+    from ledgerlens.sources import sinks, tables
+
+    out = str(tmp_path / "monthly")
+    monthly_actuals(spark, tables.ledger(spark, sf_small), out)
+    rules_file = tmp_path / "qc.json"
+    # Made-up rule file for the test: a row minimum no rollup reaches.
+    rules_file.write_text('{"min_rows_expected": 1000000}')
+    assert main(["refresh", "findings", "--out", out, "--rules", str(rules_file)]) == 0
+    findings = sinks.read_published(spark, out, "qc_discrepancies")
+    assert findings.where("check = 'MIN_ROWS'").count() == 1
