@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,15 +26,18 @@ def read_extract_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFra
     """
     parts = []
     for name, path in paths.items():
-        if not sinks.path_exists(spark, path):
-            continue
-        df = (
-            spark.read.option("header", True)
-            .option("inferSchema", False)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .csv(path)
-        )
+        try:
+            df = (
+                spark.read.option("header", True)
+                .option("inferSchema", False)
+                .option("ignoreLeadingWhiteSpace", False)
+                .option("ignoreTrailingWhiteSpace", False)
+                .csv(path)
+            )
+        except AnalysisException as error:
+            if sinks.is_missing_path(error):
+                continue
+            raise
         parts.append(conform(df.withColumn("source_file", F.lit(name)), RAW_EXTRACT))
     if not parts:
         raise FileNotFoundError(

@@ -2,8 +2,8 @@
 
 QC settings come from YAML (``spike_threshold_pct``, ``min_rows_expected``,
 ``channels_expected``) or the same keys in JSON; swimlanes from JSON with a ``swimlanes``
-list. Files are read through Hadoop's file system, so they can live beside the data. Keys a
-file leaves out keep their defaults.
+list. Files are read with Spark's text reader, so they can live beside the data. Keys a file
+leaves out keep their defaults.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ def _parse(text: str, path: str) -> dict:
 
 def load_qc_settings(spark: SparkSession, path: str) -> QcSettings:
     """QC settings from a YAML or JSON rule file."""
-    data = _parse(sinks.read_text_file(spark, path), path)
+    data = _parse(sinks.read_small_text(spark, path), path)
     default = QcSettings()
     return QcSettings(
         spike_threshold_pct=float(data.get("spike_threshold_pct", default.spike_threshold_pct)),
@@ -50,5 +50,5 @@ def load_qc_settings(spark: SparkSession, path: str) -> QcSettings:
 
 def load_swimlanes(spark: SparkSession, path: str) -> tuple[str, ...]:
     """Configured swimlane labels from a JSON rule file."""
-    data = json.loads(sinks.read_text_file(spark, path))
+    data = json.loads(sinks.read_small_text(spark, path))
     return tuple(data.get("swimlanes", rules.SWIMLANES))

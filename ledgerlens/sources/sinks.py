@@ -5,8 +5,8 @@ file naming that run. Readers follow the newest marker, so a stopped or failed r
 leaves half-replaced outputs: the previous run stays the published one until the new run's
 marker exists. Nothing is deleted; earlier runs' folders stay until retention removes them.
 
-All paths go through Hadoop's FileSystem API, so the same code works on HDFS, object
-stores and local disks.
+Markers and outputs are written and read with Spark's own readers and writers, so the same
+code works on HDFS, object stores and local disks.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import logging
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,49 +53,39 @@ def new_run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+MARKER_SCHEMA = "marker_id string, payload string"
 
 
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write one small text file (markers, manifests) through the Hadoop FileSystem."""
-    fs, p = _hadoop_path(spark, path)
-    out = fs.create(p, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed only because its path does not exist."""
+    return error.getCondition() == "PATH_NOT_FOUND"
 
 
-def read_text_file(spark: SparkSession, path: str) -> str:
-    fs, p = _hadoop_path(spark, path)
-    stream = fs.open(p)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
+def write_marker(spark: SparkSession, folder: str, marker_id: str, payload: dict) -> None:
+    """Record ``payload`` as the marker ``marker_id`` under ``folder``: a one-row JSON dataset
+    written by Spark's committer, so a marker that failed half-way leaves no data behind."""
+    row = [(marker_id, json.dumps(payload, sort_keys=True))]
+    spark.createDataFrame(row, MARKER_SCHEMA).coalesce(1).write.mode("errorifexists").json(
+        f"{folder.rstrip('/')}/{marker_id}"
+    )
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _hadoop_path(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(status.getPath().getName() for status in fs.listStatus(p))
+def latest_marker(spark: SparkSession, folder: str) -> dict | None:
+    """Payload of the marker with the greatest id under ``folder``, or None without one."""
+    try:
+        markers = spark.read.schema(MARKER_SCHEMA).json(f"{folder.rstrip('/')}/*")
+    except AnalysisException as error:
+        if is_missing_path(error):
+            return None
+        raise
+    # One row per marker; only the newest comes back to the driver.
+    newest = markers.orderBy(F.col("marker_id").desc()).limit(1).collect()
+    return json.loads(newest[0]["payload"]) if newest else None
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop_path(spark, path)
-    return fs.exists(p)
+def read_small_text(spark: SparkSession, path: str) -> str:
+    """Whole content of one small text file, such as a rule file."""
+    return spark.read.text(path, wholetext=True).collect()[0][0]
 
 
 def flatten_for_text(df: DataFrame) -> DataFrame:
@@ -184,18 +175,13 @@ class OutputSet:
     def publish(self) -> None:
         """Make this run's outputs the current ones; call after every write succeeded."""
         marker = {"run_id": self.run_id, "outputs": self.outputs}
-        write_text_file(
-            self.spark, f"{self.location}/{PUBLISHED}/{self.run_id}.json", json.dumps(marker)
-        )
+        write_marker(self.spark, f"{self.location}/{PUBLISHED}", self.run_id, marker)
         log.info("published run %s with %d outputs", self.run_id, len(self.outputs))
 
 
 def published_run(spark: SparkSession, location: str) -> dict | None:
     """The newest published run's marker under ``location``, or None."""
-    names = [n for n in list_names(spark, f"{location.rstrip('/')}/{PUBLISHED}") if n.endswith(".json")]
-    if not names:
-        return None
-    return json.loads(read_text_file(spark, f"{location.rstrip('/')}/{PUBLISHED}/{names[-1]}"))
+    return latest_marker(spark, f"{location.rstrip('/')}/{PUBLISHED}")
 
 
 def read_published(spark: SparkSession, location: str, name: str) -> DataFrame:

@@ -9,9 +9,9 @@ snapshot so later reads start from it instead of from the whole history.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,10 +65,9 @@ class ChangeLog:
             self.compact(batch_id)
 
     def _base(self) -> tuple[DataFrame | None, int]:
-        names = [n for n in sinks.list_names(self.spark, f"{self.path}/_bases") if n.endswith(".json")]
-        if not names:
+        marker = sinks.latest_marker(self.spark, f"{self.path}/_bases")
+        if marker is None:
             return None, -1
-        marker = json.loads(sinks.read_text_file(self.spark, f"{self.path}/_bases/{names[-1]}"))
         return self.spark.read.parquet(marker["path"]), int(marker["through_batch"])
 
     def history(self, where: Column | None = None) -> DataFrame:
@@ -77,10 +76,13 @@ class ChangeLog:
         columns)."""
         empty = self.spark.createDataFrame([], f"{self.ddl}, {BATCH} bigint")
         base, through = self._base()
-        log = empty
-        if sinks.path_exists(self.spark, self.log_path):
+        try:
             log = self.spark.read.schema(empty.schema).parquet(self.log_path).select(*empty.columns)
             log = log.where(F.col(BATCH) > through)
+        except AnalysisException as error:
+            if not sinks.is_missing_path(error):
+                raise
+            log = empty
         out = log if base is None else base.select(*empty.columns).unionByName(log)
         return out if where is None else out.where(where)
 
@@ -105,6 +107,4 @@ class ChangeLog:
         snap = snap.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values], F.col(f"_v.{BATCH}").alias(BATCH))
         snap.write.partitionBy(*self.partition_by).parquet(path)
         marker = {"path": path, "through_batch": int(batch_id)}
-        sinks.write_text_file(
-            self.spark, f"{self.path}/_bases/{int(batch_id):012d}.json", json.dumps(marker)
-        )
+        sinks.write_marker(self.spark, f"{self.path}/_bases", f"{int(batch_id):012d}", marker)
