@@ -40,7 +40,7 @@ PROJECTIONS = (
 
 def struct(ddl: str) -> T.StructType:
     """Parse a DDL column list into a StructType."""
-    return T._parse_datatype_string(ddl)
+    return T.StructType.fromDDL(ddl)
 
 
 def column_names(ddl: str) -> list[str]:
