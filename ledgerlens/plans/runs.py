@@ -49,11 +49,16 @@ def _extract_counts(staged: DataFrame) -> dict[str, int]:
 
 def _write_bundle_tables(out: sinks.OutputSet, staged: DataFrame, warehouses) -> dict[str, int]:
     counts = _extract_counts(staged)
+    present = [w for w in warehouses if counts.get(w)]
     written: dict[str, int] = {}
-    for w in warehouses:
-        if counts.get(w):
+    if present:
+        # One write for all warehouses; each warehouse's folder is its named table.
+        base = out.path("_extracts")
+        sinks.write_csv(staged.where(F.col("source_system").isin(*present)), base, ("source_system",))
+        for w in present:
             name = f"mtm_usage_{w}"
-            written[name] = out.write(name, staged.where(F.col("source_system") == w).drop("source_system"))
+            out.register(name, f"{base}/source_system={w}", "csv", counts[w])
+            written[name] = counts[w]
     if written:
         rollup = rollup_ops.actual_rollup(usage_ops.union_dedupe(staged))
         written["mtm_rollup_actuals"] = out.write("mtm_rollup_actuals", rollup)

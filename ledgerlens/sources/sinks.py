@@ -99,7 +99,7 @@ def flatten_for_text(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str) -> int:
+def write_csv(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> int:
     """Write a headered CSV file set and return its row count.
 
     The count is observed in the write's final stage, whose per-partition results Spark
@@ -112,6 +112,7 @@ def write_csv(df: DataFrame, path: str) -> int:
     (
         flatten_for_text(df).observe(obs, F.count(F.lit(1)).alias("rows"))
         .write.mode("errorifexists")
+        .partitionBy(*partition_by)
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -172,6 +173,12 @@ class OutputSet:
         log.info("wrote %s: %d rows (%s)", name, rows, self.path(name))
         return rows
 
+    def register(self, name: str, path: str, fmt: str, rows: int) -> None:
+        """List an output written under this run by other means (such as one partition folder
+        of a partitioned write) under its own name."""
+        self.outputs[name] = {"format": fmt, "rows": rows, "path": path}
+        log.info("wrote %s: %d rows (%s)", name, rows, path)
+
     def publish(self) -> None:
         """Make this run's outputs the current ones; call after every write succeeded."""
         marker = {"run_id": self.run_id, "outputs": self.outputs}

@@ -67,7 +67,11 @@ def test_bundle_manifest_and_tables(spark, sf_small, tmp_path):
     marker = sinks.published_run(spark, location)
     assert set(manifest) == {k for k in marker["outputs"] if k != "manifest" and not k.startswith("_")}
     for name, rows in manifest.items():
-        assert sinks.read_published(spark, location, name).count() == rows
+        table = sinks.read_published(spark, location, name)
+        assert table.count() == rows
+        if name.startswith("mtm_usage_"):
+            assert table.columns == ["YearLook", "MonthLook", "CHANNEL", "ESID_PREMISE", "CUSTOMER_FLAG",
+                                     "BegCount", "Gains", "RollIn", "RollOut", "Loss", "EndCount"]
     assert json.dumps(marker)
 
 
