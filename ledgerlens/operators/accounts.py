@@ -219,3 +219,27 @@ def determination_changes(accounts: DataFrame) -> DataFrame:
         det.alias("DeterminationChanged"),
         cls.alias("ContractClassChanged"),
     )
+
+
+def yearly_bands(reads: DataFrame, accounts: DataFrame, bands: DataFrame) -> DataFrame:
+    """Usage band of each known account in each calendar year of its reads' end dates,
+    annualized from that year's distinct reads. One row per account and year."""
+    known = accounts.select("AccountId").distinct()
+    per_year = (
+        distinct_reads(reads)
+        .join(known, "AccountId", "left_semi")
+        .groupBy("AccountId", F.year("read_end").alias("Year"))
+        .agg(F.sum("UsageKWh").alias("kwh"), F.sum("ServiceDays").alias("days"))
+    )
+    return assign_bands(per_year.select("AccountId", "Year", annual_mwh().alias("annual_mwh")), bands)
+
+
+def band_migration(yearly: DataFrame) -> DataFrame:
+    """Accounts per (year, next year, band, next band). Both sides of the year-to-year join
+    hold one row per account and year, so the join cannot fan out."""
+    a = yearly.select("AccountId", F.col("Year").alias("FromYear"), F.col("band").alias("FromBand"))
+    b = yearly.select("AccountId", F.col("Year").alias("ToYear"), F.col("band").alias("ToBand"))
+    pairs = a.join(b, (a["AccountId"] == b["AccountId"]) & (b["ToYear"] == a["FromYear"] + 1))
+    return pairs.groupBy("FromYear", "ToYear", "FromBand", "ToBand").agg(
+        F.count(F.lit(1)).cast("bigint").alias("Accounts")
+    )

@@ -20,6 +20,7 @@ REPORTS = (
     "approx_usage_quantiles",
     "approx_distinct_accounts_by_lane",
     "account_determination_changes",
+    "usage_band_migration",
 )
 
 
@@ -89,6 +90,17 @@ def account_determination_changes(spark: SparkSession, data_dir: str) -> DataFra
     return acct_ops.determination_changes(tables.accounts(spark, data_dir))
 
 
+def usage_band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many accounts moved from each usage band to each other band between consecutive
+    calendar years, from each year's annualized metered usage."""
+    yearly = acct_ops.yearly_bands(
+        tables.meter_reads(spark, data_dir),
+        tables.accounts(spark, data_dir),
+        tables.read_table(spark, data_dir, "usage_bands"),
+    )
+    return acct_ops.band_migration(yearly)
+
+
 # --- Reference SQL -----------------------------------------------------------------------
 
 CURRENT_ACCOUNTS_SQL = """SELECT DISTINCT a.* FROM acquired_accounts AS a
@@ -159,3 +171,18 @@ SELECT AccountId, updated_at AS FromUpdatedAt, nu AS ToUpdatedAt,
   ContractClass IS DISTINCT FROM nc AS ContractClassChanged
 FROM p
 WHERE nu IS NOT NULL AND (AccountDetermination IS DISTINCT FROM nd OR ContractClass IS DISTINCT FROM nc)"""
+
+USAGE_BAND_MIGRATION_SQL = """WITH d AS (SELECT DISTINCT ON (read_id) * FROM meter_reads
+           WHERE AccountId IN (SELECT AccountId FROM acquired_accounts)),
+y AS (SELECT AccountId, year(read_end) AS Year,
+        CASE WHEN sum(ServiceDays) <> 0
+             THEN CAST(sum(UsageKWh) AS DOUBLE) * 365.0 / CAST(sum(ServiceDays) AS DOUBLE) / 1000.0 END AS mwh
+      FROM d GROUP BY 1, 2),
+b AS (SELECT y.AccountId, y.Year,
+        coalesce((SELECT min(u.band) FROM usage_bands AS u
+                  WHERE y.mwh >= u.low_mwh AND (u.high_mwh IS NULL OR y.mwh < u.high_mwh)), 'Unknown') AS band
+      FROM y)
+SELECT CAST(f.Year AS INTEGER) AS FromYear, CAST(t.Year AS INTEGER) AS ToYear, f.band AS FromBand,
+  t.band AS ToBand, CAST(count(*) AS BIGINT) AS Accounts
+FROM b AS f JOIN b AS t ON f.AccountId = t.AccountId AND t.Year = f.Year + 1
+GROUP BY 1, 2, 3, 4"""

@@ -12,6 +12,7 @@ CASES = [
     (accounts.tax_mismatch_by_channel, accounts.TAX_MISMATCH_BY_CHANNEL_SQL),
     (accounts.usage_buckets, accounts.USAGE_BUCKETS_SQL),
     (accounts.usage_band_mix_by_lane, accounts.USAGE_BAND_MIX_BY_LANE_SQL),
+    (accounts.usage_band_migration, accounts.USAGE_BAND_MIGRATION_SQL),
 ]
 
 
