@@ -5,6 +5,7 @@
     python -m ledgerlens monthly --data /data/tables --out /data/out/monthly --warehouses snowflake,hana
     python -m ledgerlens refresh swimlanes --out /data/out/monthly
     python -m ledgerlens stream gain-rollup --source /landing/ledger --out /state/rollup
+    python -m ledgerlens consolidate snowflake=/exports/mtm_usage_snowflake.csv --out /data/out/files
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import logging
 import sys
 
 from ledgerlens.plans import catalog
-from ledgerlens.plans.runs import monthly_actuals, refresh_qc_findings, refresh_qc_report, refresh_swimlanes
+from ledgerlens.plans.runs import consolidate_files, monthly_actuals, refresh_qc_findings, refresh_qc_report, refresh_swimlanes
 from ledgerlens.session import build_session
 from ledgerlens.sources import sinks, tables
 from ledgerlens.sources.rule_files import load_qc_settings
@@ -50,6 +51,9 @@ def main(argv: list[str] | None = None) -> int:
     st.add_argument("--source", required=True, help="landing folder of Parquet files")
     st.add_argument("--out", required=True, help="state and table location; reuse it to resume")
     st.add_argument("--once", action="store_true", help="process what has landed, then stop")
+    con = sub.add_parser("consolidate", help="roll up per-warehouse extract CSV files")
+    con.add_argument("files", nargs="+", help="NAME=PATH of each extract file; absent files are skipped")
+    con.add_argument("--out", required=True, help="output location; each run is published when complete")
     parser.add_argument("--master", help="Spark master, for runs outside a cluster")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
@@ -70,6 +74,16 @@ def main(argv: list[str] | None = None) -> int:
         else:
             df.show(20, truncate=False)
         return 0
+    if args.command == "consolidate":
+        paths = dict(item.split("=", 1) for item in args.files)
+        try:
+            written = consolidate_files(spark, paths, args.out)
+        except FileNotFoundError as error:
+            print(error)
+            return 1
+        for name, rows in written.items():
+            print(f"{name}: {rows} rows")
+        return 0
     if args.command == "stream":
         query = STREAMS[args.job](spark, args.source, args.out, available_now=args.once)
         jobs.run_to_end(query)

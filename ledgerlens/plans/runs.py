@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from ledgerlens import rules
 from ledgerlens.operators import allocation as alloc_ops
+from ledgerlens.operators import extract_files as file_ops
 from ledgerlens.operators import quality as qc_ops
 from ledgerlens.operators import rollup as rollup_ops
 from ledgerlens.operators import usage as usage_ops
 from ledgerlens.plans.actuals import CONSOLIDATE_ACTUAL_ROLLUP_SQL, EXTRACT_USAGE_BY_SOURCE_SQL
 from ledgerlens.plans.allocation import BUILD_ALLOCATION_SWIMLANES_SQL
 from ledgerlens.sources import sinks, tables
+from ledgerlens.sources.extract_files import read_extract_files
 from ledgerlens.sources.rule_files import QcSettings
 
 log = logging.getLogger("ledgerlens")
@@ -171,6 +173,23 @@ def refresh_qc_findings(
     return rows
 
 
+def consolidate_files(spark: SparkSession, paths: dict[str, str], location: str) -> dict[str, int]:
+    """Consolidate per-warehouse extract CSV files (name -> path; absent files skipped, an
+    error when none exists) into the gain rollup, write it with the quarantined rows, and
+    publish both; returns their row counts."""
+    raw = read_extract_files(spark, paths)
+    parsed = sinks.materialize(file_ops.parse_extracts(raw))
+    out = sinks.OutputSet(spark, location)
+    written = {
+        "mtm_rollup_actuals": out.write(
+            "mtm_rollup_actuals", rollup_ops.actual_rollup(file_ops.dedupe_parsed(file_ops.valid_rows(parsed)))
+        ),
+        "quarantined_rows": out.write("quarantined_rows", file_ops.quarantined_rows(parsed)),
+    }
+    out.publish()
+    return written
+
+
 def export_report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the per-warehouse extracts and the rollup as named flat tables with a manifest,
     under the session's shared work folder."""

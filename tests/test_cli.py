@@ -58,3 +58,25 @@ def test_refresh_findings_with_rule_file(spark, sf_small, tmp_path, capsys):
     assert main(["refresh", "findings", "--out", out, "--rules", str(rules_file)]) == 0
     findings = sinks.read_published(spark, out, "qc_discrepancies")
     assert findings.where("check = 'MIN_ROWS'").count() == 1
+
+
+def test_consolidate_extract_files(spark, tmp_path, capsys):
+    import pandas as pd
+
+    from ledgerlens.sources import sinks
+
+    a = tmp_path / "mtm_usage_snowflake.csv"
+    # Made-up extract rows for the test; the second has a count that does not parse.
+    pd.DataFrame({
+        "YearLook": ["2024", "2024"], "MonthLook": ["01", "02"], "CHANNEL": ["DM", "RAQ"],
+        "ESID_PREMISE": ["RES", "BUS"], "CUSTOMER_FLAG": ["B_MASS_MTM", "B_MASS_TERM"],
+        "BegCount": ["1", "1"], "Gains": ["5.0", "x"], "RollIn": ["0", "0"], "RollOut": ["0", "0"],
+        "Loss": ["0", "0"], "EndCount": ["6", "1"],
+    }).to_csv(a, index=False)
+    out = str(tmp_path / "files")
+    assert main(["consolidate", f"snowflake={a}", f"hana={tmp_path / 'absent.csv'}", "--out", out]) == 0
+    printed = capsys.readouterr().out
+    assert "mtm_rollup_actuals: 1 rows" in printed and "quarantined_rows: 1 rows" in printed
+    rollup = sinks.read_published(spark, out, "mtm_rollup_actuals").collect()
+    assert [(r["MatrixChannel"], r["GainCount"]) for r in rollup] == [("DM", "5")]
+    assert main(["consolidate", f"hana={tmp_path / 'absent.csv'}", "--out", out]) == 1
