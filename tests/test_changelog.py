@@ -13,6 +13,7 @@ def _current(log):
 
 def test_latest_version_replay_and_compaction(spark, tmp_path):
     log = ChangeLog(spark, str(tmp_path / "log"), DDL, ["k", "p"], partition_by=["p"], compact_every=2)
+    # Made-up key versions for the test, one list per batch.
     batches = [
         [("a", 1, 10), ("b", 1, 5), ("c", None, 1)],
         [("a", 1, 11)],

@@ -81,6 +81,7 @@ def test_qc_report_golden_and_empty(ledger):
 
 
 def test_channel_and_term_rules_are_exact(spark):
+    # Made-up channel and flag spellings around the exact ones.
     df = spark.createDataFrame(
         [("web search", None), (" DM", "B_LARGE"), ("BD_MASS", "b_mass_term"), (None, "B_MASS_TERM")],
         "CHANNEL string, CUSTOMER_FLAG string",
@@ -92,6 +93,7 @@ def test_channel_and_term_rules_are_exact(spark):
 
 
 def test_repeated_and_conflicting_extract_rows(spark):
+    # Made-up extract rows: the same row in two warehouses, then a version with another Loss.
     base = (2024, 1, "DM", "RES", "B_MASS_MTM", 1, 10, 0, 0, 1, 10)
     same = spark.createDataFrame([("snowflake", *base), ("sqlserver", *base)], schemas.SOURCE_USAGE)
     assert rollup.actual_rollup(usage.union_dedupe(same)).collect()[0]["GainCount"] == 10
@@ -101,6 +103,7 @@ def test_repeated_and_conflicting_extract_rows(spark):
 
 
 def test_period_spellings_stay_separate_groups(spark):
+    # Made-up ledger rows that differ only in how the period is written.
     rows = [(p, "MASS_PORTFOLIO_ACTUAL", "TXU", "DM", "RES", "B_MASS_MTM", 1, 1, 0, 0, 0, 2, "hana", LOADED)
             for p in ("202401", "2024-01")]
     u = usage.extract_usage_by_source(spark.createDataFrame(rows, schemas.LEDGER)).collect()
@@ -135,6 +138,7 @@ def test_min_rows_boundary(spark):
 
 
 def test_band_edges(spark):
+    # Made-up bands and annual usages on and around the band edges.
     bands = spark.createDataFrame(
         [("LOW", 0.0, 10.0), ("MEDIUM", 10.0, 25.0), ("HIGH", 25.0, 50.0), ("VERY_HIGH", 50.0, None)],
         "band string, low_mwh double, high_mwh double",
@@ -156,6 +160,7 @@ def test_rollup_does_not_depend_on_partitioning(spark, sf_small):
 
 
 def test_blank_channel_can_be_relabelled(spark):
+    # Made-up channels: empty, missing and a mapped spelling.
     df = spark.createDataFrame([("",), (None,), ("DM",)], "CHANNEL string")
     got = [r[0] for r in df.select(matrix_channel(blank_as="Unknown")).collect()]
     assert got == ["Unknown", "Unknown", "DM"]

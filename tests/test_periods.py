@@ -27,6 +27,7 @@ def test_period_slicing(spark):
 
 
 def test_month_index_is_consecutive_across_year_end(spark):
+    # Made-up consecutive months across a year end.
     df = spark.createDataFrame([(2024, 12), (2025, 1)], "YearLook int, MonthLook int")
     a, b = [r[0] for r in df.select(month_index()).collect()]
     assert b - a == 1

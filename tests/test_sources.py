@@ -59,6 +59,7 @@ def test_no_configured_warehouse_gives_typed_empty_extract(spark):
 
 
 def test_period_predicates_cover_each_in_year_row_once(spark):
+    # Made-up period spellings, in and out of the reporting years.
     periods = ["202401", "2024-01", "202412", "202413", "2024", "2025M03", "2024-0X", "202301", "2O2407", "", None]
     df = spark.createDataFrame([(p,) for p in periods], "YEARMONTH string")
     preds = warehouses.period_predicates()
@@ -114,6 +115,7 @@ def test_no_extract_file_stops_with_message(spark, tmp_path):
 
 
 def test_csv_round_trip_keeps_text(spark, tmp_path):
+    # Made-up text with commas, quotes, surrounding spaces, an empty string and a null.
     values = ["a,b", 'say "hi"', " lead", "trail ", "", None]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, text string")
     path = str(tmp_path / "t")
