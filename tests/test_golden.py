@@ -164,3 +164,17 @@ def test_blank_channel_can_be_relabelled(spark):
     df = spark.createDataFrame([("",), (None,), ("DM",)], "CHANNEL string")
     got = [r[0] for r in df.select(matrix_channel(blank_as="Unknown")).collect()]
     assert got == ["Unknown", "Unknown", "DM"]
+
+
+def test_zero_and_absent_channels_across_year_end(spark):
+    # Made-up rollup rows: December and February have rows, January has none; DM sums to 0
+    # in December (+3 and -3).
+    keys = "YearLook int, MonthLook int, MassActualChannel string, MatrixChannel string, ScottChannel string, ESID_PREMISE string, TermMTM string, GainCount bigint"
+    rows = [(2024, 12, "DM", "DM", "DM", "RES", "MTM", 3), (2024, 12, "DM", "DM", "DM", "BUS", "MTM", -3),
+            (2024, 12, "RAQ", "RAQ", "RAQ", "RES", "MTM", 5), (2025, 2, "RAQ", "RAQ", "RAQ", "RES", "MTM", 1)]
+    got = {(r[0], r[1], r[2]): r[3] for r in quality.zero_channels(spark.createDataFrame(rows, keys), ("DM", "RAQ")).collect()}
+    assert got == {
+        (2024, 12, "DM"): "ZERO",
+        (2025, 1, "DM"): "ABSENT", (2025, 1, "RAQ"): "ABSENT",
+        (2025, 2, "DM"): "ABSENT",
+    }
