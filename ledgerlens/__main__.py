@@ -15,7 +15,13 @@ import logging
 import sys
 
 from ledgerlens.plans import catalog
-from ledgerlens.plans.runs import consolidate_files, monthly_actuals, refresh_qc_findings, refresh_qc_report, refresh_swimlanes
+from ledgerlens.plans.runs import (
+    consolidate_files,
+    monthly_actuals,
+    refresh_qc_findings,
+    refresh_qc_report,
+    refresh_swimlanes,
+)
 from ledgerlens.session import build_session
 from ledgerlens.sources import sinks, tables
 from ledgerlens.sources.rule_files import load_qc_settings

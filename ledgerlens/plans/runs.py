@@ -46,7 +46,8 @@ def _stage_extracts(spark: SparkSession, ledger: DataFrame, out: sinks.OutputSet
 
 def _extract_counts(staged: DataFrame) -> dict[str, int]:
     # One row per warehouse, so collecting it is bounded by the configured warehouses.
-    return {r["source_system"]: r["n"] for r in staged.groupBy("source_system").agg(F.count(F.lit(1)).alias("n")).collect()}
+    per_source = staged.groupBy("source_system").agg(F.count(F.lit(1)).alias("n"))
+    return {r["source_system"]: r["n"] for r in per_source.collect()}
 
 
 def _write_bundle_tables(out: sinks.OutputSet, staged: DataFrame, warehouses) -> dict[str, int]:

@@ -83,7 +83,11 @@ def sqlserver_connection(settings: Mapping[str, str]) -> WarehouseConnection | N
     driver = "com.microsoft.sqlserver.jdbc.SQLServerDriver"
     url = settings.get("SQLSERVER_URL")
     if url:
-        props = {k: settings[f"SQLSERVER_{k.upper()}"] for k in ("user", "password") if settings.get(f"SQLSERVER_{k.upper()}")}
+        props = {
+            k: settings[f"SQLSERVER_{k.upper()}"]
+            for k in ("user", "password")
+            if settings.get(f"SQLSERVER_{k.upper()}")
+        }
         return WarehouseConnection("sqlserver", url, driver, props)
     conn = settings.get("SQLSERVER_CONN")
     if not conn:
