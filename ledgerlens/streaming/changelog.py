@@ -107,4 +107,7 @@ class ChangeLog:
         snap = snap.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values], F.col(f"_v.{BATCH}").alias(BATCH))
         snap.write.partitionBy(*self.partition_by).parquet(path)
         marker = {"path": path, "through_batch": int(batch_id)}
-        sinks.write_marker(self.spark, f"{self.path}/_bases", f"{int(batch_id):012d}", marker)
+        # Batch number first so markers sort by batch; the run id keeps a retried batch's
+        # compaction from colliding with the marker of its earlier attempt.
+        marker_id = f"{int(batch_id):012d}-{sinks.new_run_id()}"
+        sinks.write_marker(self.spark, f"{self.path}/_bases", marker_id, marker)

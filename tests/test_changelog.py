@@ -29,3 +29,12 @@ def test_latest_version_replay_and_compaction(spark, tmp_path):
     assert sorted(_current(log), key=repr) == sorted(expected, key=repr)
     only_p1 = sorted(tuple(r) for r in log.current(F.col("p") == 1).collect())
     assert only_p1 == [("a", 1, 12), ("b", 1, 6)]
+
+
+def test_retried_compaction_does_not_collide(spark, tmp_path):
+    log = ChangeLog(spark, str(tmp_path / "log"), DDL, ["k", "p"], compact_every=1)
+    # Made-up rows; batch 1 is appended and compacted twice, as a retried batch would be.
+    log.append(spark.createDataFrame([("a", 1, 1)], DDL), 0)
+    log.append(spark.createDataFrame([("a", 1, 2)], DDL), 1)
+    log.append(spark.createDataFrame([("a", 1, 2)], DDL), 1)
+    assert _current(log) == [("a", 1, 2)]
