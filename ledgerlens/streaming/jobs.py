@@ -101,10 +101,12 @@ def start_gain_rollup(
         changed = batch.withColumns(
             {"YearLook": year_look("YEARMONTH"), "MonthLook": month_look("YEARMONTH")}
         ).persist()
-        usage_log.append(changed, batch_id)
-        # The periods a batch touched number at most the calendar months it covers.
-        periods = [tuple(r) for r in changed.select(*PERIOD).distinct().collect()]
-        changed.unpersist()
+        try:
+            usage_log.append(changed, batch_id)
+            # The periods a batch touched number at most the calendar months it covers.
+            periods = [tuple(r) for r in changed.select(*PERIOD).distinct().collect()]
+        finally:
+            changed.unpersist()
         if not periods:
             return
         touched = usage_log.current(_in_periods(periods))
