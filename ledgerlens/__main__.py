@@ -6,6 +6,7 @@
     python -m ledgerlens refresh swimlanes --out /data/out/monthly
     python -m ledgerlens stream gain-rollup --source /landing/ledger --out /state/rollup
     python -m ledgerlens consolidate snowflake=/exports/mtm_usage_snowflake.csv --out /data/out/files
+    python -m ledgerlens explain consolidate_actual_rollup --data /data/tables
 """
 
 from __future__ import annotations
@@ -44,6 +45,9 @@ def main(argv: list[str] | None = None) -> int:
     rep.add_argument("name")
     rep.add_argument("--data", required=True, help="folder holding the tables as <name>.parquet")
     rep.add_argument("--out", help="CSV output folder; prints the first rows when absent")
+    exp = sub.add_parser("explain", help="print a report's physical plan without running it")
+    exp.add_argument("name")
+    exp.add_argument("--data", required=True)
     mon = sub.add_parser("monthly", help="run the monthly actuals job")
     mon.add_argument("--data", required=True)
     mon.add_argument("--out", required=True, help="output location; each run is published when complete")
@@ -70,6 +74,12 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name}: {(fn.__doc__ or '').strip().splitlines()[0]}")
         return 0
     spark = build_session(master=args.master)
+    if args.command == "explain":
+        if args.name not in reports:
+            print(f"unknown report {args.name!r}; see 'list'", file=sys.stderr)
+            return 2
+        reports[args.name](spark, args.data).explain("formatted")
+        return 0
     if args.command == "report":
         if args.name not in reports:
             print(f"unknown report {args.name!r}; see 'list'", file=sys.stderr)

@@ -80,3 +80,9 @@ def test_consolidate_extract_files(spark, tmp_path, capsys):
     rollup = sinks.read_published(spark, out, "mtm_rollup_actuals").collect()
     assert [(r["MatrixChannel"], r["GainCount"]) for r in rollup] == [("DM", "5")]
     assert main(["consolidate", f"hana={tmp_path / 'absent.csv'}", "--out", out]) == 1
+
+
+def test_explain_prints_the_plan(spark, sf_small, capsys):
+    assert main(["explain", "consolidate_actual_rollup", "--data", sf_small]) == 0
+    plan = capsys.readouterr().out
+    assert "PushedFilters" in plan and "HashAggregate" in plan
