@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     rep = sub.add_parser("report", help="run one report and write it as CSV")
     rep.add_argument("name")
     rep.add_argument("--data", required=True, help="folder holding the tables as <name>.parquet")
-    rep.add_argument("--out", help="CSV output folder; prints the first rows when absent")
+    rep.add_argument("--out", help="new CSV output folder (never replaced); prints the first rows when absent")
     exp = sub.add_parser("explain", help="print a report's physical plan without running it")
     exp.add_argument("name")
     exp.add_argument("--data", required=True)
