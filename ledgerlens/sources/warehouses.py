@@ -198,19 +198,24 @@ WHERE CATEGORY = 'MASS_PORTFOLIO_ACTUAL'
 GROUP BY YEARMONTH, CHANNEL, ESID_PREMISE, CUSTOMER_FLAG"""
 
 
+def extract_as_ledger_rows(sums: DataFrame, warehouse: str) -> DataFrame:
+    """The warehouse's monthly sums shaped as ledger rows (one per group), so the regular
+    extract applies unchanged: summing one row per group gives the same sums."""
+    shaped = sums.withColumn("CATEGORY", F.lit(rules.ACTUAL_CATEGORY)).withColumn(
+        "BRAND_NAME", F.lit(None).cast("string")
+    )
+    return conform(shaped, schemas.LEDGER).withColumn("source_system", F.lit(warehouse))
+
+
 def read_extract(spark: SparkSession, conn: WarehouseConnection, table: str = LEDGER_TABLE) -> DataFrame:
-    """Monthly sums computed by the warehouse, shaped as ledger rows (one per group) so the
-    regular extract applies unchanged: summing one row per group gives the same sums."""
+    """Monthly sums computed by the warehouse itself, as ledger rows for the extract."""
     df = (
         spark.read.format("jdbc")
         .options(**conn.options())
         .option("query", WAREHOUSE_EXTRACT_SQL.format(table=conn.qualified(table)))
         .load()
     )
-    return conform(
-        df.withColumn("CATEGORY", F.lit(rules.ACTUAL_CATEGORY)).withColumn("BRAND_NAME", F.lit(None).cast("string")),
-        schemas.LEDGER,
-    ).withColumn("source_system", F.lit(conn.name))
+    return extract_as_ledger_rows(df, conn.name)
 
 
 def multi_source_extract(

@@ -124,3 +124,30 @@ def test_csv_round_trip_keeps_text(spark, tmp_path):
     got = {int(r["id"]): r["text"] for r in back.collect()}
     # Commas, quotes and surrounding spaces survive; an empty string reads back as missing.
     assert [got[i] for i in range(len(values))] == values[:4] + [None, None]
+
+
+def test_warehouse_side_extract_round_trip(spark, sf_small):
+    import duckdb
+
+    from ledgerlens.operators import usage
+    from ledgerlens.sources import tables
+
+    # DuckDB stands in for the warehouse: it runs the extract statement over hana's rows.
+    con = duckdb.connect()
+    con.execute(
+        f"CREATE VIEW hana_ledger AS SELECT * FROM read_parquet('{tables.table_path(sf_small, 'gain_ledger')}') "
+        "WHERE source_system = 'hana'"
+    )
+    statement = warehouses.WAREHOUSE_EXTRACT_SQL.format(table="hana_ledger")
+    measures = ", ".join(f"CAST({m} AS BIGINT)" for m in ("BEGINNING", "GAIN", "ROLL_IN", "ROLL_OUT", "LOSS", "ENDING"))
+    sums = con.execute(
+        f"SELECT YEARMONTH, CHANNEL, ESID_PREMISE, CUSTOMER_FLAG, {measures} FROM ({statement}) AS s"
+    ).fetchall()
+    from_warehouse = spark.createDataFrame(
+        sums, "YEARMONTH string, CHANNEL string, ESID_PREMISE string, CUSTOMER_FLAG string, "
+        "BEGINNING bigint, GAIN bigint, ROLL_IN bigint, ROLL_OUT bigint, LOSS bigint, ENDING bigint",
+    )
+    got = usage.extract_usage_by_source(warehouses.extract_as_ledger_rows(from_warehouse, "hana"), ["hana"])
+    expected = usage.extract_usage_by_source(tables.ledger(spark, sf_small), ["hana"])
+    assert got.count() > 0
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
