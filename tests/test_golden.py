@@ -178,3 +178,13 @@ def test_zero_and_absent_channels_across_year_end(spark):
         (2025, 1, "DM"): "ABSENT", (2025, 1, "RAQ"): "ABSENT",
         (2025, 2, "DM"): "ABSENT",
     }
+
+
+def test_swimlane_labels_are_exact(spark):
+    from ledgerlens.functions.channels import swimlane
+
+    # Made-up premise and contract pairs: only exact configured lanes keep their label.
+    rows = [("RES", "MTM"), ("BUS", "TERM"), ("res", "MTM"), ("RES ", "MTM"), ("IND", "TERM"), (None, "MTM")]
+    df = spark.createDataFrame(rows, "ESID_PREMISE string, TermMTM string")
+    got = [r[0] for r in df.select(swimlane()).collect()]
+    assert got == ["RES-MTM", "BUS-TERM", "UNALLOCATED", "UNALLOCATED", "UNALLOCATED", "UNALLOCATED"]
