@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -21,7 +22,7 @@ def slices(batch: pa.RecordBatch, column: int, limit: int = SLICE_BYTES) -> Iter
     if pa.types.is_list(sizes.type):
         lengths = np.asarray(sizes.value_lengths().fill_null(0)) * 4
     else:
-        lengths = np.asarray(pa.compute.binary_length(sizes).fill_null(0))
+        lengths = np.asarray(pc.binary_length(sizes).fill_null(0))
     part = np.cumsum(lengths, dtype=np.int64) // limit
     starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
     for a, b in zip(starts, np.r_[starts[1:], batch.num_rows], strict=True):
