@@ -39,13 +39,14 @@ def candidate_links(keyed: DataFrame, distance: Distance, near: int) -> DataFram
     """Links (``a``, ``b``) between members that share a key and whose codes differ little.
 
     ``keyed`` has ``key``, ``member`` and ``code`` (binary, all of one length). Codes up to ``near``
-    apart are a similar pair. A member leads its key if no leader is that near; all leaders up to
-    twice as far get a link. By the triangle inequality a similar pair is then always connected,
-    though maybe through leaders.
+    apart are a similar pair. A member leads its key if no leader is that near, and is connected
+    with all leaders up to twice as far. By the triangle inequality a similar pair is then always
+    connected, though maybe through leaders. Links between what a key has already connected are
+    left out, so a key has no more links than members.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, names, codes = None, [], np.zeros((0, 0), np.uint8)
+        last, names, codes, group = None, [], np.zeros((0, 0), np.uint8), np.zeros(0, np.int64)
         for batch in batches:
             keys = np.asarray(batch.column("key"))
             if not len(keys):
@@ -60,17 +61,24 @@ def candidate_links(keyed: DataFrame, distance: Distance, near: int) -> DataFram
             for start, end in zip(starts[busy], ends[busy], strict=True):
                 if keys[start] != last:
                     last, names, codes = keys[start], [], np.zeros((8, matrix.shape[1]), np.uint8)
+                    group = np.zeros(8, np.int64)  # leaders that links already connect share a number
                 for i in range(start, end):
                     name = members[i].as_py()
                     far = distance(codes[: len(names)], matrix[i])
-                    for j in np.flatnonzero(far <= 2 * near):
+                    close = np.flatnonzero(far <= 2 * near)
+                    own, first = np.unique(group[close], return_index=True)
+                    for j in close[first]:
                         if names[j] != name:
                             a.append(name)
                             b.append(names[j])
+                    if len(own) > 1:
+                        group[: len(names)][np.isin(group[: len(names)], own)] = own[0]
                     if not len(far) or far.min() > near:
                         if len(names) == len(codes):
                             codes = np.concatenate([codes, np.zeros_like(codes)])
+                            group = np.concatenate([group, np.zeros_like(group)])
                         codes[len(names)] = matrix[i]
+                        group[len(names)] = own[0] if len(own) else len(names)
                         names.append(name)
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.binary()), pa.array(b, pa.binary())], names=["a", "b"])
 
