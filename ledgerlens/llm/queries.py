@@ -10,6 +10,7 @@ from ledgerlens.llm import (
     byte_pairs,
     license_notices,
     piece_counts,
+    repeated_passages,
     shingle_join,
     shuffled_shards,
     toxicity,
@@ -135,3 +136,10 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's direct links and component; the smallest id of each component is kept."""
     linked = vector_links.link_vectors(_table(spark, data_dir, "embeddings"))
     return linked.select("vec_id", "n_links", "component_id", F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of earlier ones."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = repeated_passages.remove_repeats(documents)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
