@@ -38,7 +38,7 @@ LENGTH = 50
 CHUNK_BYTES = 4 << 20
 #: Corpus text for each shard, and segment text for one suffix array.
 SHARD_BYTES = 16 << 20
-ARRAY_BYTES = 4 << 20
+ARRAY_BYTES = 1 << 20
 
 GRAM = 16
 LONGEST_RUN = 64
@@ -191,7 +191,7 @@ def earlier_strings(data: np.ndarray, starts: np.ndarray, counts: np.ndarray, ow
         for part, at, _, group, least in blocks:
             sample = np.zeros(len(least), np.int64)
             sample[group] = at
-            strings.append(np.ascontiguousarray(part[sample[:, None] + np.arange(LENGTH)]).view(f"S{LENGTH}").ravel())
+            strings.append(np.lib.stride_tricks.sliding_window_view(part, LENGTH)[sample].view(f"S{LENGTH}").ravel())
         merged, first = strings[0], blocks[0][4].copy()
         for more, (*_, least) in zip(strings[1:], blocks[1:], strict=True):
             place = np.searchsorted(merged, more)
