@@ -38,7 +38,7 @@ def differing_bits(codes: np.ndarray, code: np.ndarray) -> np.ndarray:
 def candidate_links(keyed: DataFrame, distance: Distance, near: int) -> DataFrame:
     """Links (``a``, ``b``) between members that share a key and whose codes differ little.
 
-    ``keyed`` has ``key``, ``member`` and ``code`` (binary, all of one length). Codes up to ``near``
+    ``keyed`` has ``key``, ``member`` and ``code`` (binary, of one length within a key). Codes up to ``near``
     apart are a similar pair. A member leads its key if no leader is that near, and is connected
     with all leaders up to twice as far. By the triangle inequality a similar pair is then always
     connected, though maybe through leaders. Links between what a key has already connected are
@@ -52,19 +52,19 @@ def candidate_links(keyed: DataFrame, distance: Distance, near: int) -> DataFram
             if not len(keys):
                 continue
             members = batch.column("member")
-            matrix = np.frombuffer(b"".join(batch.column("code").to_pylist()), np.uint8).reshape(len(keys), -1)
+            given = batch.column("code").to_pylist()
             starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
             ends = np.r_[starts[1:], len(keys)]
             a, b = [], []
             # Keys with one member need no work; the last key may go on in the next batch.
             busy = (ends - starts > 1) | (ends == len(keys)) | (keys[starts] == last)
             for start, end in zip(starts[busy], ends[busy], strict=True):
+                matrix = np.frombuffer(b"".join(given[start:end]), np.uint8).reshape(end - start, -1)
                 if keys[start] != last:
                     last, names, codes = keys[start], [], np.zeros((8, matrix.shape[1]), np.uint8)
                     group = np.zeros(8, np.int64)  # leaders that links already connect share a number
-                for i in range(start, end):
-                    name = members[i].as_py()
-                    far = distance(codes[: len(names)], matrix[i])
+                for name, code in zip(members[start:end].to_pylist(), matrix, strict=True):
+                    far = distance(codes[: len(names)], code)
                     close = np.flatnonzero(far <= 2 * near)
                     own, first = np.unique(group[close], return_index=True)
                     for j in close[first]:
@@ -77,7 +77,7 @@ def candidate_links(keyed: DataFrame, distance: Distance, near: int) -> DataFram
                         if len(names) == len(codes):
                             codes = np.concatenate([codes, np.zeros_like(codes)])
                             group = np.concatenate([group, np.zeros_like(group)])
-                        codes[len(names)] = matrix[i]
+                        codes[len(names)] = code
                         group[len(names)] = own[0] if len(own) else len(names)
                         names.append(name)
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.binary()), pa.array(b, pa.binary())], names=["a", "b"])
