@@ -91,7 +91,10 @@ def segments(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
         last = start + count + LENGTH - 1 - 8
         whole = (sums[last] - np.where(start > 0, sums[start - 1], np.uint64(0))) * down[start]
         whole = (whole ^ (whole >> shifts[1]) ^ count.astype(np.uint64)) * _A
-        found.append((start + a, count, least[start], whole ^ (whole >> shifts[0])))
+        # Smallest hashes are small numbers: mixed again, they spread evenly over the shards.
+        least = least[start]
+        least = (least ^ (least >> shifts[0])) * _B
+        found.append((start + a, count, least, whole ^ (whole >> shifts[0])))
     if not found:
         return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.uint64, np.uint64))
     return tuple(map(np.concatenate, zip(*found, strict=True)))
