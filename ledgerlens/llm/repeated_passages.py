@@ -122,13 +122,13 @@ def _from_planes(raw: bytes) -> np.ndarray:
 class Chunk:
     """Rows packed together, with the distinct segments of their texts."""
 
-    def __init__(self, packed: bytes, shards: int):
+    def __init__(self, packed: bytes, shards: int, row_id: int = 0, text: int = 1):
         with pa.ipc.open_stream(zstandard.decompress(packed)) as stream:
             self.rows = stream.read_all().combine_chunks()
-        texts = [(t or "").encode() for t in self.rows.column("_text").to_pylist()]
+        texts = [(t or "").encode() for t in self.rows.column(text).to_pylist()]
         self.data = np.frombuffer(b"".join(texts), np.uint8)
         self.ends = np.cumsum([len(t) for t in texts], dtype=np.int64)
-        ids = self.rows.column("_id")
+        ids = self.rows.column(row_id).cast(pa.int64())
         known = np.asarray(ids.is_valid())
         self.shards = shards
         start, count, key, whole = segments(self.data, self.ends)
@@ -218,16 +218,17 @@ def remove_repeats(df: DataFrame, row_id: str = "doc_id", text: str = "text", as
     null where the text is null.
     """
     added = {"kept": T.StringType() if as_text else T.BinaryType(), "n_bytes": T.LongType(), "n_removed": T.LongType(), "n_spans": T.LongType()}
-    df = df.select("*", F.col(row_id).cast("long").alias("_id"), F.col(text).alias("_text")).drop(*added)
-    text_at = df.columns.index("_text")
+    names = [f.name.lower() for f in df.schema.fields]
+    at = names.index(row_id.lower()), names.index(text.lower())
+    kept_at = [i for i, name in enumerate(names) if name not in added]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text_at, CHUNK_BYTES):
+            for part in slices(batch, at[1], CHUNK_BYTES):
                 sink = pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, part.schema) as stream:
                     stream.write_batch(part)
-                size = pc.sum(pc.binary_length(part.column(text_at))).as_py() or 0
+                size = pc.sum(pc.binary_length(part.column(at[1]))).as_py() or 0
                 arrays = [[uuid.uuid4().int >> 65], [zstandard.compress(sink.getvalue(), 3)], [size]]
                 yield pa.RecordBatch.from_arrays([pa.array(a) for a in arrays], names=["chunk", "packed", "size"])
 
@@ -237,10 +238,10 @@ def remove_repeats(df: DataFrame, row_id: str = "doc_id", text: str = "text", as
     def list_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, packed in zip(batch.column("chunk"), batch.column("packed"), strict=True):
-                chunk = Chunk(packed.as_py(), shards)
+                chunk = Chunk(packed.as_py(), shards, *at)
                 rows = [
-                    (s, name.as_py(), _six_bytes(chunk.key[at]), _six_bytes(chunk.whole[at]), _planes(chunk.least[at]))
-                    for s, at in chunk.by_shard()
+                    (s, name.as_py(), _six_bytes(chunk.key[own]), _six_bytes(chunk.whole[own]), _planes(chunk.least[own]))
+                    for s, own in chunk.by_shard()
                 ]
                 yield _batch(rows, LISTED)
 
@@ -261,7 +262,7 @@ def remove_repeats(df: DataFrame, row_id: str = "doc_id", text: str = "text", as
         """One row with what is known to go from a chunk, and its open segments for each shard."""
         for batch in batches:
             for name, packed, said in zip(*(batch.column(c) for c in ("chunk", "packed", "said")), strict=True):
-                chunk = Chunk(packed.as_py(), shards)
+                chunk = Chunk(packed.as_py(), shards, *at)
                 verdict = np.frombuffer(b"".join(x["said"] for x in sorted(said.as_py() or [], key=lambda x: x["shard"])), np.uint8)
                 gone = (verdict[chunk.place] == EARLIER) | (chunk.owner > chunk.least[chunk.place])
                 mask = _covered(len(chunk.data), chunk.start[gone], chunk.count[gone] + LENGTH - 1)
@@ -274,8 +275,8 @@ def remove_repeats(df: DataFrame, row_id: str = "doc_id", text: str = "text", as
                     own = left[slice(*np.searchsorted(shard, [s, s + 1]))]
                     sizes = chunk.count[own] + LENGTH - 1
                     ends = np.cumsum(sizes)
-                    at = np.arange(ends[-1]) + np.repeat(chunk.start[own] - (ends - sizes), sizes)
-                    text_of = zstandard.compress(chunk.data[at].tobytes())
+                    places = np.arange(ends[-1]) + np.repeat(chunk.start[own] - (ends - sizes), sizes)
+                    text_of = zstandard.compress(chunk.data[places].tobytes())
                     rows.append((int(s), name.as_py(), _planes(chunk.start[own]), _planes(chunk.count[own]), _planes(chunk.owner[own]), text_of))
                 yield _batch(rows, OPEN)
 
@@ -295,31 +296,30 @@ def remove_repeats(df: DataFrame, row_id: str = "doc_id", text: str = "text", as
                     rows.append((name, _planes(np.sort(places))))
             yield _batch(rows, FOUND)
 
-    kept_columns = [f for f in df.schema.fields if f.name not in ("_id", "_text")]
-    schema = T.StructType([*kept_columns, *(T.StructField(k, v) for k, v in added.items())])
+    schema = T.StructType([*(df.schema.fields[i] for i in kept_at), *(T.StructField(k, v) for k, v in added.items())])
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for packed, mask, places in zip(*(batch.column(c) for c in ("packed", "mask", "places")), strict=True):
                 with pa.ipc.open_stream(zstandard.decompress(packed.as_py())) as stream:
                     rows = stream.read_all()
-                texts = [(t or "").encode() for t in rows.column("_text").to_pylist()]
+                texts = [(t or "").encode() for t in rows.column(at[1]).to_pylist()]
                 data = np.frombuffer(b"".join(texts), np.uint8)
                 gone = np.unpackbits(np.frombuffer(zstandard.decompress(mask.as_py()), np.uint8), count=len(data)).astype(bool)
                 for raw in places.as_py() or []:
-                    at = _from_planes(raw)
-                    gone |= _covered(len(data), at, np.full(len(at), LENGTH))
-                out, at = [], 0
-                for t, there in zip(texts, rows.column("_text").is_valid().to_pylist(), strict=True):
-                    own = gone[at : at + len(t)]
+                    first = _from_planes(raw)
+                    gone |= _covered(len(data), first, np.full(len(first), LENGTH))
+                out, start = [], 0
+                for t, there in zip(texts, rows.column(at[1]).is_valid().to_pylist(), strict=True):
+                    own = gone[start : start + len(t)]
                     spans = int((own & ~np.r_[False, own[:-1]]).sum()) if len(t) else 0
-                    kept = data[at : at + len(t)][~own].tobytes()
+                    kept = data[start : start + len(t)][~own].tobytes()
                     if as_text:
                         kept = kept.decode(errors="ignore") if there else None
                     out.append((kept, len(t), int(own.sum()), spans))
-                    at += len(t)
+                    start += len(t)
                 new = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), (pa.string() if as_text else pa.binary(), pa.int64(), pa.int64(), pa.int64()), strict=True)]
-                table = pa.Table.from_arrays([*(rows.column(f.name) for f in kept_columns), *new], names=schema.names)
+                table = pa.Table.from_arrays([*(rows.column(i) for i in kept_at), *new], names=schema.names)
                 yield from table.to_batches()
 
     listed = chunks.mapInArrow(list_segments, LISTED).repartition("shard").sortWithinPartitions("shard")
