@@ -306,9 +306,8 @@ def remove_repeats(df: DataFrame, row_id: str = "doc_id", text: str = "text", as
                 texts = [(t or "").encode() for t in rows.column(at[1]).to_pylist()]
                 data = np.frombuffer(b"".join(texts), np.uint8)
                 gone = np.unpackbits(np.frombuffer(zstandard.decompress(mask.as_py()), np.uint8), count=len(data)).astype(bool)
-                for raw in places.as_py() or []:
-                    first = _from_planes(raw)
-                    gone |= _covered(len(data), first, np.full(len(first), LENGTH))
+                first = np.concatenate([np.zeros(0, np.int64), *map(_from_planes, places.as_py() or [])])
+                gone |= _covered(len(data), first, np.full(len(first), LENGTH))
                 out, start = [], 0
                 for t, there in zip(texts, rows.column(at[1]).is_valid().to_pylist(), strict=True):
                     own = gone[start : start + len(t)]
