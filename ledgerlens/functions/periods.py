@@ -11,7 +11,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DIGITS = "^[0-9]+$"
+# \z is the very end of the text; $ would also match before a final line break.
+_DIGITS = r"^[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -63,8 +64,8 @@ def period_format(period: Column | str = "YEARMONTH") -> Column:
     month = "(0[1-9]|1[0-2])"
     return (
         F.when(p.isNull(), F.lit("NULL"))
-        .when(p.rlike(f"^[0-9]{{4}}{month}$"), F.lit("YYYYMM"))
-        .when(p.rlike(f"^[0-9]{{4}}-{month}$"), F.lit("YYYY-MM"))
+        .when(p.rlike(rf"^[0-9]{{4}}{month}\z"), F.lit("YYYYMM"))
+        .when(p.rlike(rf"^[0-9]{{4}}-{month}\z"), F.lit("YYYY-MM"))
         .otherwise(F.lit("OTHER"))
     )
 

@@ -16,20 +16,6 @@ from ledgerlens.operators.sequence import next_in_key
 
 ACCOUNT_COLUMNS = schemas.column_names(schemas.ACCOUNTS)
 
-# Largest configuration table (usage bands, tax rules) that is broadcast to every task.
-MAX_BROADCAST_ROWS = 10_000
-
-
-def broadcast_if_small(config: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """The table marked for broadcast when its counted size is within ``max_rows``.
-
-    Configuration tables are tiny, but their size is checked rather than assumed; above the
-    bound the join is left to adaptive execution, which splits skewed keys.
-    """
-    small = config.count() <= max_rows
-    return (F.broadcast(config) if small else config), small
-
-
 def latest_versions(rows: DataFrame, key: str, version: str, columns: list[str]) -> DataFrame:
     """One row per ``key``: the row with the greatest ``version``.
 
@@ -65,7 +51,6 @@ def tax_audit(current: DataFrame, tax_rules: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("_allowed", F.lit(True))
     )
-    allowed, _ = broadcast_if_small(allowed)
     joined = current.join(allowed, ["ProductType", "AccountDetermination"], "left")
     status = (
         F.when(F.col("ProductType").isNull() | F.col("AccountDetermination").isNull(), F.lit("MISSING"))
@@ -98,22 +83,16 @@ def annual_mwh(kwh="kwh", days="days"):
 def assign_bands(df: DataFrame, bands: DataFrame, value: str = "annual_mwh") -> DataFrame:
     """Band with low <= value < high (null high: no upper bound), else 'Unknown'.
 
-    Bands are configuration; their count is checked before they are broadcast, and the
-    lookup is a broadcast nested-loop join on the range condition. A band table too large to
-    broadcast is refused rather than joined pairwise against every account.
+    The bands travel as one sorted array, so each row keeps its place and gets one band, however
+    many bands there are. Where bands overlap, the one with the highest lower bound counts.
     """
-    b = bands.select(
-        F.col("band").alias("_band"), F.col("low_mwh").alias("_low"), F.col("high_mwh").alias("_high")
-    )
-    b, small = broadcast_if_small(b)
-    if not small:
-        raise ValueError(f"usage band table has more than {MAX_BROADCAST_ROWS} rows")
+    band = F.struct(F.col("low_mwh").alias("low"), F.col("high_mwh").alias("high"), F.col("band").alias("name"))
+    table = bands.agg(F.sort_array(F.collect_list(band), asc=False).alias("_bands"))
     v = F.col(value)
-    cond = (v >= F.col("_low")) & (F.col("_high").isNull() | (v < F.col("_high")))
-    joined = df.join(b, cond, "left")
-    return joined.withColumn("band", F.coalesce(F.col("_band"), F.lit("Unknown"))).drop(
-        "_band", "_low", "_high"
-    )
+    fits = F.filter("_bands", lambda b: (v >= b["low"]) & (b["high"].isNull() | (v < b["high"])))
+    # The aggregate has exactly one row.
+    joined = df.crossJoin(F.broadcast(table))
+    return joined.withColumn("band", F.coalesce(F.get(fits, F.lit(0))["name"], F.lit("Unknown"))).drop("_bands")
 
 
 def usage_buckets(

@@ -12,6 +12,8 @@ CASES = [
     ("2O2407", None, 7, "OTHER", False),
     ("2025M03", 2025, 3, "OTHER", True),
     ("202312", 2023, 12, "YYYYMM", False),
+    ("202401\n", 2024, None, "OTHER", True),
+    ("2024-07\n", 2024, None, "OTHER", True),
     ("", None, None, "OTHER", False),
     (None, None, None, "NULL", False),
 ]
