@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
@@ -104,13 +104,14 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-#: Documents in this quarter, by a checksum of their id, are kept from training.
-HELD_OUT = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+def held_out() -> Column:
+    """Whether a document is in the quarter, by a checksum of its id, that training never sees."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
 
 
 def toxicity_network(spark: SparkSession, documents: DataFrame, data_dir: str) -> toxicity.ToxicityNetwork:
     """A network fitted to the labelled documents that are not held out."""
-    return toxicity.train_on_labels(documents, _table(spark, data_dir, "labels"), ~HELD_OUT)
+    return toxicity.train_on_labels(documents, _table(spark, data_dir, "labels"), ~held_out())
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +120,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = toxicity.score(documents, toxicity_network(spark, documents, data_dir), into="score")
     return scored.select(
         "doc_id",
-        F.coalesce(HELD_OUT, F.lit(False)).alias("held_out"),
+        F.coalesce(held_out(), F.lit(False)).alias("held_out"),
         "score",
         (F.col("score") >= TOXIC).cast("int").alias("predicted"),
     )
