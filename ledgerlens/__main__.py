@@ -3,6 +3,8 @@
     python -m ledgerlens list
     python -m ledgerlens report consolidate_actual_rollup --data /data/tables --out /data/out/rollup
     python -m ledgerlens monthly --data /data/tables --out /data/out/monthly --warehouses snowflake,hana
+    python -m ledgerlens monthly --out /data/out/monthly
+    python -m ledgerlens accounts --batch /landing/accounts.parquet --out /data/out/accounts
     python -m ledgerlens refresh swimlanes --out /data/out/monthly
     python -m ledgerlens stream gain-rollup --source /landing/ledger --out /state/rollup
     python -m ledgerlens consolidate snowflake=/exports/mtm_usage_snowflake.csv --out /data/out/files
@@ -19,13 +21,16 @@ from ledgerlens.plans import catalog
 from ledgerlens.plans.runs import (
     consolidate_files,
     monthly_actuals,
+    publish_actuals,
     refresh_qc_findings,
     refresh_qc_report,
     refresh_swimlanes,
+    update_current_accounts,
 )
 from ledgerlens.session import build_session
 from ledgerlens.sources import sinks, tables
 from ledgerlens.sources.rule_files import load_qc_settings
+from ledgerlens.sources.warehouses import multi_source_extract
 from ledgerlens.streaming import jobs
 
 # Streaming jobs by command-line name.
@@ -49,9 +54,12 @@ def main(argv: list[str] | None = None) -> int:
     exp.add_argument("name")
     exp.add_argument("--data", required=True)
     mon = sub.add_parser("monthly", help="run the monthly actuals job")
-    mon.add_argument("--data", required=True)
+    mon.add_argument("--data", help="folder of tables; without it the enabled warehouses are queried")
     mon.add_argument("--out", required=True, help="output location; each run is published when complete")
     mon.add_argument("--warehouses", default="snowflake,sqlserver,hana")
+    acc = sub.add_parser("accounts", help="merge new account versions into the current-account table")
+    acc.add_argument("--batch", required=True, help="Parquet file or folder of account versions")
+    acc.add_argument("--out", required=True, help="location of the current-account table")
     ref = sub.add_parser("refresh", help="rebuild one output from the published rollup")
     ref.add_argument("step", choices=["swimlanes", "qc", "findings"])
     ref.add_argument("--out", required=True, help="output location of the monthly job")
@@ -78,6 +86,9 @@ def main(argv: list[str] | None = None) -> int:
         if args.name not in reports:
             print(f"unknown report {args.name!r}; see 'list'", file=sys.stderr)
             return 2
+        if catalog.writes(args.name):
+            print(f"{args.name} is a job that writes its outputs, so it has no plan to show", file=sys.stderr)
+            return 2
         reports[args.name](spark, args.data).explain("formatted")
         return 0
     if args.command == "report":
@@ -112,7 +123,13 @@ def main(argv: list[str] | None = None) -> int:
             rows = {"swimlanes": refresh_swimlanes, "qc": refresh_qc_report}[args.step](spark, args.out)
         print(f"{args.step}: " + ("no published rollup; run the monthly job first" if rows is None else f"{rows} rows"))
         return 0
-    out = monthly_actuals(spark, tables.ledger(spark, args.data), args.out, args.warehouses.split(","))
+    if args.command == "accounts":
+        print(f"accounts: {update_current_accounts(spark, spark.read.parquet(args.batch), args.out)} rows")
+        return 0
+    if args.data:
+        out = monthly_actuals(spark, tables.ledger(spark, args.data), args.out, args.warehouses.split(","))
+    else:
+        out = publish_actuals(spark, multi_source_extract(spark), args.out)
     for row in out.collect():
         print(f"{row['output_name']}: {row['rows']} rows")
     return 0

@@ -204,11 +204,12 @@ def yearly_bands(reads: DataFrame, accounts: DataFrame, bands: DataFrame) -> Dat
     """Usage band of each known account in each calendar year of its reads' end dates,
     annualized from that year's distinct reads. One row per account and year."""
     known = accounts.select("AccountId").distinct()
+    # Summed first, so that the join sees an account once a year, however many reads it has.
     per_year = (
         distinct_reads(reads)
-        .join(known, "AccountId", "left_semi")
         .groupBy("AccountId", F.year("read_end").alias("Year"))
         .agg(F.sum("UsageKWh").alias("kwh"), F.sum("ServiceDays").alias("days"))
+        .join(known, "AccountId", "left_semi")
     )
     return assign_bands(per_year.select("AccountId", "Year", annual_mwh().alias("annual_mwh")), bands)
 

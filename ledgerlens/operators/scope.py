@@ -9,7 +9,7 @@ channel test, because ``NOT (NULL IN (...))`` is not true.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,24 +20,26 @@ from ledgerlens.functions.periods import in_years
 
 @dataclass(frozen=True)
 class LedgerScope:
-    """Parameters of the five scope tests."""
+    """Parameters of the five scope tests. ``years`` None takes every period that is not null."""
 
     category: str = rules.ACTUAL_CATEGORY
     brands: Sequence[str] = field(default=rules.HOUSE_BRANDS)
-    years: Sequence[str] = field(default=rules.REPORTING_YEARS)
+    years: Sequence[str] | None = field(default=rules.REPORTING_YEARS)
     flags: Sequence[str] = field(default=rules.MASS_FLAGS)
     excluded_channels: Sequence[str] = field(default=rules.EXCLUDED_CHANNELS)
 
     def with_category(self, category: str) -> LedgerScope:
-        return LedgerScope(category, self.brands, self.years, self.flags, self.excluded_channels)
+        return replace(self, category=category)
 
     def tests(self) -> list[tuple[str, Column]]:
         """The named tests in order. Each is true when the row passes and false or null when
         it fails, so they are written as plain comparisons that Spark can push into scans."""
+        period = F.col("YEARMONTH")
+        in_period = period.isNotNull() if self.years is None else in_years(period, self.years, null_as_false=False)
         return [
             ("CATEGORY", F.col("CATEGORY") == F.lit(self.category)),
             ("BRAND", F.col("BRAND_NAME").isNull() | F.col("BRAND_NAME").isin(*self.brands)),
-            ("PERIOD", in_years("YEARMONTH", self.years, null_as_false=False)),
+            ("PERIOD", in_period),
             ("FLAG", F.col("CUSTOMER_FLAG").isin(*self.flags)),
             ("CHANNEL", ~F.col("CHANNEL").isin(*self.excluded_channels)),
         ]
@@ -48,8 +50,26 @@ class LedgerScope:
             test = t if test is None else test & t
         return test
 
+    def sql(self) -> str:
+        """The same tests as a SQL condition, for a warehouse that selects the rows itself."""
+
+        def one_of(value: str, options: Sequence[str]) -> str:
+            quoted = ", ".join("'" + o.replace("'", "''") + "'" for o in options)
+            return f"{value} IN ({quoted})" if options else "1 = 0"
+
+        periods = "YEARMONTH IS NOT NULL" if self.years is None else one_of("LEFT(YEARMONTH, 4)", self.years)
+        return " AND ".join([
+            one_of("CATEGORY", [self.category]),
+            f"(BRAND_NAME IS NULL OR {one_of('BRAND_NAME', self.brands)})",
+            periods,
+            one_of("CUSTOMER_FLAG", self.flags),
+            f"NOT ({one_of('CHANNEL', self.excluded_channels)})",
+        ])
+
 
 DEFAULT_SCOPE = LedgerScope()
+#: Every month the ledger holds, for models that learn from history.
+WHOLE_HISTORY = LedgerScope(years=None)
 
 
 def rows_in_scope(ledger: DataFrame, scope: LedgerScope = DEFAULT_SCOPE) -> DataFrame:

@@ -16,7 +16,8 @@ from ledgerlens import rules, schemas
 from ledgerlens.functions.periods import month_look, period_start, year_look
 from ledgerlens.operators.scope import DEFAULT_SCOPE, LedgerScope, rows_in_scope
 
-_GROUP = ["YEARMONTH", "CHANNEL", "ESID_PREMISE", "CUSTOMER_FLAG"]
+#: Columns whose distinct values make one row of an extract.
+GROUP_COLUMNS = ["YEARMONTH", "CHANNEL", "ESID_PREMISE", "CUSTOMER_FLAG"]
 
 
 def _measure_sums() -> list:
@@ -42,7 +43,7 @@ def usage_snapshot(ledger: DataFrame, scope: LedgerScope = DEFAULT_SCOPE) -> Dat
     Aggregation is partial then final, so a hot group (one period and channel holding a large
     share of the rows) is pre-summed inside every task before the shuffle.
     """
-    grouped = rows_in_scope(ledger, scope).groupBy(*_GROUP).agg(*_measure_sums())
+    grouped = rows_in_scope(ledger, scope).groupBy(*GROUP_COLUMNS).agg(*_measure_sums())
     return _split_period(grouped, [])
 
 
@@ -58,7 +59,7 @@ def extract_usage_by_source(
     """
     enabled = list(warehouses)
     rows = rows_in_scope(ledger, scope).where(F.col("source_system").isin(*enabled))
-    grouped = rows.groupBy("source_system", *_GROUP).agg(*_measure_sums())
+    grouped = rows.groupBy("source_system", *GROUP_COLUMNS).agg(*_measure_sums())
     return _split_period(grouped, ["source_system"])
 
 
@@ -92,14 +93,6 @@ def union_dedupe(extracts: DataFrame) -> DataFrame:
     return extracts.select(*cols).dropDuplicates()
 
 
-def union_extracts(extracts: Iterable[DataFrame]) -> DataFrame:
-    """Append extracts by column name; a column absent from one extract becomes null there."""
-    out = None
-    for df in extracts:
-        out = df if out is None else out.unionByName(df, allowMissingColumns=True)
-    return out
-
-
 def extract_usage_by_category(
     ledger: DataFrame,
     categories: Iterable[str],
@@ -115,7 +108,7 @@ def extract_usage_by_category(
     for name, t in scope.tests():
         if name != "CATEGORY":
             test = test & t
-    grouped = ledger.where(test).groupBy("CATEGORY", "source_system", *_GROUP).agg(
+    grouped = ledger.where(test).groupBy("CATEGORY", "source_system", *GROUP_COLUMNS).agg(
         *_measure_sums()
     )
     return _split_period(grouped, ["CATEGORY", "source_system"])
@@ -150,7 +143,7 @@ def extract_usage_as_of_close(
     rows = rows_in_scope(ledger, scope).where(F.col("source_system").isin(*warehouses))
     sums = [F.sum(src).alias(dst) for src, dst in rules.LEDGER_MEASURES.items()]
     first = [F.sum(F.when(on_time, F.col(src))).alias(f"_f_{dst}") for src, dst in rules.LEDGER_MEASURES.items()]
-    grouped = rows.withColumn("_on_time", on_time).groupBy("source_system", *_GROUP).agg(
+    grouped = rows.withColumn("_on_time", on_time).groupBy("source_system", *GROUP_COLUMNS).agg(
         *sums, *first, F.max(F.col("_on_time").cast("int")).alias("_any_on_time")
     )
     versions = F.array(
@@ -161,8 +154,8 @@ def extract_usage_as_of_close(
         ),
     )
     exploded = grouped.select(
-        "source_system", *_GROUP, F.explode(F.array_compact(versions)).alias("_v")
-    ).select("source_system", *_GROUP, "_v.*")
+        "source_system", *GROUP_COLUMNS, F.explode(F.array_compact(versions)).alias("_v")
+    ).select("source_system", *GROUP_COLUMNS, "_v.*")
     return _split_period(exploded, ["version", "source_system"])
 
 

@@ -23,6 +23,15 @@ MODULES = (
 )
 
 
+#: Modules whose reports write tables before they return.
+WRITING_MODULES = (runs, streams)
+
+
+def writes(name: str) -> bool:
+    """Whether asking for the report already runs a job that writes outputs."""
+    return any(name in module.REPORTS for module in WRITING_MODULES)
+
+
 def reports() -> dict:
     """Report name -> function of (spark, data_dir) returning a DataFrame.
 

@@ -1,8 +1,8 @@
 """Scheduled jobs that write outputs: the export bundle and the monthly actuals run.
 
-Both compute the per-warehouse extracts once, stage them as Parquet in the run's folder (one
-ledger scan; every later step reads the small staged table, which also cuts the lineage),
-write every output, and publish the run only when all outputs are complete.
+Both compute the per-warehouse extracts once and checkpoint them (one ledger scan; every later
+step reads the small stored table), write every output, and publish the run only when all
+outputs are complete. A third job keeps the current-account table.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import rules
+from ledgerlens.operators import accounts as account_ops
 from ledgerlens.operators import allocation as alloc_ops
 from ledgerlens.operators import extract_files as file_ops
 from ledgerlens.operators import quality as qc_ops
@@ -29,6 +30,7 @@ log = logging.getLogger("ledgerlens")
 
 MANIFEST_SCHEMA = "table_name string, rows bigint"
 TYPED_ROLLUP = "_rollup_typed"
+CURRENT_ACCOUNTS = "accounts_current"
 OUTPUTS_SCHEMA = "output_name string, rows bigint"
 
 # Reports this module offers by name.
@@ -38,38 +40,33 @@ REPORTS = (
 )
 
 
-def _stage_extracts(spark: SparkSession, ledger: DataFrame, out: sinks.OutputSet, warehouses) -> DataFrame:
-    path = out.path("_staged_extracts")
-    sinks.write_parquet(usage_ops.extract_usage_by_source(ledger, warehouses), path)
-    return spark.read.parquet(path)
-
-
 def _extract_counts(staged: DataFrame) -> dict[str, int]:
     # One row per warehouse, so collecting it is bounded by the configured warehouses.
     per_source = staged.groupBy("source_system").agg(F.count(F.lit(1)).alias("n"))
-    return {r["source_system"]: r["n"] for r in per_source.collect()}
+    return {r["source_system"]: r["n"] for r in per_source.orderBy("source_system").collect()}
 
 
-def _write_bundle_tables(out: sinks.OutputSet, staged: DataFrame, warehouses) -> dict[str, int]:
-    counts = _extract_counts(staged)
-    present = [w for w in warehouses if counts.get(w)]
+def _write_bundle_tables(out: sinks.OutputSet, staged: DataFrame) -> dict[str, int]:
     written: dict[str, int] = {}
-    if present:
+    counts = _extract_counts(staged)
+    if counts:
         # One write for all warehouses; each warehouse's folder is its named table.
         base = out.path("_extracts")
-        sinks.write_csv(staged.where(F.col("source_system").isin(*present)), base, ("source_system",))
-        for w in present:
+        sinks.write_csv(staged, base, ("source_system",))
+        for w, rows in counts.items():
             name = f"mtm_usage_{w}"
-            out.register(name, f"{base}/source_system={w}", "csv", counts[w])
-            written[name] = counts[w]
-    if written:
-        rollup = rollup_ops.actual_rollup(usage_ops.union_dedupe(staged))
-        written["mtm_rollup_actuals"] = out.write("mtm_rollup_actuals", rollup)
-        # A typed copy for the steps that read the published rollup later.
-        out.write(TYPED_ROLLUP, rollup, fmt="parquet")
+            out.register(name, f"{base}/source_system={w}", "csv", rows)
+            written[name] = rows
+        # A typed copy for the steps that read the rollup later.
+        out.write(TYPED_ROLLUP, rollup_ops.actual_rollup(usage_ops.union_dedupe(staged)), fmt="parquet")
+        written["mtm_rollup_actuals"] = out.write("mtm_rollup_actuals", _typed_rollup(out))
     return written
 
 
+def _typed_rollup(out: sinks.OutputSet) -> DataFrame:
+    return out.spark.read.parquet(out.path(TYPED_ROLLUP))
+
+
 def export_bundle(
     spark: SparkSession,
     ledger: DataFrame,
@@ -78,10 +75,9 @@ def export_bundle(
 ) -> DataFrame:
     """Write each non-empty warehouse extract and the rollup as named flat tables, plus a
     manifest of their row counts; returns the manifest. Nothing is written without tables."""
-    warehouses = list(warehouses)
     out = sinks.OutputSet(spark, location)
-    staged = _stage_extracts(spark, ledger, out, warehouses)
-    written = _write_bundle_tables(out, staged, warehouses)
+    staged = sinks.materialize(usage_ops.extract_usage_by_source(ledger, warehouses))
+    written = _write_bundle_tables(out, staged)
     manifest = spark.createDataFrame(list(written.items()), MANIFEST_SCHEMA)
     if written:
         out.write("manifest", manifest)
@@ -97,19 +93,22 @@ def monthly_actuals(
     location: str,
     warehouses: Iterable[str] = rules.WAREHOUSES,
 ) -> DataFrame:
-    """The end-to-end run: extracts, rollup, swimlanes, QC report and export bundle.
+    """The end-to-end run over one ledger table that holds the rows of all warehouses."""
+    return publish_actuals(spark, usage_ops.extract_usage_by_source(ledger, warehouses), location)
+
+
+def publish_actuals(spark: SparkSession, extracts: DataFrame, location: str) -> DataFrame:
+    """From the warehouses' extracts: rollup, swimlanes, QC report and export bundle.
 
     Returns one row per output with its row count. Outputs replace the previous run's only
     when all of them are written; a rerun writes a new complete set with the same rows.
     """
-    warehouses = list(warehouses)
     out = sinks.OutputSet(spark, location)
-    staged = _stage_extracts(spark, ledger, out, warehouses)
-    written = _write_bundle_tables(out, staged, warehouses)
-    if "mtm_rollup_actuals" not in written:
+    written = _write_bundle_tables(out, sinks.materialize(extracts))
+    if not written:
         log.info("no extract has rows; the run wrote no outputs")
         return spark.createDataFrame([], OUTPUTS_SCHEMA)
-    rollup = rollup_ops.actual_rollup(usage_ops.union_dedupe(staged))
+    rollup = _typed_rollup(out)
     written["allocation_swimlanes"] = out.write(
         "allocation_swimlanes", alloc_ops.allocation_swimlanes(rollup)
     )
@@ -124,6 +123,22 @@ def monthly_actuals(
     return spark.createDataFrame(list(written.items()), OUTPUTS_SCHEMA)
 
 
+def update_current_accounts(spark: SparkSession, batch: DataFrame, location: str) -> int:
+    """Merge a batch of account versions into the current-account table published under
+    ``location``, or start the table, and publish the result; returns its row count.
+
+    A version replaces the stored one only when it is later, so batches may repeat or come late.
+    """
+    if sinks.published_run(spark, location) is None:
+        merged = account_ops.current_accounts(batch)
+    else:
+        merged = account_ops.merge_account_versions(sinks.read_published(spark, location, CURRENT_ACCOUNTS), batch)
+    out = sinks.OutputSet(spark, location)
+    rows = out.write(CURRENT_ACCOUNTS, merged, fmt="parquet")
+    out.publish()
+    return rows
+
+
 def _published_rollup(spark: SparkSession, location: str) -> DataFrame | None:
     marker = sinks.published_run(spark, location)
     if marker is None or TYPED_ROLLUP not in marker["outputs"]:

@@ -199,7 +199,9 @@ def read_published(spark: SparkSession, location: str, name: str) -> DataFrame:
     fmt = marker["outputs"][name]["format"]
     path = marker["outputs"][name]["path"]
     if fmt == "csv":
-        return spark.read.option("header", True).option("nullValue", "").csv(path)
+        # Missing values are written as nothing and empty strings as quotes. A null value that no
+        # text holds keeps the reader from taking both for missing.
+        return spark.read.option("header", True).option("nullValue", "\0").csv(path)
     return spark.read.format(fmt).load(path)
 
 

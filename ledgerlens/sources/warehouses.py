@@ -16,7 +16,7 @@ The vendor JDBC drivers must be on the cluster's class path; they are not bundle
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import rules, schemas
 from ledgerlens.operators.scope import DEFAULT_SCOPE, LedgerScope
-from ledgerlens.operators.usage import extract_usage_from_sources
+from ledgerlens.operators.usage import GROUP_COLUMNS, extract_usage_from_sources
 from ledgerlens.sources.tables import conform
 
 LEDGER_TABLE = "Mass_Plan_Proj_Actual"
@@ -151,15 +151,16 @@ def configured_connections(settings: Mapping[str, str] | None = None) -> dict[st
     return out
 
 
-def period_predicates(years: Sequence[str] = rules.REPORTING_YEARS) -> list[str]:
+def period_predicates(years: Sequence[str] | None = rules.REPORTING_YEARS) -> list[str]:
     """WHERE clauses that split the reporting years' rows into one partition per month,
     plus one per year for period text whose last two characters are not a month.
 
-    Together they cover every row whose period starts with a reporting year exactly once.
+    Together they cover every row whose period starts with a reporting year exactly once, or
+    every row with a period when ``years`` is None.
     """
     months = [f"{m:02d}" for m in range(1, 13)]
     preds = []
-    for y in years:
+    for y in [""] if years is None else years:
         for m in months:
             preds.append(f"YEARMONTH LIKE '{y}%' AND YEARMONTH LIKE '%{m}'")
         other = " OR ".join(f"YEARMONTH LIKE '%{m}'" for m in months)
@@ -185,52 +186,51 @@ def read_ledger(
     return conform(df, schemas.LEDGER).withColumn("source_system", F.lit(conn.name))
 
 
-# The extract statement run inside a warehouse, which then returns only monthly sums.
-WAREHOUSE_EXTRACT_SQL = """SELECT YEARMONTH, CHANNEL, ESID_PREMISE, CUSTOMER_FLAG,
-  SUM(BEGINNING) AS BEGINNING, SUM(GAIN) AS GAIN, SUM(ROLL_IN) AS ROLL_IN,
-  SUM(ROLL_OUT) AS ROLL_OUT, SUM(LOSS) AS LOSS, SUM(ENDING) AS ENDING
-FROM {table}
-WHERE CATEGORY = 'MASS_PORTFOLIO_ACTUAL'
-  AND (BRAND_NAME = 'TXU' OR BRAND_NAME IS NULL)
-  AND LEFT(YEARMONTH, 4) IN ('2024', '2025')
-  AND CUSTOMER_FLAG IN ('B_MASS_MTM', 'B_MASS_TERM')
-  AND CHANNEL <> 'BD_MASS'
-GROUP BY YEARMONTH, CHANNEL, ESID_PREMISE, CUSTOMER_FLAG"""
+def extract_statement(table: str, scope: LedgerScope = DEFAULT_SCOPE) -> str:
+    """SQL that a warehouse runs to return only its monthly sums of the rows in scope."""
+    groups = ", ".join(GROUP_COLUMNS)
+    sums = ", ".join(f"SUM({m}) AS {m}" for m in rules.LEDGER_MEASURES)
+    return f"SELECT {groups}, {sums} FROM {table} WHERE {scope.sql()} GROUP BY {groups}"
 
 
-def extract_as_ledger_rows(sums: DataFrame, warehouse: str) -> DataFrame:
+def extract_as_ledger_rows(sums: DataFrame, warehouse: str, scope: LedgerScope = DEFAULT_SCOPE) -> DataFrame:
     """The warehouse's monthly sums shaped as ledger rows (one per group), so the regular
     extract applies unchanged: summing one row per group gives the same sums."""
-    shaped = sums.withColumn("CATEGORY", F.lit(rules.ACTUAL_CATEGORY)).withColumn(
+    shaped = sums.withColumn("CATEGORY", F.lit(scope.category)).withColumn(
         "BRAND_NAME", F.lit(None).cast("string")
     )
     return conform(shaped, schemas.LEDGER).withColumn("source_system", F.lit(warehouse))
 
 
-def read_extract(spark: SparkSession, conn: WarehouseConnection, table: str = LEDGER_TABLE) -> DataFrame:
+def read_extract(
+    spark: SparkSession,
+    conn: WarehouseConnection,
+    table: str = LEDGER_TABLE,
+    scope: LedgerScope = DEFAULT_SCOPE,
+) -> DataFrame:
     """Monthly sums computed by the warehouse itself, as ledger rows for the extract."""
     df = (
         spark.read.format("jdbc")
         .options(**conn.options())
-        .option("query", WAREHOUSE_EXTRACT_SQL.format(table=conn.qualified(table)))
+        .option("query", extract_statement(conn.qualified(table), scope))
         .load()
     )
-    return extract_as_ledger_rows(df, conn.name)
+    return extract_as_ledger_rows(df, conn.name, scope)
 
 
 def multi_source_extract(
     spark: SparkSession,
     settings: Mapping[str, str] | None = None,
-    warehouse_side: bool = True,
+    scope: LedgerScope = DEFAULT_SCOPE,
+    read: Callable[..., DataFrame] = read_extract,
 ) -> DataFrame:
     """Extracts of every enabled, configured warehouse in one DataFrame tagged by warehouse.
 
     By default each warehouse runs the extract statement and returns only its monthly sums,
-    so no ledger rows cross the network; ``warehouse_side=False`` reads the ledger rows in
-    monthly partitions and sums them in Spark instead. Disabled and unconfigured warehouses
-    are skipped; one that returns no rows contributes none. No warehouse at all gives a
-    typed empty frame.
+    so no ledger rows cross the network; ``read=read_ledger`` reads the ledger rows in monthly
+    partitions and sums them in Spark instead. Disabled and unconfigured warehouses are skipped;
+    one that returns no rows contributes none. No warehouse at all gives a typed empty frame.
     """
-    reader = read_extract if warehouse_side else read_ledger
-    sources = {name: reader(spark, conn) for name, conn in configured_connections(settings).items()}
-    return extract_usage_from_sources(spark, sources)
+    connections = configured_connections(settings)
+    sources = {name: read(spark, conn, scope=scope) for name, conn in connections.items()}
+    return extract_usage_from_sources(spark, sources, scope)

@@ -86,3 +86,8 @@ def test_explain_prints_the_plan(spark, sf_small, capsys):
     assert main(["explain", "consolidate_actual_rollup", "--data", sf_small]) == 0
     plan = capsys.readouterr().out
     assert "PushedFilters" in plan and "HashAggregate" in plan
+
+
+def test_explain_refuses_jobs_that_write(spark, sf_small, capsys):
+    assert main(["explain", "monthly_actuals_run", "--data", sf_small]) == 2
+    assert "writes its outputs" in capsys.readouterr().err

@@ -58,7 +58,21 @@ def test_bundle_without_rows_writes_nothing(spark, sf_small, tmp_path):
     empty = tables.ledger(spark, sf_small).where(F.lit(False))
     manifest = export_bundle(spark, empty, location)
     assert manifest.count() == 0
-    assert sinks.published_run(spark, location) is None
+    assert not (tmp_path / "bundle").exists()
+
+
+def test_current_accounts_take_later_versions_only(spark, sf_small, tmp_path):
+    from ledgerlens.operators.accounts import current_accounts
+    from ledgerlens.plans.runs import CURRENT_ACCOUNTS, update_current_accounts
+
+    location = str(tmp_path / "accounts")
+    versions = tables.accounts(spark, sf_small)
+    newest = current_accounts(versions)
+    # The newest versions come first and all older ones late, with repeats.
+    assert update_current_accounts(spark, newest, location) == newest.count()
+    assert update_current_accounts(spark, versions, location) == newest.count()
+    stored = sinks.read_published(spark, location, CURRENT_ACCOUNTS)
+    assert stored.exceptAll(newest).isEmpty()
 
 
 def test_bundle_manifest_and_tables(spark, sf_small, tmp_path):

@@ -122,10 +122,18 @@ def test_csv_round_trip_keeps_text(spark, tmp_path):
     assert sinks.write_csv(df, path) == len(values)
     back = spark.read.option("header", True).csv(path)
     got = {int(r["id"]): r["text"] for r in back.collect()}
-    # Commas, quotes and surrounding spaces survive; an empty string reads back as missing.
+    # Commas, quotes and surrounding spaces survive; by default the reader takes empty strings for missing.
     assert [got[i] for i in range(len(values))] == values[:4] + [None, None]
 
 
+def test_published_csv_keeps_empty_strings_apart_from_missing_values(spark, tmp_path):
+    rows = [("1", ""), ("2", None), ("3", "x")]
+    out = sinks.OutputSet(spark, str(tmp_path))
+    out.write("t", spark.createDataFrame(rows, "id string, text string"))
+    out.publish()
+    assert sorted(map(tuple, sinks.read_published(spark, str(tmp_path), "t").collect())) == rows
+
+
 def test_warehouse_side_extract_round_trip(spark, sf_small):
     import duckdb
 
@@ -138,7 +146,7 @@ def test_warehouse_side_extract_round_trip(spark, sf_small):
         f"CREATE VIEW hana_ledger AS SELECT * FROM read_parquet('{tables.table_path(sf_small, 'gain_ledger')}') "
         "WHERE source_system = 'hana'"
     )
-    statement = warehouses.WAREHOUSE_EXTRACT_SQL.format(table="hana_ledger")
+    statement = warehouses.extract_statement("hana_ledger")
     measures = ", ".join(f"CAST({m} AS BIGINT)" for m in ("BEGINNING", "GAIN", "ROLL_IN", "ROLL_OUT", "LOSS", "ENDING"))
     sums = con.execute(
         f"SELECT YEARMONTH, CHANNEL, ESID_PREMISE, CUSTOMER_FLAG, {measures} FROM ({statement}) AS s"
@@ -151,3 +159,24 @@ def test_warehouse_side_extract_round_trip(spark, sf_small):
     expected = usage.extract_usage_by_source(tables.ledger(spark, sf_small), ["hana"])
     assert got.count() > 0
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+
+
+def test_monthly_job_takes_its_extracts_from_the_warehouses(spark, sf_small, tmp_path):
+    from ledgerlens.operators.scope import LedgerScope
+    from ledgerlens.plans.runs import publish_actuals
+    from ledgerlens.sources import tables
+
+    asked = []
+
+    def stand_in(spark, conn, scope):
+        """The ledger's rows of that warehouse in place of a connection; SQL Server has none."""
+        asked.append(conn.name)
+        return tables.ledger(spark, sf_small).where(f"source_system = '{conn.name}' AND source_system <> 'sqlserver'")
+
+    # Made-up settings, of which HANA's stay switched off.
+    settings = {**SETTINGS, "ENABLE_SQLSERVER": "1", "ENABLE_HANA": "no"}
+    extracts = warehouses.multi_source_extract(spark, settings, LedgerScope(years=("2023",)), stand_in)
+    assert {r[0] for r in extracts.select("YearLook").distinct().collect()} == {2023}
+    outputs = {r[0] for r in publish_actuals(spark, extracts, str(tmp_path / "out")).collect()}
+    assert asked == ["snowflake", "sqlserver"]
+    assert outputs == {"mtm_usage_snowflake", "mtm_rollup_actuals", "allocation_swimlanes", "qc_report"}
