@@ -92,37 +92,47 @@ def predict_labels(
 # --- Forecast of channel gains -------------------------------------------------------------
 
 
-def forecast_gains(totals: DataFrame, horizon: int = 6, window: int = 6, z: float = 1.96) -> DataFrame:
-    """Gains per channel for the ``horizon`` months after its last total, forecast as the
-    level of its recent history: the mean of its last ``window`` monthly totals.
-
-    With two reporting years of history, fitted trends and per-month seasonal effects rest
-    on one or two points each and forecast worse in backtests than this level; the interval
-    is ``z`` standard deviations of the same recent totals. The recent months are picked by
-    a window over channel totals, which are small (months by channels).
+def every_month(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``series`` with a row of 0 gains for each month without one, from the first month of the
+    keys to the last month of all."""
+    t = month_index("YearLook", "MonthLook")
+    last = series.agg(F.max(t).alias("_last"))
+    # The aggregate has exactly one row.
+    spans = series.groupBy(*keys).agg(F.min(t).alias("_first")).crossJoin(F.broadcast(last))
+    months = spans.select(*keys, F.explode(F.sequence("_first", "_last")).alias("_t"))
+    blank = months.select(
+        F.floor(F.col("_t") / 12).cast("int").alias("YearLook"), (F.col("_t") % 12 + 1).cast("int").alias("MonthLook"),
+        *keys, F.lit(0).cast("bigint").alias("Gains"),
+    )
+    both = series.select(*blank.columns).union(blank)
+    return both.groupBy("YearLook", "MonthLook", *keys).agg(F.sum("Gains").cast("bigint").alias("Gains"))
+
+
+def forecast_gains(totals: DataFrame, horizon: int = 6, memory: float = 0.9) -> DataFrame:
+    """Gains per channel for the ``horizon`` months after the last month of ``totals``.
+
+    The forecast is the weighted median of all the channel's months since its first one, and the
+    interval holds 95% of their weight; a month weighs ``memory`` times as much as the month after
+    it. A median keeps one extreme month from moving the forecast. Months without a total count
+    as 0, so a channel that stopped fades out. The totals are small: months by channels.
     """
-    idx = month_index("YearLook", "MonthLook")
-    recent = totals.select(
-        "MatrixChannel", idx.alias("t"), F.col("Gains").cast("double").alias("x"),
-        F.row_number().over(Window.partitionBy("MatrixChannel").orderBy(idx.desc())).alias("_r"),
-    ).where(F.col("_r") <= window)
-    fit = recent.groupBy("MatrixChannel").agg(
-        F.avg("x").alias("level"),
-        F.coalesce(F.stddev_samp("x"), F.lit(0.0)).alias("sigma"),
+    t = month_index("YearLook", "MonthLook")
+    history = every_month(totals, ["MatrixChannel"]).select("MatrixChannel", t.alias("t"), "Gains")
+    age = F.max("t").over(Window.partitionBy("MatrixChannel")) - F.col("t")
+    weight = F.greatest(F.round(F.lit(1000) * F.pow(F.lit(memory), age)), F.lit(1)).cast("int")
+    fit = history.withColumn("weight", weight).groupBy("MatrixChannel").agg(
+        F.percentile("Gains", [0.025, 0.5, 0.975], F.col("weight")).alias("q"),
+        F.max("t").alias("last"),
         F.count(F.lit(1)).alias("n"),
-        F.max("t").alias("last_t"),
     )
-    future = fit.select(
-        "MatrixChannel", "level", "sigma", "n",
-        F.explode(F.sequence(F.col("last_t") + 1, F.col("last_t") + horizon)).alias("ti"),
-    )
-    return future.select(
-        (F.floor(F.col("ti") / 12)).cast("int").alias("YearLook"),
+    ahead = F.explode(F.sequence(F.col("last") + 1, F.col("last") + horizon)).alias("ti")
+    return fit.select("MatrixChannel", "q", "n", ahead).select(
+        F.floor(F.col("ti") / 12).cast("int").alias("YearLook"),
         (F.col("ti") % 12 + 1).cast("int").alias("MonthLook"),
         "MatrixChannel",
-        F.col("level").alias("ForecastGains"),
-        (F.col("level") - F.lit(z) * F.col("sigma")).alias("Lower"),
-        (F.col("level") + F.lit(z) * F.col("sigma")).alias("Upper"),
+        F.col("q")[1].alias("ForecastGains"),
+        F.col("q")[0].alias("Lower"),
+        F.col("q")[2].alias("Upper"),
         F.col("n").cast("bigint").alias("HistoryMonths"),
     )
 
@@ -133,36 +143,40 @@ def forecast_gains(totals: DataFrame, horizon: int = 6, window: int = 6, z: floa
 def anomaly_scores(
     series: DataFrame,
     keys: Sequence[str] = ("MatrixChannel", "Swimlane"),
-    min_history: int = 6,
     threshold: float = 3.5,
 ) -> DataFrame:
     """Score each month of each series against that series' earlier months.
 
-    Baseline is the median of the earlier months and spread their interquartile range
-    divided by 1.349 (the standard deviation of a normal distribution with that range), so
-    one earlier spike does not mask later ones the way a mean and standard deviation would.
-    Score = (gains - median) / spread; null with fewer than ``min_history`` earlier months or
-    no spread. Anomalous when the absolute score exceeds ``threshold`` (3.5, the usual cut-off
-    for robust scores). Series are monthly totals (months by channels by lanes), so the
-    window percentiles are cheap.
+    Score = (gains - baseline) / spread. The baseline is the median of the earlier months and the
+    spread their interquartile range divided by 1.349 (the standard deviation of a normal
+    distribution with that range), so one earlier spike does not hide later ones. The spread is
+    at least the square root of the baseline, by which counts vary on their own, and at least 1.
+    With n earlier months it is 1 + 6 / n times as wide, as a short history tells less. Only the
+    first month of a series has no score. Absolute scores above ``threshold`` are anomalous.
+
+    Months without a row count as 0, so a series that stops is scored. Series are monthly totals
+    (months by channels by lanes), so the window percentiles are cheap.
     """
     w = Window.partitionBy(*keys).orderBy(month_index("YearLook", "MonthLook")).rangeBetween(
         Window.unboundedPreceding, -1
     )
     x = F.col("Gains").cast("double")
-    s = series.select(
+    s = every_month(series, keys).select(
         "*",
         F.count(F.lit(1)).over(w).alias("_n"),
         F.percentile(x, F.lit(0.5)).over(w).alias("_median"),
         F.percentile(x, F.lit(0.25)).over(w).alias("_q1"),
         F.percentile(x, F.lit(0.75)).over(w).alias("_q3"),
     )
-    enough = F.col("_n") >= min_history
-    spread = F.when(enough, (F.col("_q3") - F.col("_q1")) / F.lit(1.349))
-    score = F.when(enough & (spread > 0), (x - F.col("_median")) / spread)
+    least = F.greatest(F.sqrt(F.abs("_median")), F.lit(1.0))
+    spread = F.when(
+        F.col("_n") > 0,
+        F.greatest((F.col("_q3") - F.col("_q1")) / F.lit(1.349), least) * (1 + F.lit(6.0) / F.col("_n")),
+    )
+    score = (x - F.col("_median")) / spread
     return s.select(
         "YearLook", "MonthLook", *keys, "Gains",
-        F.when(enough, F.col("_median")).alias("BaselineMedian"),
+        F.col("_median").alias("BaselineMedian"),
         spread.alias("BaselineSpread"),
         F.col("_n").cast("bigint").alias("HistoryMonths"),
         score.alias("Score"),

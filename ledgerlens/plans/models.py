@@ -10,7 +10,8 @@ from ledgerlens.functions.channels import swimlane
 from ledgerlens.operators import models as model_ops
 from ledgerlens.operators import performance as perf_ops
 from ledgerlens.operators import raking
-from ledgerlens.operators.trends import monthly_channel_totals
+from ledgerlens.operators.scope import WHOLE_HISTORY
+from ledgerlens.operators.trends import monthly_channel_totals, valid_months
 from ledgerlens.plans.accounts import current_accounts
 from ledgerlens.plans.actuals import actual_rollup
 from ledgerlens.plans.allocation import build_allocation_swimlanes
@@ -38,9 +39,10 @@ def impute_account_determination(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def forecast_channel_gains(spark: SparkSession, data_dir: str, horizon: int = 6) -> DataFrame:
-    """Next months' gains per channel from the level of its recent actual history, with an
-    interval, as an alternative to planning projections."""
-    return model_ops.forecast_gains(monthly_channel_totals(actual_rollup(spark, data_dir)), horizon)
+    """Gains per channel in the months after the ledger's last actual one, with an interval, from
+    the whole actual history; an alternative to planning projections."""
+    rollup = actual_rollup(spark, data_dir, WHOLE_HISTORY)
+    return model_ops.forecast_gains(monthly_channel_totals(rollup), horizon)
 
 
 def lane_channel_gains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +55,10 @@ def lane_channel_gains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gain_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's gains per channel and swimlane scored against that series' history."""
-    series = lane_channel_gains(spark, data_dir).withColumnRenamed("GainCount", "Gains")
+    """Each month's gains per channel and swimlane scored against that series' whole history."""
+    rollup = valid_months(actual_rollup(spark, data_dir, WHOLE_HISTORY))
+    lane = swimlane("ESID_PREMISE", "TermMTM").alias("Swimlane")
+    series = rollup.groupBy("YearLook", "MonthLook", "MatrixChannel", lane).agg(F.sum("GainCount").alias("Gains"))
     return model_ops.anomaly_scores(series)
 
 

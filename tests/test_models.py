@@ -37,19 +37,25 @@ def test_imputation_only_fills_missing(spark, odd_dir):
     assert {r[0] for r in out.select("Predicted").distinct().collect()} <= seen
 
 
-def test_forecast_matches_direct_fit(spark, sf_small):
-    totals = trends.channel_totals(spark, sf_small).toPandas()
-    got = models.forecast_channel_gains(spark, sf_small, horizon=3).toPandas()
-    for channel, hist in totals.groupby("MatrixChannel"):
-        hist = hist.assign(t=hist.YearLook * 12 + hist.MonthLook - 1).sort_values("t")
-        recent = hist.Gains.to_numpy(float)[-6:]
-        mine = got[got.MatrixChannel == channel].sort_values(["YearLook", "MonthLook"])
-        assert len(mine) == 3
-        steps = [r.YearLook * 12 + r.MonthLook - 1 - hist.t.max() for r in mine.itertuples()]
-        assert steps == [1, 2, 3]
-        assert np.allclose(mine.ForecastGains, recent.mean())
-        spread = recent.std(ddof=1) if len(recent) > 1 else 0.0
-        assert np.allclose(mine.Upper - mine.ForecastGains, 1.96 * spread)
+def test_forecast_matches_direct_fit(spark):
+    # Made-up totals: one channel with a month missing, one that stopped a year before the end.
+    months = {"DM": {0: 10, 1: 30, 3: 50, 17: 20}, "RAQ": {2: 400, 5: 100}}
+    rows = [(2025 + t // 12, t % 12 + 1, c, x) for c, totals in months.items() for t, x in totals.items()]
+    totals = spark.createDataFrame(rows, "YearLook int, MonthLook int, MatrixChannel string, Gains bigint")
+    got = model_ops.forecast_gains(totals, horizon=2).toPandas()
+    for channel, hist in months.items():
+        ages = np.arange(17 - min(hist), -1, -1)
+        x = np.repeat([hist.get(17 - age, 0) for age in ages], np.round(1000 * 0.9**ages).astype(int))
+        lower, level, upper = np.percentile(x, [2.5, 50, 97.5])
+        mine = got[got.MatrixChannel == channel].sort_values("MonthLook")
+        assert list(zip(mine.YearLook, mine.MonthLook)) == [(2026, 7), (2026, 8)]
+        assert np.allclose(mine.ForecastGains, level)
+        assert np.allclose(mine.Lower, lower) and np.allclose(mine.Upper, upper)
+
+
+def test_forecast_starts_after_the_last_actual_month(spark, data_root):
+    got = models.forecast_channel_gains(spark, f"{data_root}/sf0.01", horizon=1)
+    assert {tuple(r) for r in got.select("YearLook", "MonthLook").collect()} == {(2026, 7)}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
@@ -78,20 +84,27 @@ def test_forecast_beats_last_value_on_held_out_months(spark, data_root, folder):
 
 def test_anomaly_scores_match_direct_computation(spark, sf_small):
     got = models.gain_anomaly_scores(spark, sf_small).toPandas()
-    checked = 0
+    assert (got.Swimlane == "UNALLOCATED").any()
     for _, g in got.groupby(["MatrixChannel", "Swimlane"]):
         g = g.assign(idx=g.YearLook * 12 + g.MonthLook).sort_values("idx")
-        for row in g.itertuples():
-            prior = g[g.idx < row.idx].Gains.astype(float).to_numpy()
-            spread = (np.percentile(prior, 75) - np.percentile(prior, 25)) / 1.349 if len(prior) else 0.0
-            if len(prior) >= 6 and spread > 0:
-                z = (row.Gains - np.median(prior)) / spread
-                assert abs(row.Score - z) < 1e-6 * max(1.0, abs(z))
-                assert row.Anomalous == (abs(z) > 3.5)
-                checked += 1
-            else:
-                assert pd.isna(row.Score) and not row.Anomalous
-    assert checked > 0
+        # No month is left out, and every series goes on to the last one.
+        assert list(g.idx) == list(range(g.idx.min(), 2026 * 12 + 6 + 1))
+        gains = g.Gains.to_numpy(float)
+        assert pd.isna(g.Score.iloc[0])
+        for n, score in enumerate(g.Score.iloc[1:], 1):
+            low, median, high = np.percentile(gains[:n], [25, 50, 75])
+            spread = max((high - low) / 1.349, abs(median) ** 0.5, 1) * (1 + 6 / n)
+            assert np.isclose(score, (gains[n] - median) / spread)
+            assert g.Anomalous.iloc[n] == (abs(score) > 3.5)
+
+
+def test_jump_after_a_level_history_and_a_stop_are_flagged(spark):
+    # Made-up series: eleven equal months and a jump; and a channel that stops while another goes on.
+    rows = [(2024, m, "DM", "RES-MTM", 50_000 if m == 12 else 100) for m in range(1, 13)]
+    rows += [(2024, m, "RAQ", "RES-MTM", 100) for m in range(1, 11)]
+    series = spark.createDataFrame(rows, "YearLook int, MonthLook int, MatrixChannel string, Swimlane string, Gains bigint")
+    flagged = model_ops.anomaly_scores(series).where("Anomalous").select("MatrixChannel", "MonthLook").collect()
+    assert {tuple(r) for r in flagged} == {("DM", 12), ("RAQ", 11), ("RAQ", 12)}
 
 
 def test_one_spike_does_not_mask_a_later_one(spark):
