@@ -14,6 +14,11 @@ equal segments but for their ends.
 
 So copies cost a few bytes a segment, however many there are, and only the ends of shared
 passages are compared as text.
+
+A line that stands in many documents amid different text gives its smallest hash to very many
+different segments. No shard has to hold them all: a chunk with a crowd of them lists them under the
+hash of all their bytes, and if their text may exceed one suffix array, each string of 50 bytes goes
+to a shard by a hash of the whole string. A chunk sends a string for its smallest owner only.
 """
 
 from __future__ import annotations
@@ -40,6 +45,9 @@ CHUNK_BYTES = 4 << 20
 SHARD_BYTES = 16 << 20
 ARRAY_BYTES = 1 << 20
 
+#: Different segments with the same smallest hash that a chunk lists under that hash.
+CROWD = 32
+
 GRAM = 16
 LONGEST_RUN = 64
 BLOCK = 1 << 19
@@ -100,6 +108,16 @@ def segments(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
+def string_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash of each whole 50-byte string at ``starts``."""
+    word = words_at_each_byte(data)
+    out = np.zeros(len(starts), np.uint64)
+    for i in (*range(0, LENGTH - 8, 8), LENGTH - 8):
+        out = (out ^ word[starts + i]) * _A
+        out ^= out >> np.uint64(29)
+    return out
+
+
 def _six_bytes(values: np.ndarray) -> bytes:
     return values.view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
 
@@ -120,9 +138,16 @@ def _from_planes(raw: bytes) -> np.ndarray:
 
 
 class Chunk:
-    """Rows packed together, with the distinct segments of their texts."""
+    """Rows packed together, with the distinct segments of their texts.
+
+    ``key``, ``whole`` and ``least`` are what the shards are told of each segment: its smallest hash,
+    the hash of all its bytes and its smallest owner. Where more than ``crowd`` segments share their
+    smallest hash, the two hashes change places, and one more entry, with 0 for ``whole``, tells the
+    smallest hash's shard how many they are. ``asks`` is the entry whose verdict holds for a segment
+    that no earlier document has as a whole.
+    """
 
-    def __init__(self, packed: bytes, shards: int, row_id: int = 0, text: int = 1):
+    def __init__(self, packed: bytes, shards: int, row_id: int = 0, text: int = 1, crowd: int = CROWD):
         with pa.ipc.open_stream(zstandard.decompress(packed)) as stream:
             self.rows = stream.read_all().combine_chunks()
         texts = [(t or "").encode() for t in self.rows.column(text).to_pylist()]
@@ -137,15 +162,22 @@ class Chunk:
         self.start, self.count, key, whole, row = start[own], count[own], key[own], whole[own], row[own]
         self.owner = np.asarray(ids.fill_null(0))[row]
         _, first, place = np.unique(key ^ (whole * _B), return_index=True, return_inverse=True)
-        # Distinct segments by shard, then in the order of the text.
-        shard = (key[first] >> np.uint64(48)).astype(np.int64) * shards >> 16 if shards <= 1 << 16 else (key[first] % np.uint64(shards)).astype(np.int64)
-        order = np.lexsort((first, shard))
+        key, whole = key[first], whole[first]
+        keys, group, many = np.unique(key, return_inverse=True, return_counts=True)
+        crowds, crowded = np.flatnonzero(many > crowd), many[group] > crowd
+        key, whole = np.r_[np.where(crowded, whole, key), keys[crowds]], np.r_[np.where(crowded, key, whole), np.zeros(len(crowds), np.uint64)]
+        # Entries by shard, then in the order of the text.
+        shard = (key >> np.uint64(48)).astype(np.int64) * shards >> 16 if shards <= 1 << 16 else (key % np.uint64(shards)).astype(np.int64)
+        order = np.lexsort((np.r_[first, crowds], shard))
         number = np.empty(len(order), np.int64)
         number[order] = np.arange(len(order))
         self.place, self.shard = number[place], shard[order]
-        self.key, self.whole = key[first][order], whole[first][order]
+        self.key, self.whole = key[order], whole[order]
         self.least = np.full(len(order), np.iinfo(np.int64).max)
         np.minimum.at(self.least, self.place, self.owner)
+        self.least[number[len(first) :]] = many[crowds]
+        self.asks = np.arange(len(order))
+        self.asks[number[: len(first)][crowded]] = number[len(first) + np.searchsorted(crowds, group[crowded])]
 
     def by_shard(self) -> Iterator[tuple[int, slice]]:
         cuts = np.flatnonzero(np.r_[True, self.shard[1:] != self.shard[:-1]]) if len(self.shard) else []
@@ -154,23 +186,36 @@ class Chunk:
 
 
 #: What a shard says about a chunk's segment.
-NOTHING, EARLIER, COMPARE = 0, 1, 2
+NOTHING, EARLIER, COMPARE, SPREAD = 0, 1, 2, 3
 
 
-def judge_segments(key: np.ndarray, whole: np.ndarray, owner: np.ndarray) -> np.ndarray:
+def judge_segments(key: np.ndarray, whole: np.ndarray, owner: np.ndarray, most: int) -> np.ndarray:
     """EARLIER for segments that a smaller owner has as a whole; COMPARE for others that share
-    their smallest hash with a different segment."""
+    their smallest hash with a different segment, or SPREAD if more than ``most`` of them do.
+
+    An entry with 0 for ``whole`` stands for as many segments as its ``owner`` says.
+    """
     order = np.lexsort((owner, whole, key))
     key, whole, owner = key[order], whole[order], owner[order]
     new_key = np.r_[True, key[1:] != key[:-1]]
     new = new_key | np.r_[True, whole[1:] != whole[:-1]]
     first = owner[np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))]
-    several = np.add.reduceat(new, np.flatnonzero(new_key)) > 1
+    crowd = whole == 0
+    earlier = (owner > first) & ~crowd
+    starts = np.flatnonzero(new_key)
+    several = np.add.reduceat(new.astype(np.int64) + crowd, starts) > 1
+    left = np.add.reduceat(np.where(crowd, owner, ~earlier), starts)
+    of_key = np.where(several, np.where(left > most, SPREAD, COMPARE), NOTHING)
     said = np.empty(len(key), np.uint8)
-    said[order] = np.where(owner > first, EARLIER, np.where(several[np.cumsum(new_key) - 1], COMPARE, NOTHING))
+    said[order] = np.where(earlier, EARLIER, of_key[np.cumsum(new_key) - 1])
     return said
 
 
+def _each_place(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places of the runs, one run after another."""
+    return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+
+
 def earlier_strings(data: np.ndarray, starts: np.ndarray, counts: np.ndarray, owner: np.ndarray, most: int = ARRAY_BYTES) -> np.ndarray:
     """For each 50-byte string of the segments at ``starts``, whether a smaller owner has it.
 
@@ -233,6 +278,7 @@ def remove_repeats(df: DataFrame, row_id: str = "doc_id", text: str = "text", as
                 yield pa.RecordBatch.from_arrays([pa.array(a) for a in arrays], names=["chunk", "packed", "size"])
 
     chunks = written(df.mapInArrow(pack, "chunk long, packed binary, size long"), "chunks")
+    most = ARRAY_BYTES // (LONGEST_RUN + LENGTH - 1)
     shards = max(1, -(-(chunks.agg(F.sum("size")).first()[0] or 0) // SHARD_BYTES))
 
     def list_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -249,7 +295,7 @@ def remove_repeats(df: DataFrame, row_id: str = "doc_id", text: str = "text", as
         for table in grouped(batches, "shard"):
             parts = [table.column(c).to_pylist() for c in ("key", "whole", "least")]
             said = judge_segments(
-                _from_six(b"".join(parts[0])), _from_six(b"".join(parts[1])), np.concatenate([_from_planes(x) for x in parts[2]])
+                _from_six(b"".join(parts[0])), _from_six(b"".join(parts[1])), np.concatenate([_from_planes(x) for x in parts[2]]), most
             )
             cuts = np.cumsum([len(k) // 6 for k in parts[0]])[:-1]
             rows = [
@@ -266,18 +312,26 @@ def remove_repeats(df: DataFrame, row_id: str = "doc_id", text: str = "text", as
                 verdict = np.frombuffer(b"".join(x["said"] for x in sorted(said.as_py() or [], key=lambda x: x["shard"])), np.uint8)
                 gone = (verdict[chunk.place] == EARLIER) | (chunk.owner > chunk.least[chunk.place])
                 mask = _covered(len(chunk.data), chunk.start[gone], chunk.count[gone] + LENGTH - 1)
+                verdict = np.where(gone, EARLIER, verdict[chunk.asks[chunk.place]])
+                left, spread = verdict == COMPARE, verdict == SPREAD
+                start, count, owner, shard = chunk.start[left], chunk.count[left], chunk.owner[left], chunk.shard[chunk.asks[chunk.place[left]]]
+                if spread.any():
+                    # Single strings, but for those that a smaller owner has in this chunk.
+                    sizes = chunk.count[spread]
+                    places, own = _each_place(chunk.start[spread], sizes), np.repeat(chunk.owner[spread], sizes)
+                    text_of = chunk.data[_each_place(chunk.start[spread], sizes + LENGTH - 1)]
+                    again = earlier_strings(text_of, np.cumsum(sizes + LENGTH - 1) - (sizes + LENGTH - 1), sizes, chunk.owner[spread])
+                    mask |= _covered(len(mask), places[again], np.full(int(again.sum()), LENGTH))
+                    places, own = places[~again], own[~again]
+                    dealt = (string_hashes(chunk.data, places) % np.uint64(shards)).astype(np.int64)
+                    start, count, owner, shard = np.r_[start, places], np.r_[count, np.ones_like(places)], np.r_[owner, own], np.r_[shard, dealt]
                 rows = [(-1, name.as_py(), b"", b"", b"", zstandard.compress(np.packbits(mask).tobytes()))]
-                left = np.flatnonzero(~gone & (verdict[chunk.place] == COMPARE))
-                shard = chunk.shard[chunk.place[left]]
-                left = left[np.argsort(shard, kind="stable")]
-                shard = np.sort(shard)
+                order = np.argsort(shard, kind="stable")
+                start, count, owner, shard = start[order], count[order], owner[order], shard[order]
                 for s in np.unique(shard):
-                    own = left[slice(*np.searchsorted(shard, [s, s + 1]))]
-                    sizes = chunk.count[own] + LENGTH - 1
-                    ends = np.cumsum(sizes)
-                    places = np.arange(ends[-1]) + np.repeat(chunk.start[own] - (ends - sizes), sizes)
-                    text_of = zstandard.compress(chunk.data[places].tobytes())
-                    rows.append((int(s), name.as_py(), _planes(chunk.start[own]), _planes(chunk.count[own]), _planes(chunk.owner[own]), text_of))
+                    own = slice(*np.searchsorted(shard, [s, s + 1]))
+                    text_of = zstandard.compress(chunk.data[_each_place(start[own], count[own] + LENGTH - 1)].tobytes())
+                    rows.append((int(s), name.as_py(), _planes(start[own]), _planes(count[own]), _planes(owner[own]), text_of))
                 yield _batch(rows, OPEN)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

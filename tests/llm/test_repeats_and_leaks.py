@@ -55,6 +55,32 @@ def test_repeats_match_brute_force(spark, monkeypatch):
     assert repeated_passages.remove_repeats(df.limit(0)).collect() == []
 
 
+def test_a_line_amid_different_text_is_shared_out(spark, monkeypatch):
+    rng = random.Random(4)
+    line = "This made-up line stands in every one of the documents, between other words."
+    rows = [(i, f"{rng.getrandbits(160):x} {line} {rng.getrandbits(160):x}") for i in range(400)]
+    rows += [(i + 400, t) for i, t in rows[:40]]
+    tables = {}
+
+    def keep(df, name):
+        tables[name] = written(df, name)
+        return tables[name]
+
+    written = repeated_passages.written
+    monkeypatch.setattr(repeated_passages, "written", keep)
+    monkeypatch.setattr(repeated_passages, "SHARD_BYTES", 4000)
+    monkeypatch.setattr(repeated_passages, "ARRAY_BYTES", 4000)
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    for chunk in (1 << 20, 1500):  # many of the line's segments in a chunk, or few
+        monkeypatch.setattr(repeated_passages, "CHUNK_BYTES", chunk)
+        got = repeated_passages.remove_repeats(df).collect()
+        assert sorted(((r["doc_id"], bytes(r["kept"]), r["n_removed"]) for r in got), key=repr) == _brute(rows)
+        strings = {}
+        for r in tables["segments"].where("shard >= 0").collect():
+            strings[r["shard"]] = strings.get(r["shard"], 0) + int(repeated_passages._from_planes(r["count"]).sum())
+        assert max(strings.values()) < sum(strings.values()) / 4
+
+
 def test_strings_of_several_suffix_arrays_are_merged():
     rng = np.random.default_rng(1)
     parts = [rng.integers(97, 99, 60).astype(np.uint8) for _ in range(8)]
