@@ -8,7 +8,7 @@ block word by word, so that the named licence and its version are exact.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
 
 import pyarrow as pa
@@ -19,27 +19,83 @@ from pyspark.sql import types as T
 from ledgerlens.llm.columns import with_columns
 from ledgerlens.llm.words import words
 
-#: Usual wordings of notices, by licence identifier.
+_GNU = "under the terms of the GNU {} License as published by the Free Software Foundation, either version {} of the License"
+_GNU_FIXED = "under the terms of the GNU {} License, version {}, as published by the Free Software Foundation"
+
+
+def _gnu(kind: str, short: str, version: str, dated: str) -> tuple[str, ...]:
+    number = version.removesuffix(".0")
+    return (
+        f"This work is licensed under the GNU {kind} License, version {number}",
+        f"licensed under the GNU {kind} License v{version}",
+        f"licensed under the GNU {kind} License v{number}",
+        f"licensed under the {short}v{number}",
+        f"licensed under the {short}-{version}",
+        _GNU.format(kind, number),
+        _GNU_FIXED.format(kind, number),
+        f"GNU {kind} License Version {number}, {dated}",
+        f"SPDX-License-Identifier: {short}-{version}",
+    )
+
+
+def _creative_commons(kind: str, name: str, version: str) -> tuple[str, ...]:
+    return (
+        f"Licensed under CC {kind} {version}",
+        f"licensed under a Creative Commons {name} {version} {'International' if version == '4.0' else 'Unported'} License",
+        f"SPDX-License-Identifier: CC-{kind}-{version}",
+    )
+
+
+_KINDS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+
+#: Usual wordings of notices, headers and licence texts, by licence identifier.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3",
-    "MIT": "Released under the MIT License",
-    "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-    "MPL-2.0": "This work is subject to the terms of the Mozilla Public License, version 2.0",
+    "AGPL-3.0": _gnu("Affero General Public", "AGPL", "3.0", "19 November 2007"),
+    "Apache-2.0": (
+        "Licensed under the Apache License, Version 2.0",
+        "Licensed under the Apache License v2.0",
+        "Licensed under Apache-2.0 license",
+        "Apache License Version 2.0, January 2004",
+        "SPDX-License-Identifier: Apache-2.0",
+    ),
+    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License", "SPDX-License-Identifier: BSD-2-Clause"),
+    "BSD-3-Clause": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted",
+        "Licensed under the BSD 3-Clause License",
+        "SPDX-License-Identifier: BSD-3-Clause",
+    ),
+    **{f"CC-{k}-{v}": _creative_commons(k, name, v) for k, name in _KINDS.items() for v in ("3.0", "4.0")},
+    "GPL-2.0": _gnu("General Public", "GPL", "2.0", "June 1991"),
+    "GPL-3.0": _gnu("General Public", "GPL", "3.0", "29 June 2007"),
+    "LGPL-2.1": _gnu("Lesser General Public", "LGPL", "2.1", "February 1999"),
+    "LGPL-3.0": _gnu("Lesser General Public", "LGPL", "3.0", "29 June 2007"),
+    "MIT": ("Released under the MIT License", "SPDX-License-Identifier: MIT"),
+    "MIT-0": ("Released under the MIT-0 License", "SPDX-License-Identifier: MIT-0"),
+    "MIT-text": ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software",),
+    "MPL-2.0": (
+        "This work is subject to the terms of the Mozilla Public License, version 2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        "Licensed under the Mozilla Public License 2.0",
+        "SPDX-License-Identifier: MPL-2.0",
+    ),
 }
 #: Words that every notice has one of.
-_cue = re.compile(r"licen[cs]e|permission is hereby|redistribution and use", re.IGNORECASE).finditer
-#: Bytes that a template must save at least, and share of its words that may differ.
+_cue = re.compile(r"licen[cs]e|permission\s+is\s+hereby|redistribution\s+and\s+use", re.IGNORECASE).finditer
+#: Bytes that a template must save at least, and share of its words that may differ; one always may.
 LEAST_SAVED = 6
 MOST_DIFFERENT = 0.1
 #: Words that carry a licence's name or version: these may not differ.
-_exact = re.compile(rb"[0-9].*|apache|mit|gnu|lesser|general|mozilla|cc|by|nc|sa|bsd")
+_exact = re.compile(
+    rb"v?[0-9].*|apache|mit|gnu|lesser|library|affero|general|mozilla|mpl|[al]?gpl.*|bsd"
+    rb"|cc|by|nc|sa|nd|noncommercial|sharealike|noderivatives|noderivs"
+)
 
 
 def wording_differences(template: list[bytes], block: list[bytes]) -> tuple[int, int, int]:
@@ -67,30 +123,40 @@ def wording_differences(template: list[bytes], block: list[bytes]) -> tuple[int,
 class NoticeFinder:
     """Compares blocks of text with all templates."""
 
-    def __init__(self, notices: Mapping[str, str]):
-        self.templates = {name: words(text) for name, text in notices.items()}
-        self.plain = zstandard.ZstdCompressor(level=3, write_content_size=False, write_dict_id=False)
-        self.primed = {}
-        for name, text in notices.items():
-            given = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            self.primed[name] = zstandard.ZstdCompressor(
-                level=3, dict_data=given, write_content_size=False, write_dict_id=False
-            )
-        self.longest = max(map(len, notices.values()), default=0)
+    def __init__(self, notices: Mapping[str, Sequence[str]]):
+        # This strategy with a target length stores unmatched bytes as they are, so a template saves what
+        # it has in common with the block, whatever other letters the block has.
+        how = zstandard.ZstdCompressionParameters.from_level(
+            1, strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=5, write_content_size=False, write_dict_id=False
+        )
+        self.plain = zstandard.ZstdCompressor(compression_params=how)
+        #: For each template its licence, its words, those that the block must have, and a compressor.
+        self.templates = []
+        for name, texts in notices.items():
+            for template in map(words, texts):
+                given = zstandard.ZstdCompressionDict(b" ".join(template), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+                primed = zstandard.ZstdCompressor(dict_data=given, compression_params=how)
+                self.templates.append((name, template, set(filter(_exact.fullmatch, template)), primed))
+        self.longest = max((len(t) for texts in notices.values() for t in texts), default=0)
 
     def compare(self, text: str) -> list[tuple[str, int]]:
         """Licences whose notice stands in the block, each with its wording differences."""
-        raw, sequence = text.encode(), words(text)
+        sequence = words(text)
+        # Without case, line ends and comment marks, a notice looks the same wherever it stands.
+        raw, present = b" ".join(sequence), set(sequence)
         alone = len(self.plain.compress(raw))
-        saved = sorted(((alone - len(c.compress(raw)), name) for name, c in self.primed.items()), reverse=True)
+        saved = [
+            (alone - len(primed.compress(raw)), name, template)
+            for name, template, needed, primed in self.templates
+            if needed <= present
+        ]
         taken: set[int] = set()
         out = []
-        for gain, name in saved:
+        for gain, name, template in sorted(saved, reverse=True):
             if gain < LEAST_SAVED:
                 break
-            template = self.templates[name]
             differences, start, end = wording_differences(template, sequence)
-            if differences <= MOST_DIFFERENT * len(template) and taken.isdisjoint(range(start, end)):
+            if differences <= max(1, MOST_DIFFERENT * len(template)) and taken.isdisjoint(range(start, end)):
                 taken.update(range(start, end))
                 out.append((name, differences))
         return out
@@ -117,17 +183,17 @@ class NoticeFinder:
 
 
 @lru_cache(maxsize=1)
-def _finder(notices: tuple[tuple[str, str], ...]) -> NoticeFinder:
+def _finder(notices: tuple[tuple[str, tuple[str, ...]], ...]) -> NoticeFinder:
     return NoticeFinder(dict(notices))
 
 
-def find_notices(df: DataFrame, text: str = "text", notices: Mapping[str, str] = NOTICES) -> DataFrame:
+def find_notices(df: DataFrame, text: str = "text", notices: Mapping[str, Sequence[str]] = NOTICES) -> DataFrame:
     """``df`` with ``notices``: the licences with a notice in the whole text, sorted, each with the
     wording differences of its closest notice.
 
     Null and empty texts, and texts without a notice, get an empty array. An existing column named ``notices`` is replaced.
     """
-    given = tuple(notices.items())
+    given = tuple((name, tuple(texts)) for name, texts in notices.items())
     kind = pa.list_(pa.struct([("license", pa.string()), ("differences", pa.int32())]))
     fields = T.ArrayType(T.StructType().add("license", "string").add("differences", "integer"))
 

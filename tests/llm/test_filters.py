@@ -44,6 +44,18 @@ def test_equal_digests_are_told_apart(tmp_path, monkeypatch):
         ("Released under the MIT License. " + "word " * 300 + "Licensed under CC BY-NC 4.0.", [("CC-BY-NC-4.0", 0), ("MIT", 0)]),
         ("This work was licensed under the GNU General Public License, version 3", [("GPL-3.0", 1)]),
         ("A driving licence is needed.", []),
+        ("This project is licensed under the MIT License", [("MIT", 1)]),
+        ("Licensed under the Apache License 2.0", [("Apache-2.0", 1)]),
+        ("LICENSED UNDER THE APACHE LICENSE, VERSION 2.0", [("Apache-2.0", 0)]),
+        ("# SPDX-License-Identifier: GPL-2.0-only", [("GPL-2.0", 0)]),
+        (
+            " * it under the terms of the GNU General Public License as published by\n"
+            " * the Free Software Foundation, either version 3 of the License, or\n * any later version.",
+            [("GPL-3.0", 0)],
+        ),
+        ("ONNT!! THE!! HELYSH,!! THHAINGOR,!! EDER!! IT,!! THE!! OF,!! HELYNT!! LYEA!!\nReleased under the MIT License.", [("MIT", 0)]),
+        ("Licensed under CC BY-NC-ND 4.0", [("CC-BY-NC-ND-4.0", 0)]),
+        ("This work is licensed under the GNU Affero General Public License, version 3", [("AGPL-3.0", 0)]),
         ("", []),
         (None, []),
     ],
@@ -52,6 +64,14 @@ def test_notices_are_named_exactly(text, expected):
     assert license_notices.NoticeFinder(license_notices.NOTICES).find(text) == expected
 
 
+def test_every_wording_is_found_in_any_case():
+    finder = license_notices.NoticeFinder(license_notices.NOTICES)
+    for name, texts in license_notices.NOTICES.items():
+        for text in texts:
+            for written in (text, text.upper()):
+                assert finder.find(f"Some words before it. {written}. And some after it.") == [(name, 0)]
+
+
 def test_notices_keep_rows(spark):
     df = spark.createDataFrame([("Released under the MIT License", 1), (None, 2)], "text string, notices int")
     assert [[n["license"] for n in r["notices"]] for r in license_notices.find_notices(df).collect()] == [["MIT"], []]
