@@ -202,8 +202,9 @@ def cut_leaks(
     """``df`` with leaked passages cut out of the texts.
 
     A span goes if it has more than ``longest_span`` words, or if spans cover more than the share
-    ``coverage`` of the text's words. Other texts, nulls included, stay as they are. The separators
-    behind a cut stay, so words around it do not run together.
+    ``coverage`` of the text's words. A span of fewer than ``WINDOW_WORDS`` words goes, too: items that
+    short match as a whole only, so it holds all of one. Other texts, nulls included, stay as they
+    are. The separators behind a cut stay, so words around it do not run together.
     """
     columns = df.columns
     marked = find_leaks(df.select(F.struct("*").alias("_row"), F.col(text).alias("_text")), items, "_text")
@@ -211,7 +212,7 @@ def cut_leaks(
     def cut(texts: list[str | None], spans: list[list[list[int]]], n_words: list[int], n_hit: list[int]) -> list[str | None]:
         out = []
         for value, found, n, hit in zip(texts, spans, n_words, n_hit, strict=True):
-            gone = [s for s in found if s[1] - s[0] > longest_span or hit > coverage * n]
+            gone = [(a, b) for a, b in found if b - a > longest_span or b - a < WINDOW_WORDS or hit > coverage * n]
             if gone:
                 places, kept, at = word_places(value), [], 0
                 for a, b in gone:

@@ -124,6 +124,14 @@ def test_leaks_are_cut_and_clean_texts_stay(spark, monkeypatch):
     assert benchmark_leaks.cut_leaks(df, items).columns == df.columns
 
 
+def test_short_items_are_cut_from_long_texts(spark):
+    text = "Much is said before it. What is nine times seven? And much more is said after it, in many more words."
+    df = spark.createDataFrame([(1, text), (2, text.replace("seven", "six"))], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "What is nine times seven")], "item_id long, text string")
+    cut = {r["doc_id"]: r["text"] for r in benchmark_leaks.cut_leaks(df, items).collect()}
+    assert cut == {1: text.replace("What is nine times seven", ""), 2: text.replace("seven", "six")}
+
+
 def test_words_and_places_agree():
     text = "Ab-c9 ÄÖ_x\x7fy\u00a0z"
     assert [text[a:b].encode().lower() for a, b in word_places(text)] == [w.decode().encode().lower() for w in words(text)]
