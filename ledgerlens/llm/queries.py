@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from ledgerlens.llm import (
     benchmark_leaks,
     byte_pairs,
     license_notices,
+    personal_data,
     piece_counts,
     repeated_passages,
     shingle_join,
@@ -144,3 +147,24 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
     found = repeated_passages.remove_repeats(documents)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def _is_kind(name: str) -> Callable[[Column], Column]:
+    return lambda span: span["kind"] == name
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of personal data in every document, with counts and a digest of those that need no context."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(documents).select("doc_id", "personal_data")
+    plain = [kind.name for kind in personal_data.PLAIN_KINDS]
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(F.filter("personal_data", _is_kind(kind))).cast("long").alias(f"n_{kind}") for kind in plain),
+        F.sha2(listed(F.filter("personal_data", lambda s: s["kind"].isin(plain))).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("personal_data")).alias("spans"),
+    )
