@@ -12,6 +12,7 @@ from ledgerlens.llm import (
     byte_pairs,
     license_notices,
     personal_data,
+    phrases,
     piece_counts,
     repeated_passages,
     shingle_join,
@@ -168,3 +169,8 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(F.filter("personal_data", lambda s: s["kind"].isin(plain))).cast("binary"), 256).alias("base_sha256"),
         listed(F.col("personal_data")).alias("spans"),
     )
+
+
+def language_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.find_phrases(_table(spark, data_dir, "documents"))
