@@ -5,16 +5,19 @@ Burrows-Wheeler indexes over it, one for each reading direction. A phrase is an
 rows in both; the column of preceding words in one index gives all its extensions to the left, with
 their counts, and the other index those to the right. All phrases of a shard are extended at once.
 
-Shards report each pair of words with its count and its right-hand extensions. Summed over all shards, the
-pairs say which extensions can still be frequent, so only those are summed as phrases of three words.
+A phrase is only as common as the pairs of words in it, and most pairs are rare. So shards first report
+hashes of their pairs. Those that are common over all shards are marked in a bitmap of fixed size, and only
+phrases made of marked pairs are counted by their words. Equal hashes can mark too much, never too little.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +33,10 @@ UNKNOWN_LANGUAGE = "und"
 #: Text in one shard, and in all open shards of a task.
 SHARD_BYTES, OPEN_BYTES = 8 << 20, 24 << 20
 
+#: Bits that mark common pairs, and those in one of Spark's bitmaps.
+COMMON_BITS, BLOCK_BITS = 1 << 27, 1 << 15
+WORDS = ["first", "second", "third"]
+
 #: Piece ends become full stops, so that no word can look like one; A-Z become a-z.
 _ENDS = b".,;:!?\n\x0b\x0c\r"
 _TABLE = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + _ENDS, b"abcdefghijklmnopqrstuvwxyz " + b"." * len(_ENDS))
@@ -38,9 +45,8 @@ _TABLE = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + _ENDS, b"abcdefghijkl
 def word_numbers(texts: Sequence[bytes]) -> tuple[np.ndarray, list[bytes]]:
     """The words of all texts as numbers from 1, with 0 between pieces, and the word of each number."""
     numbers = Numbering({b".": 0})
-    whole = b" . ".join(t.replace(b".", b" . ") for t in texts)
-    places = [numbers[w] for w in whole.split(b" ") if w]
-    return np.array([0, *places, 0], np.int64), list(numbers)
+    tokens = b".".join([b"", *texts, b""]).replace(b".", b" . ").split()
+    return np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens)), list(numbers)
 
 
 class Reading:
@@ -51,7 +57,7 @@ class Reading:
         key = np.zeros(len(sequence), np.int64)
         for i in range(depth):
             key = key << bits | np.roll(sequence, -i)
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         self.before = np.roll(sequence, 1)[order]
 
     def extensions(self, start: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,51 +70,36 @@ class Reading:
         return found >> bits, found & ((np.int64(1) << bits) - 1), often
 
 
-def count_phrases(sequence: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Counts of all phrases in a sequence with 0 between its pieces.
+class PhraseCounter:
+    """All phrases of up to three words in a sequence with 0 between its pieces.
 
-    Returns the counts of single words by number; first word, second word and count of each pair;
-    and for each extension of a pair to the right its pair, the third word and the count.
+    ``words`` has the count of each number. ``first``, ``second`` and ``pairs`` are the distinct pairs and
+    their counts.
     """
-    forward, backward = Reading(sequence, 1), Reading(sequence[::-1], 2)
-    words = np.bincount(sequence)
-    start = np.cumsum(words) - words
-    second, first, pairs = forward.extensions(start, words)
-    # Read backwards, a pair's rows lie among those of its second word, behind all smaller first words.
-    total = np.cumsum(pairs) - pairs
-    place = start[second] + total - total[np.searchsorted(second, second)]
-    real = (first > 0) & (second > 0)
-    first, second, pairs, place = first[real], second[real], pairs[real], place[real]
-    pair, third, often = backward.extensions(place, pairs)
-    real = third > 0
-    return words, first, second, pairs, pair[real], third[real], often[real]
-
-
-COUNTED = "lang string, first string, second string, count long, thirds array<string>, counts array<long>"
-
-
-def _shard(lang: str, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
-    sequence, names = word_numbers(texts)
-    words, first, second, pairs, pair, third, often = count_phrases(sequence)
-    known = pa.array(names, pa.binary()).cast(pa.string())
-    ends = np.searchsorted(pair, np.arange(len(pairs) + 1)).astype(np.int32)
-    used = np.flatnonzero(words[1:]) + 1
-    none, single = pa.array([], pa.string()), np.zeros(len(used) + 1, np.int32)
-    for a, b, n, offsets, extra, counts in (
-        (used, None, words[used], single, none, often[:0]),
-        (first, second, pairs, ends, known.take(pa.array(third)), often),
-    ):
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array([lang] * len(a), pa.string()),
-                known.take(pa.array(a)),
-                pa.nulls(len(a), pa.string()) if b is None else known.take(pa.array(b)),
-                pa.array(n, pa.int64()),
-                pa.ListArray.from_arrays(pa.array(offsets), extra),
-                pa.ListArray.from_arrays(pa.array(offsets), pa.array(counts, pa.int64())),
-            ],
-            names=["lang", "first", "second", "count", "thirds", "counts"],
-        )
+
+    def __init__(self, sequence: np.ndarray):
+        self.sequence = sequence
+        self.words = np.bincount(sequence)
+        start = np.cumsum(self.words) - self.words
+        second, first, pairs = Reading(sequence, 1).extensions(start, self.words)
+        # Read backwards, a pair's rows lie among those of its second word, behind all smaller first words.
+        total = np.cumsum(pairs) - pairs
+        place = start[second] + total - total[np.searchsorted(second, second)]
+        real = (first > 0) & (second > 0)
+        self.first, self.second, self.pairs, self.place = first[real], second[real], pairs[real], place[real]
+
+    def triples(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Extensions of the ``wanted`` pairs to the right: the pair, the third word and the count."""
+        pair, third, often = Reading(self.sequence[::-1], 2).extensions(self.place[wanted], self.pairs[wanted])
+        return wanted[pair[third > 0]], third[third > 0], often[third > 0]
+
+
+def pair_hashes(lang: str, names: Sequence[bytes], first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A number for each pair of words of a language, the same in every shard."""
+    word = np.fromiter(map(xxhash.xxh64_intdigest, names), np.uint64, len(names))
+    mixed = (word[first] ^ np.uint64(xxhash.xxh64_intdigest(lang))) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = ((mixed ^ (mixed >> np.uint64(29))) + word[second]) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return (mixed ^ (mixed >> np.uint64(32))).view(np.int64)
 
 
 def _parts(text: bytes) -> Iterator[bytes]:
@@ -123,7 +114,11 @@ def _parts(text: bytes) -> Iterator[bytes]:
     yield text[start:]
 
 
-def _count_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+Shard = tuple[str, list[bytes]]
+
+
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
+    """Texts of one language at a time, with A-Z in lower case and every piece end as a full stop."""
     held: dict[str, list[bytes]] = {}
     size: dict[str, int] = {}
     for batch in batches:
@@ -134,9 +129,54 @@ def _count_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 full = [lang] if size[lang] >= SHARD_BYTES else list(size) if sum(size.values()) >= OPEN_BYTES else []
                 for k in full:
                     size.pop(k)
-                    yield from _shard(k, held.pop(k))
-    for k, texts in held.items():
-        yield from _shard(k, texts)
+                    yield k, held.pop(k)
+    yield from held.items()
+
+
+def _hash_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for lang, texts in _shards(batches):
+        sequence, names = word_numbers(texts)
+        found = PhraseCounter(sequence)
+        hashes = pair_hashes(lang, names, found.first, found.second)
+        yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(found.pairs, pa.int64())], names=["pair", "count"])
+
+
+def common_pairs(source: DataFrame, least_count: int) -> np.ndarray:
+    """A bitmap of the hashes, modulo its size, of all pairs of words that occur ``least_count`` times or more."""
+    common = source.mapInArrow(_hash_pairs, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("n"))
+    bit = F.pmod("pair", F.lit(COMMON_BITS)) + 1
+    blocks = common.where(F.col("n") >= least_count).groupBy(F.bitmap_bucket_number(bit).alias("block"))
+    bitmap = np.zeros((COMMON_BITS // BLOCK_BITS, BLOCK_BITS // 8), np.uint8)
+    for block, bits in blocks.agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit))).toLocalIterator():
+        bitmap[block - 1] = np.frombuffer(bits, np.uint8)
+    return bitmap.ravel()
+
+
+def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bit = hashes % COMMON_BITS
+    return (bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _count_common(bitmap: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, texts in _shards(batches):
+            sequence, names = word_numbers(texts)
+            found = PhraseCounter(sequence)
+            wanted = np.flatnonzero(_marked(bitmap.value, pair_hashes(lang, names, found.first, found.second)))
+            pair, third, often = found.triples(wanted)
+            common = _marked(bitmap.value, pair_hashes(lang, names, found.second[pair], third))
+            pair, third, often = pair[common], third[common], often[common]
+            known = pa.array(names, pa.binary()).cast(pa.string())
+            used = np.flatnonzero(found.words[1:]) + 1
+            for count, *phrase in (
+                (found.words[used], used),
+                (found.pairs[wanted], found.first[wanted], found.second[wanted]),
+                (often, found.first[pair], found.second[pair], third),
+            ):
+                words = [known.take(pa.array(w)) for w in phrase] + [pa.nulls(len(count), pa.string())] * (3 - len(phrase))
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(count), pa.string()), *words, pa.array(count, pa.int64())], names=["lang", *WORDS, "a"])
+
+    return run
 
 
 def _score(whole: Column, left: Column, right: Column) -> Column:
@@ -160,35 +200,31 @@ def find_phrases(
     empty table gives an empty one.
     """
     source = df.select(F.coalesce(F.col(lang), F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col(text).alias("text")).where("text is not null")
-    counted = written(source.mapInArrow(_count_shards, COUNTED), "phrases")
-
-    words = counted.where("second is null").groupBy("lang", "first").agg(F.sum("count").alias("n"))
-    words = written(words, "words")
-    sizes = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    pairs = counted.where("second is not null").groupBy("lang", "first", "second").agg(F.sum("count").alias("a"))
-    pairs = written(pairs.where(F.col("a") >= least_count), "pairs")
-
-    frequent = counted.where("second is not null").join(pairs, ["lang", "first", "second"], "left_semi")
-    extended = frequent.select("lang", "first", "second", F.explode(F.arrays_zip("thirds", "counts")).alias("x"))
-    triples = extended.groupBy("lang", "first", "second", F.col("x.thirds").alias("third")).agg(F.sum("x.counts").alias("a"))
-    triples = written(triples.where(F.col("a") >= least_count), "triples")
+    common = df.sparkSession.sparkContext.broadcast(common_pairs(source, least_count))
+    found = source.mapInArrow(_count_common(common), "lang string, first string, second string, third string, a long")
+    counted = found.groupBy("lang", *WORDS).agg(F.sum("a").alias("a"))
+    counted = written(counted.where((F.col("a") >= least_count) | F.col("second").isNull()), "phrases")
 
-    frequent_words = words.where(F.col("n") >= least_count)
+    words = counted.where("second is null").select("lang", "first", "a")
+    sizes = words.groupBy("lang").agg(F.sum("a").alias("n"))
+    words = words.where(F.col("a") >= least_count)
+    pairs = counted.where("second is not null and third is null").select("lang", "first", "second", "a")
+    triples = counted.where("third is not null")
 
     def count_of(table: DataFrame, counts: DataFrame, name: str, **names: str) -> DataFrame:
         """``table`` with the count of the part whose words are in the columns ``names``."""
-        part = counts.select("lang", *(F.col(a).alias(b) for a, b in names.items()), F.col(counts.columns[-1]).alias(name))
+        part = counts.select("lang", *(F.col(a).alias(b) for a, b in names.items()), F.col("a").alias(name))
         return table.join(part, ["lang", *names.values()])
 
-    scored_pairs = count_of(count_of(pairs, frequent_words, "l", first="first"), frequent_words, "r", first="second")
+    scored_pairs = count_of(count_of(pairs, words, "l", first="first"), words, "r", first="second")
     inside = triples.select("lang", "a", F.explode(F.array(F.struct("first", "second"), F.struct(F.col("second").alias("first"), F.col("third").alias("second")))).alias("p"))
     absorbed = inside.groupBy("lang", "p.first", "p.second").agg(F.max("a").alias("longer"))
     scored_pairs = scored_pairs.join(absorbed, ["lang", "first", "second"], "left")
     scored_pairs = scored_pairs.where(F.coalesce(100 * F.col("longer") < ABSORBED_PERCENT * F.col("a"), F.lit(True)))
     scored_pairs = scored_pairs.select("lang", F.concat_ws(" ", "first", "second").alias("phrase"), "a", "l", "r", _score(F.col("a"), F.col("l"), F.col("r")).alias("score"))
 
-    whole = count_of(count_of(triples, frequent_words, "l1", first="first"), pairs, "r1", first="second", second="third")
-    whole = count_of(count_of(whole, pairs, "l2", first="first", second="second"), frequent_words, "r2", first="third")
+    whole = count_of(count_of(triples, words, "l1", first="first"), pairs, "r1", first="second", second="third")
+    whole = count_of(count_of(whole, pairs, "l2", first="first", second="second"), words, "r2", first="third")
     cuts = [
         F.struct(_score(F.col("a"), F.col(f"l{k}"), F.col(f"r{k}")).alias("score"), F.lit(k).alias("k"), F.col(f"l{k}").alias("l"), F.col(f"r{k}").alias("r"))
         for k in (1, 2)
