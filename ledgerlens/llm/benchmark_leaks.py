@@ -22,6 +22,8 @@ from ledgerlens.llm.columns import with_columns
 from ledgerlens.llm.words import word_places, words
 
 WINDOW_WORDS = 10
+#: Leaked words in a row that are cut out of a text whatever share of it they are.
+LEAST_SPAN = 5
 #: Item text in one automaton. More items make several automata, used one after another.
 AUTOMATON_BYTES = 2 << 20
 
@@ -197,14 +199,14 @@ def find_leaks(df: DataFrame, items: DataFrame, text: str = "text", window: int
 
 
 def cut_leaks(
-    df: DataFrame, items: DataFrame, text: str = "text", longest_span: int = WINDOW_WORDS - 1, coverage: float = 0.5
+    df: DataFrame, items: DataFrame, text: str = "text", least_span: int = LEAST_SPAN, coverage: float = 0.5
 ) -> DataFrame:
     """``df`` with leaked passages cut out of the texts.
 
-    A span goes if it has more than ``longest_span`` words, or if spans cover more than the share
-    ``coverage`` of the text's words. A span of fewer than ``WINDOW_WORDS`` words goes, too: items that
-    short match as a whole only, so it holds all of one. Other texts, nulls included, stay as they
-    are. The separators behind a cut stay, so words around it do not run together.
+    A span goes if it has ``least_span`` words or more, or if spans cover more than the share ``coverage``
+    of the text's words. Each span holds a run of ten words of an item or all of a shorter item, so only
+    items of very few words, which stand in many texts by chance, depend on the coverage. Other texts, nulls
+    included, stay as they are. The separators behind a cut stay, so words around it do not run together.
     """
     columns = df.columns
     marked = find_leaks(df.select(F.struct("*").alias("_row"), F.col(text).alias("_text")), items, "_text")
@@ -212,7 +214,7 @@ def cut_leaks(
     def cut(texts: list[str | None], spans: list[list[list[int]]], n_words: list[int], n_hit: list[int]) -> list[str | None]:
         out = []
         for value, found, n, hit in zip(texts, spans, n_words, n_hit, strict=True):
-            gone = [(a, b) for a, b in found if b - a > longest_span or b - a < WINDOW_WORDS or hit > coverage * n]
+            gone = [(a, b) for a, b in found if b - a >= least_span or hit > coverage * n]
             if gone:
                 places, kept, at = word_places(value), [], 0
                 for a, b in gone:

@@ -11,16 +11,16 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterable, Mapping, Sequence
-from functools import lru_cache
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from ledgerlens.llm.columns import with_columns
-from ledgerlens.llm.vocabulary import REMEMBERED_UNITS, Numbering, read_ranks, split_pieces, unit_keys, unit_text
+from ledgerlens.llm.vocabulary import REMEMBERED_UNITS, Kept, Numbering, read_ranks, split_pieces, unit_keys, unit_text, version
 
 NO_PAIR = np.int32(2**31 - 1)
 #: Longer pieces merge one by one over a heap: in a matrix their cost would be quadratic.
@@ -213,9 +213,15 @@ def gather(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> tuple[
     return values[np.repeat(starts - (ends - counts), counts) + np.arange(total)], ends
 
 
-@lru_cache(maxsize=2)
-def _encoder(path: str, shared) -> BytePairEncoder:
-    return BytePairEncoder(shared.value)
+_kept_encoder, _kept_decoder = Kept(), Kept()
+
+
+def _encoder(key: tuple, shared: Broadcast) -> BytePairEncoder:
+    return _kept_encoder.get(key, lambda: BytePairEncoder(shared.value))
+
+
+def _decoder(key: tuple, shared: Broadcast) -> ByteDecoder:
+    return _kept_decoder.get(key, lambda: ByteDecoder(shared.value))
 
 
 def encode(df: DataFrame, ranks_path: str, text: str = "text", into: str = "token_ids") -> DataFrame:
@@ -225,10 +231,10 @@ def encode(df: DataFrame, ranks_path: str, text: str = "text", into: str = "toke
     named ``into`` is replaced. The vocabulary file is read by the caller's process and sent
     to the executors; its size does not depend on the data.
     """
-    shared = df.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    shared, key = df.sparkSession.sparkContext.broadcast(read_ranks(ranks_path)), version(ranks_path)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        ids, ends = _encoder(ranks_path, shared).encode(texts.to_pylist())
+        ids, ends = _encoder(key, shared).encode(texts.to_pylist())
         return [pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.array(ids, pa.int32()))]
 
     return with_columns(df, text, [T.StructField(into, T.ArrayType(T.IntegerType()))], compute)
@@ -250,23 +256,18 @@ class ByteDecoder:
         return gather(self.bytes, self.starts[ids], self.counts[ids])
 
 
-@lru_cache(maxsize=2)
-def _decoder(path: str, shared) -> ByteDecoder:
-    return ByteDecoder(shared.value)
-
-
 def decode(df: DataFrame, ranks_path: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
     """``df`` with the bytes that each array of token ids stands for, as a binary column.
 
     A null array gives no bytes, nor do null ids and ids outside the vocabulary. An existing
     column named ``into`` is replaced.
     """
-    shared = df.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    shared, key = df.sparkSession.sparkContext.broadcast(read_ranks(ranks_path)), version(ranks_path)
 
     def compute(lists: pa.Array) -> list[pa.Array]:
         lengths = np.asarray(lists.value_lengths().fill_null(0), np.int64)
         values = np.asarray(lists.flatten().fill_null(-1))
-        out, ends = _decoder(ranks_path, shared).decode(values)
+        out, ends = _decoder(key, shared).decode(values)
         offsets = np.r_[0, ends][np.r_[0, np.cumsum(lengths)]].astype(np.int32)
         return [pa.BinaryArray.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets), pa.py_buffer(out)])]
 

@@ -8,15 +8,15 @@ of those tokens is stored with the link. So each byte is read once, however long
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from ledgerlens.llm.columns import with_columns
-from ledgerlens.llm.vocabulary import REMEMBERED_UNITS, read_ranks, split_pieces, unit_keys, unit_text
+from ledgerlens.llm.vocabulary import REMEMBERED_UNITS, Kept, read_ranks, split_pieces, unit_keys, unit_text, version
 
 
 class LongestMatchCounter:
@@ -88,9 +88,11 @@ class LongestMatchCounter:
         return both >> 40, both & (1 << 40) - 1
 
 
-@lru_cache(maxsize=2)
-def _counter(path: str, shared) -> LongestMatchCounter:
-    return LongestMatchCounter(shared.value)
+_kept = Kept()
+
+
+def _counter(key: tuple, shared: Broadcast) -> LongestMatchCounter:
+    return _kept.get(key, lambda: LongestMatchCounter(shared.value))
 
 
 def count_tokens(df: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
@@ -99,10 +101,10 @@ def count_tokens(df: DataFrame, ranks_path: str, text: str = "text") -> DataFram
     Tokens are the greedy longest matches of the vocabulary within each piece. Null and empty
     texts have none. Existing columns with those names are replaced.
     """
-    shared = df.sparkSession.sparkContext.broadcast(list(read_ranks(ranks_path)))
+    shared, key = df.sparkSession.sparkContext.broadcast(list(read_ranks(ranks_path))), version(ranks_path)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        return [pa.array(x) for x in _counter(ranks_path, shared).totals(texts.to_pylist())]
+        return [pa.array(x) for x in _counter(key, shared).totals(texts.to_pylist())]
 
     fields = [T.StructField("n_pieces", T.LongType()), T.StructField("n_tokens", T.LongType())]
     return with_columns(df, text, fields, compute)

@@ -45,6 +45,8 @@ CHUNK_BYTES = 4 << 20
 SHARD_BYTES = 16 << 20
 ARRAY_BYTES = 1 << 20
 
+#: Segments whose strings are hashed at once.
+HASHED_SEGMENTS = 1 << 14
 #: Different segments with the same smallest hash that a chunk lists under that hash.
 CROWD = 32
 
@@ -216,9 +218,44 @@ def _each_place(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
 
 
+def repeated(hashes: np.ndarray) -> np.ndarray:
+    """Which of the hashes occur more than once."""
+    ordered = np.sort(hashes)
+    twice = ordered[1:][ordered[1:] == ordered[:-1]]
+    place = np.searchsorted(twice, hashes)
+    return twice[np.minimum(place, len(twice) - 1)] == hashes if len(twice) else np.zeros(len(hashes), bool)
+
+
 def earlier_strings(data: np.ndarray, starts: np.ndarray, counts: np.ndarray, owner: np.ndarray, most: int = ARRAY_BYTES) -> np.ndarray:
     """For each 50-byte string of the segments at ``starts``, whether a smaller owner has it.
 
+    Most strings stand in one place only. Their hashes tell, so they need no room in a suffix array.
+    """
+    hashes = np.empty(int(counts.sum()), np.uint64)
+    ends = np.cumsum(counts)
+    for a in range(0, len(starts), HASHED_SEGMENTS):
+        part = slice(a, a + HASHED_SEGMENTS)
+        low = int(starts[part].min())
+        high = int((starts[part] + counts[part]).max()) + LENGTH - 1
+        places = _each_place(starts[part] - low, counts[part])
+        stop = ends[part][-1]
+        hashes[stop - len(places) : stop] = string_hashes(data[low:high], places)
+    found = repeated(hashes)
+    del hashes
+    place = np.flatnonzero(found)
+    segment = np.searchsorted(ends, place, side="right")
+    new = np.flatnonzero(np.r_[True, (place[1:] != place[:-1] + 1) | (segment[1:] != segment[:-1])][: len(place)])
+    size, place, segment = np.diff(new, append=len(place)), place[new], segment[new]
+    first = starts[segment] + place - (ends - counts)[segment]
+    text = data[_each_place(first, size + LENGTH - 1)]
+    width = np.cumsum(size + LENGTH - 1)
+    found[found] = _earlier_in_arrays(text, width - (size + LENGTH - 1), size, owner[segment], most)
+    return found
+
+
+def _earlier_in_arrays(data: np.ndarray, starts: np.ndarray, counts: np.ndarray, owner: np.ndarray, most: int) -> np.ndarray:
+    """For each string of the segments, which lie in ``data`` one after another, whether a smaller owner has it.
+
     Segments are taken block by block. Every block's suffix array gives its distinct strings in
     order; binary search in the other blocks' strings merges their smallest owners.
     """

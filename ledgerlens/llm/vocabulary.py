@@ -5,15 +5,16 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from typing import Any
 
 import regex
 
 #: Splits a text into the pieces that are encoded on their own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Distinct units whose results a Python worker remembers before it starts afresh.
-REMEMBERED_UNITS = 400_000
+#: Distinct units whose results a Python worker remembers before it starts afresh: about 80 MB.
+REMEMBERED_UNITS = 130_000
 
 split_pieces = regex.compile(SPLIT_PATTERN).findall
 _space_run = re.compile(r" \s|\s ").search
@@ -69,3 +70,24 @@ class Numbering(dict):
     def __missing__(self, key: str) -> int:
         number = self[key] = len(self)
         return number
+
+
+class Kept:
+    """The one model that a Python worker keeps from task to task, whichever job asks for it."""
+
+    def __init__(self) -> None:
+        self.key: object = None
+        self.model: Any = None
+
+    def get(self, key: object, make: Callable[[], Any]) -> Any:
+        """The model for ``key``; a different key's model is released before the new one is made."""
+        if key != self.key:
+            self.key = self.model = None
+            self.model, self.key = make(), key
+        return self.model
+
+
+def version(path: str) -> tuple[str, int, int]:
+    """Names the present state of a vocabulary file."""
+    state = os.stat(path)
+    return path, state.st_mtime_ns, state.st_size
