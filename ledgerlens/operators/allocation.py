@@ -9,11 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens import rules
-from ledgerlens.functions.channels import swimlane, term_mtm
+from ledgerlens.functions.channels import matrix_channel, swimlane, term_mtm
+
+#: Account columns that extend a swimlane.
+ACCOUNT_MIX = ("CustomerType", "ProductType", "AccountDetermination", "ContractClass")
 
 
 def _all_present(keys: Sequence[str]):
@@ -130,3 +133,23 @@ def allocation_by_dimensions(
         F.count(F.lit(1)).cast("bigint").alias("Accounts"),
         F.sum("GainCount").cast("bigint").alias("GainCount"),
     )
+
+
+def lanes_by_account_mix(lanes: DataFrame, current: DataFrame) -> DataFrame:
+    """Each swimlane row's gains shared out by the partner type, product type, tax determination and contract
+    class of the accounts acquired in the same month, premise, contract type and channel.
+
+    Shares follow the number of accounts, so they add up to the swimlane row. A row without such accounts
+    stays whole, with none of the four known.
+    """
+    lane, mix = ["YearLook", "MonthLook", "ESID_PREMISE", "TermMTM", "MatrixChannel"], list(ACCOUNT_MIX)
+    labeled = current.where("GainCount > 0").select(
+        "YearLook", "MonthLook", "ESID_PREMISE", term_mtm("CUSTOMER_FLAG").alias("TermMTM"), matrix_channel("CHANNEL").alias("MatrixChannel"), *mix
+    )
+    # Both sides are monthly totals by now.
+    counts = labeled.groupBy(*lane, *mix).agg(F.count(F.lit(1)).alias("Accounts"))
+    counts = counts.withColumn("_all", F.sum("Accounts").over(Window.partitionBy(*lane)))
+    share = F.coalesce(F.col("GainCount") * F.col("Accounts") / F.col("_all"), F.col("GainCount").cast("double"))
+    return lanes.join(counts, lane, "left").select(
+        *lane, "ScottChannel", *mix, F.coalesce("Accounts", F.lit(0)).cast("bigint").alias("Accounts"), share.alias("GainCount")
+    )

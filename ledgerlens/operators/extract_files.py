@@ -1,9 +1,9 @@
 """Text extracts: parse, quarantine, deduplicate and roll up per-warehouse extract files.
 
 Extract files are read as text and conformed by column name. Counts written by different
-tools look different (``12``, ``12.0``, `` 12``), so every value is trimmed, a handful of
+tools look different (``12``, ``12.0``, `` 12``), so periods and counts are trimmed, a handful of
 missing-value tokens become null, and whole numbers written with a zero fraction become
-integers. A count that still does not parse sends its row to quarantine, with its file name,
+integers. Labels stay exactly as written: `` DM`` is not the channel ``DM``, as in the ledger. A count that still does not parse sends its row to quarantine, with its file name,
 instead of silently becoming null.
 """
 
@@ -19,14 +19,14 @@ from ledgerlens.operators.rollup import actual_rollup
 
 # Measure text read as missing.
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "None")
-_WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0+)?$"
-_DIGITS = r"^[0-9]+$"
+_WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0+)?\z"
+_DIGITS = r"^[0-9]+\z"
 
 LABELS = ("CHANNEL", "ESID_PREMISE", "CUSTOMER_FLAG")
 
 
 def _parse_count(text: Column) -> Column:
-    whole = F.regexp_replace(text, r"\.0+$", "")
+    whole = F.regexp_replace(text, r"\.0+\z", "")
     return F.when(text.rlike(_WHOLE_NUMBER), whole.try_cast("bigint"))
 
 
@@ -36,11 +36,11 @@ def parse_extracts(raw: DataFrame, missing: Sequence[str] = MISSING_TOKENS) -> D
     Columns: source_file, the eleven usage columns and ``_bad`` (array of column names).
     """
     trimmed = {c: F.trim(F.col(c)) for c in raw.columns}
-    cols = [trimmed["source_file"].alias("source_file")] if "source_file" in raw.columns else []
+    cols = [F.col("source_file")] if "source_file" in raw.columns else []
     for part in ("YearLook", "MonthLook"):
         t = trimmed[part]
         cols.append(F.when(t.rlike(_DIGITS), t.try_cast("int")).alias(part))
-    cols += [trimmed[c].alias(c) for c in LABELS]
+    cols += [F.col(c) for c in LABELS]
     bad = []
     for m in rules.USAGE_MEASURES:
         t = trimmed[m]

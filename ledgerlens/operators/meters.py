@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.periods import day_start_utc
+from ledgerlens.operators.accounts import distinct_reads
 from ledgerlens.operators.sequence import next_in_key
 
 READ_ISSUES = (
@@ -87,3 +88,21 @@ def read_gaps(reads: DataFrame) -> DataFrame:
         "AccountId", "read_id", "next_read_id", "read_end", "next_read_start",
         gap.alias("Gap"), kind.alias("Kind"),
     ).where(F.col("Kind").isNotNull())
+
+
+def calendar_months(reads: DataFrame) -> DataFrame:
+    """Usage of each account in each calendar month that its distinct reads cover.
+
+    A read covers the days from its start up to the day before its end, or its first day alone if it ends
+    no later. Its usage is shared equally among those days, so the months of an account add up to its reads.
+    Negative usage counts as given.
+    """
+    first = F.col("read_start")
+    last = F.greatest(F.date_sub("read_end", 1), first)
+    month = F.explode(F.sequence(F.trunc(first, "MM"), F.trunc(last, "MM"), F.expr("INTERVAL 1 MONTH")))
+    parts = distinct_reads(reads).select("AccountId", "UsageKWh", first.alias("first"), last.alias("last"), month.alias("month"))
+    days = F.date_diff(F.least("last", F.last_day("month")), F.greatest("first", "month")) + 1
+    share = F.col("UsageKWh") * days / (F.date_diff("last", "first") + 1)
+    return parts.groupBy("AccountId", F.year("month").alias("YearLook"), F.month("month").alias("MonthLook")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("reads"), F.sum(days).cast("bigint").alias("days"), F.sum(share).alias("kwh")
+    )

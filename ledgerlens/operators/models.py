@@ -89,6 +89,38 @@ def predict_labels(
     return out.select("AccountId", pred.alias("Predicted"), conf.cast("double").alias("Confidence"))
 
 
+# --- Usage of accounts without reads --------------------------------------------------------
+
+#: Attributes that tell usage apart, the most telling first.
+USAGE_FEATURES = ("ProductType", "ESID_PREMISE", "CustomerType")
+
+
+def estimate_usage(learned: DataFrame, wanted: DataFrame, features: Sequence[str] = USAGE_FEATURES, weight: int = 20) -> DataFrame:
+    """Annual usage of the accounts in ``wanted``, from the ``annual_mwh`` of those in ``learned``.
+
+    The estimate starts from the median of all accounts and moves to the median of those that share the first
+    feature, then the first two, and so on. With n accounts a median counts n / (n + ``weight``), so a few odd
+    accounts move it little. Missing attributes are values of their own. Estimates are never below 0; with
+    nothing to learn from there are none.
+    """
+    features = list(features)
+    cells = learned.rollup(*features).agg(
+        F.grouping_id().alias("_level"), F.count(F.lit(1)).alias("_n"), F.percentile_approx("annual_mwh", 0.5, 10_000).alias("_median")
+    )
+    # Medians and combinations are few; accounts are joined once, with the finished estimates.
+    found = wanted.select(*features).distinct().withColumn("EstimatedMwh", F.lit(None).cast("double"))
+    for size in range(len(features) + 1):
+        level = cells.where(F.col("_level") == 2 ** (len(features) - size) - 1)
+        level = level.select("_n", "_median", *(F.col(f).alias(f"_{f}") for f in features[:size]))
+        same = [F.col(f).eqNullSafe(F.col(f"_{f}")) for f in features[:size]]
+        found = found.join(level, same, "left") if same else found.crossJoin(level)  # one row for all accounts
+        before = F.coalesce("EstimatedMwh", "_median")
+        moved = before + (F.col("_median") - before) * F.col("_n") / (F.col("_n") + weight)
+        found = found.select(*features, F.coalesce(moved, "EstimatedMwh").alias("EstimatedMwh"))
+    table = found.select(*(F.col(f).alias(f"_{f}") for f in features), F.greatest("EstimatedMwh", F.lit(0.0)).alias("EstimatedMwh"))
+    return wanted.join(table, [F.col(f).eqNullSafe(F.col(f"_{f}")) for f in features]).select("AccountId", "EstimatedMwh")
+
+
 # --- Forecast of channel gains -------------------------------------------------------------
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CHANNEL_MONTH = ("YearLook", "MonthLook", "MatrixChannel")
@@ -167,3 +167,32 @@ def categories_side_by_side(rollups: DataFrame, categories: dict[str, str]) -> D
         *CHANNEL_MONTH,
         *[F.col(f"`{c}`").cast("bigint").alias(name) for c, name in categories.items()],
     )
+
+
+def first_plan(projections: DataFrame) -> DataFrame:
+    """Rows of each year's first published plan version (ties by smaller version text)."""
+    first = projections.groupBy("YearLook").agg(F.min(F.struct("published_at", "plan_version")).alias("_first"))
+    return projections.join(first.select("YearLook", F.col("_first.plan_version").alias("plan_version")), ["YearLook", "plan_version"], "left_semi")
+
+
+def full_year_outlook(rollup: DataFrame, projections: DataFrame, year: int, closed_months: int) -> DataFrame:
+    """Expected gains of a whole year per channel against the year's first plan: actual gains of the closed
+    months and current projections for the others. Missing values and absent sides count 0."""
+    month = F.col("MonthLook")
+
+    def side(rows: DataFrame, months: Column, value: str, name: str) -> DataFrame:
+        sides = {"ActualGains": F.lit(0), "RemainingGains": F.lit(0), "PlanGains": F.lit(0)} | {name: F.coalesce(value, F.lit(0))}
+        return rows.where((F.col("YearLook") == year) & months).select("MatrixChannel", *(v.cast("bigint").alias(k) for k, v in sides.items()))
+
+    rows = (
+        side(rollup, month.between(1, closed_months), "GainCount", "ActualGains")
+        .union(side(current_projections(projections), month.between(closed_months + 1, 12), "ProjectedGains", "RemainingGains"))
+        .union(side(first_plan(projections), month.between(1, 12), "ProjectedGains", "PlanGains"))
+    )
+    sums = rows.groupBy("MatrixChannel").agg(*(F.sum(c).cast("bigint").alias(c) for c in ("ActualGains", "RemainingGains", "PlanGains")))
+    outlook = F.col("ActualGains") + F.col("RemainingGains")
+    change = outlook - F.col("PlanGains")
+    return sums.select(
+        F.lit(year).alias("YearLook"), "MatrixChannel", "ActualGains", "RemainingGains", outlook.alias("OutlookGains"), "PlanGains",
+        change.alias("Change"), F.when(F.col("PlanGains") != 0, F.lit(100.0) * change / F.abs("PlanGains")).alias("ChangePct"),
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import accounts as acct_ops
 from ledgerlens.operators import allocation as alloc_ops
+from ledgerlens.operators import retention
 from ledgerlens.plans.actuals import MATRIX_CHANNEL_CASE_SQL, TERM_MTM_CASE_SQL
 from ledgerlens.sources import tables
 
@@ -21,6 +22,7 @@ REPORTS = (
     "approx_distinct_accounts_by_lane",
     "account_determination_changes",
     "usage_band_migration",
+    "account_retention_by_channel",
 )
 
 
@@ -101,6 +103,12 @@ def usage_band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return acct_ops.band_migration(yearly)
 
 
+def account_retention_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many accounts of each acquisition month, channel and contract type are still metered after so many
+    months, to see which channels bring lasting gains."""
+    return retention.retention(current_accounts(spark, data_dir), tables.meter_reads(spark, data_dir))
+
+
 # --- Reference SQL -----------------------------------------------------------------------
 
 CURRENT_ACCOUNTS_SQL = """SELECT DISTINCT a.* FROM acquired_accounts AS a
@@ -186,3 +194,20 @@ SELECT CAST(f.Year AS INTEGER) AS FromYear, CAST(t.Year AS INTEGER) AS ToYear, f
   t.band AS ToBand, CAST(count(*) AS BIGINT) AS Accounts
 FROM b AS f JOIN b AS t ON f.AccountId = t.AccountId AND t.Year = f.Year + 1
 GROUP BY 1, 2, 3, 4"""
+
+ACCOUNT_RETENTION_BY_CHANNEL_SQL = f"""WITH a AS (
+  SELECT AccountId, YearLook, MonthLook, {MATRIX_CHANNEL_CASE_SQL} AS MatrixChannel, {TERM_MTM_CASE_SQL} AS TermMTM
+  FROM ({CURRENT_ACCOUNTS_SQL}) AS cur WHERE GainCount > 0 AND YearLook IS NOT NULL AND MonthLook BETWEEN 1 AND 12),
+l AS (SELECT AccountId, max(read_end) AS last FROM meter_reads GROUP BY AccountId),
+t AS (
+  SELECT a.*, (year(last) * 12 + month(last)) - (YearLook * 12 + MonthLook) AS tenure
+  FROM a LEFT JOIN l ON a.AccountId = l.AccountId),
+c AS (
+  SELECT YearLook, MonthLook, MatrixChannel, TermMTM, count(*) AS accounts,
+    unnest(generate_series(0, greatest(coalesce(max(tenure), 0), 0))) AS months_since
+  FROM t GROUP BY 1, 2, 3, 4)
+SELECT c.YearLook, c.MonthLook, c.MatrixChannel, c.TermMTM, CAST(c.months_since AS INTEGER) AS months_since,
+  CAST(c.accounts AS BIGINT) AS accounts, CAST(count(t.AccountId) AS BIGINT) AS retained, 100.0 * count(t.AccountId) / c.accounts AS RetainedPct
+FROM c LEFT JOIN t ON c.YearLook = t.YearLook AND c.MonthLook = t.MonthLook AND c.MatrixChannel = t.MatrixChannel
+  AND c.TermMTM = t.TermMTM AND t.tenure >= c.months_since
+GROUP BY c.YearLook, c.MonthLook, c.MatrixChannel, c.TermMTM, c.months_since, c.accounts"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import rules
 from ledgerlens.operators import classify as classify_ops
+from ledgerlens.operators import mirrors
 from ledgerlens.operators import rollup as rollup_ops
 from ledgerlens.operators import usage as usage_ops
 from ledgerlens.operators.scope import DEFAULT_SCOPE, LedgerScope, rows_in_scope
@@ -28,6 +29,8 @@ REPORTS = (
     "consolidate_actual_rollup",
     "monthly_rollup_view",
     "late_load_restatements",
+    "resolve_mirrored_gains",
+    "mirror_conflict_rows",
 )
 
 
@@ -95,6 +98,17 @@ def late_load_restatements(spark: SparkSession, data_dir: str, close_days: int =
     return rollup_ops.restatements(rollups)
 
 
+def resolve_mirrored_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every movement counted once: each usage group from the warehouse that knows most of it, and by how
+    much the rollup overstates its gains."""
+    return mirrors.resolve_mirrored(tables.ledger(spark, data_dir))
+
+
+def mirror_conflict_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger rows that make two warehouses disagree on a usage group, for repairing the loads."""
+    return mirrors.mirror_conflicts(tables.ledger(spark, data_dir))
+
+
 # --- Reference SQL -----------------------------------------------------------------------
 
 # Normalized channel of CHANNEL, as a SQL CASE expression.
@@ -224,3 +238,46 @@ SELECT l.YearLook, l.MonthLook,
   CAST(l.g - coalesce(f.g, 0) AS BIGINT) AS RestatedGains,
   CASE WHEN coalesce(f.g, 0) <> 0 THEN 100.0 * (l.g - coalesce(f.g, 0)) / abs(f.g) END AS RestatedPct
 FROM l LEFT JOIN f ON l.YearLook IS NOT DISTINCT FROM f.YearLook AND l.MonthLook IS NOT DISTINCT FROM f.MonthLook"""
+
+_DATED_ROWS_SQL = f"""SELECT *,
+  CASE WHEN regexp_full_match(left(YEARMONTH, 4), '[0-9]+') THEN CAST(left(YEARMONTH, 4) AS INTEGER) END AS YearLook,
+  CASE WHEN regexp_full_match(right(YEARMONTH, 2), '[0-9]+') THEN CAST(right(YEARMONTH, 2) AS INTEGER) END AS MonthLook
+FROM (SELECT DISTINCT * FROM ({LEDGER_ROWS_IN_SCOPE_SQL}) AS scoped) AS single"""
+
+RESOLVE_MIRRORED_GAINS_SQL = f"""WITH s AS (
+  SELECT YearLook, MonthLook, CHANNEL, ESID_PREMISE, CUSTOMER_FLAG, source_system, count(*) AS n, max(loaded_at) AS loaded,
+    sum(BEGINNING) AS BegCount, sum(GAIN) AS Gains, sum(ROLL_IN) AS RollIn, sum(ROLL_OUT) AS RollOut, sum(LOSS) AS Loss,
+    sum(ENDING) AS EndCount
+  FROM ({_DATED_ROWS_SQL}) AS d GROUP BY 1, 2, 3, 4, 5, 6),
+r AS (
+  SELECT *, count(*) OVER g AS warehouses, row_number() OVER (g ORDER BY n DESC, loaded DESC, source_system DESC) AS place
+  FROM s WINDOW g AS (PARTITION BY YearLook, MonthLook, CHANNEL, ESID_PREMISE, CUSTOMER_FLAG)),
+u AS (
+  SELECT YearLook, MonthLook, CHANNEL, ESID_PREMISE, CUSTOMER_FLAG, sum(coalesce(Gains, 0)) AS total
+  FROM ({UNION_DEDUPE_USAGE_SQL}) AS usage GROUP BY 1, 2, 3, 4, 5)
+SELECT r.YearLook, r.MonthLook, r.CHANNEL, r.ESID_PREMISE, r.CUSTOMER_FLAG, r.source_system,
+  CAST(r.warehouses AS BIGINT) AS warehouses, CAST(r.BegCount AS BIGINT) AS BegCount, CAST(r.Gains AS BIGINT) AS Gains,
+  CAST(r.RollIn AS BIGINT) AS RollIn, CAST(r.RollOut AS BIGINT) AS RollOut, CAST(r.Loss AS BIGINT) AS Loss,
+  CAST(r.EndCount AS BIGINT) AS EndCount, CAST(coalesce(u.total, 0) AS BIGINT) AS RollupGains,
+  CAST(coalesce(u.total, 0) - coalesce(r.Gains, 0) AS BIGINT) AS Overstated
+FROM r LEFT JOIN u ON r.YearLook IS NOT DISTINCT FROM u.YearLook AND r.MonthLook IS NOT DISTINCT FROM u.MonthLook
+  AND r.CHANNEL IS NOT DISTINCT FROM u.CHANNEL AND r.ESID_PREMISE IS NOT DISTINCT FROM u.ESID_PREMISE
+  AND r.CUSTOMER_FLAG IS NOT DISTINCT FROM u.CUSTOMER_FLAG
+WHERE r.place = 1"""
+
+_ALIKE = "YEARMONTH, CATEGORY, BRAND_NAME, CHANNEL, ESID_PREMISE, CUSTOMER_FLAG, BEGINNING, GAIN, ROLL_IN, ROLL_OUT, LOSS, ENDING"
+
+MIRROR_CONFLICT_ROWS_SQL = f"""WITH r AS (
+  SELECT * FROM ({LEDGER_ROWS_IN_SCOPE_SQL}) AS scoped WHERE source_system IN ('snowflake', 'sqlserver', 'hana')),
+p AS (SELECT * FROM (VALUES ('hana', 'snowflake'), ('hana', 'sqlserver'), ('snowflake', 'sqlserver')) AS v(source_a, source_b)),
+both_have AS (
+  SELECT source_a, source_b, YEARMONTH, CHANNEL, ESID_PREMISE, CUSTOMER_FLAG FROM p JOIN r ON source_system IN (source_a, source_b)
+  GROUP BY ALL HAVING count(DISTINCT source_system) = 2),
+c AS (
+  SELECT source_a, source_b, {_ALIKE}, count(*) FILTER (WHERE source_system = source_a) AS copies_a,
+    count(*) FILTER (WHERE source_system = source_b) AS copies_b
+  FROM p JOIN r ON source_system IN (source_a, source_b) GROUP BY ALL)
+SELECT c.* FROM c JOIN both_have AS b ON c.source_a = b.source_a AND c.source_b = b.source_b
+  AND c.YEARMONTH IS NOT DISTINCT FROM b.YEARMONTH AND c.CHANNEL IS NOT DISTINCT FROM b.CHANNEL
+  AND c.ESID_PREMISE IS NOT DISTINCT FROM b.ESID_PREMISE AND c.CUSTOMER_FLAG IS NOT DISTINCT FROM b.CUSTOMER_FLAG
+WHERE copies_a <> copies_b"""

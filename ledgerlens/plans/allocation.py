@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import rules
 from ledgerlens.operators import allocation as alloc_ops
+from ledgerlens.plans.accounts import CURRENT_ACCOUNTS_SQL, current_accounts
 from ledgerlens.plans.actuals import (
     CONSOLIDATE_ACTUAL_ROLLUP_SQL,
+    MATRIX_CHANNEL_CASE_SQL,
     TERM_MTM_CASE_SQL,
     UNION_DEDUPE_USAGE_SQL,
     actual_rollup,
@@ -21,6 +23,7 @@ REPORTS = (
     "swimlane_lane_pivot",
     "swimlane_dropped_gains",
     "portfolio_movement_bridge",
+    "extend_swimlanes_by_account_mix",
 )
 
 
@@ -50,6 +53,12 @@ def portfolio_movement_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return alloc_ops.movement_bridge(consolidated_usage(spark, data_dir))
 
 
+def extend_swimlanes_by_account_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The swimlane table by partner type, product type, tax determination and contract class, in the mix of the
+    acquired accounts; totals still match the ledger."""
+    return alloc_ops.lanes_by_account_mix(build_allocation_swimlanes(spark, data_dir), current_accounts(spark, data_dir))
+
+
 # --- Reference SQL -----------------------------------------------------------------------
 
 BUILD_ALLOCATION_SWIMLANES_SQL = f"""SELECT YearLook, MonthLook, ESID_PREMISE, TermMTM,
@@ -108,3 +117,14 @@ FROM (
   ) AS laned
   GROUP BY YearLook, MonthLook, Swimlane
 ) AS sums"""
+
+EXTEND_SWIMLANES_BY_ACCOUNT_MIX_SQL = f"""WITH a AS (
+  SELECT YearLook, MonthLook, ESID_PREMISE, {TERM_MTM_CASE_SQL} AS TermMTM, {MATRIX_CHANNEL_CASE_SQL} AS MatrixChannel,
+    CustomerType, ProductType, AccountDetermination, ContractClass, count(*) AS n
+  FROM ({CURRENT_ACCOUNTS_SQL}) AS cur WHERE GainCount > 0 GROUP BY ALL),
+m AS (SELECT *, sum(n) OVER (PARTITION BY YearLook, MonthLook, ESID_PREMISE, TermMTM, MatrixChannel) AS total FROM a)
+SELECT s.YearLook, s.MonthLook, s.ESID_PREMISE, s.TermMTM, s.MatrixChannel, s.ScottChannel, m.CustomerType, m.ProductType,
+  m.AccountDetermination, m.ContractClass, CAST(coalesce(m.n, 0) AS BIGINT) AS Accounts,
+  CASE WHEN m.n IS NULL THEN CAST(s.GainCount AS DOUBLE) ELSE CAST(s.GainCount * m.n AS DOUBLE) / m.total END AS GainCount
+FROM ({BUILD_ALLOCATION_SWIMLANES_SQL}) AS s LEFT JOIN m ON s.YearLook = m.YearLook AND s.MonthLook = m.MonthLook
+  AND s.ESID_PREMISE = m.ESID_PREMISE AND s.TermMTM = m.TermMTM AND s.MatrixChannel = m.MatrixChannel"""

@@ -66,10 +66,10 @@ def _bad_sql(col: str) -> str:
 
 _MEASURES = ("BegCount", "Gains", "RollIn", "RollOut", "Loss", "EndCount")
 
-PARSED_EXTRACTS_SQL = f"""SELECT trim(source_file) AS source_file,
+PARSED_EXTRACTS_SQL = f"""SELECT source_file,
   CASE WHEN regexp_full_match(trim(YearLook), '[0-9]+') THEN TRY_CAST(trim(YearLook) AS INTEGER) END AS YearLook,
   CASE WHEN regexp_full_match(trim(MonthLook), '[0-9]+') THEN TRY_CAST(trim(MonthLook) AS INTEGER) END AS MonthLook,
-  trim(CHANNEL) AS CHANNEL, trim(ESID_PREMISE) AS ESID_PREMISE, trim(CUSTOMER_FLAG) AS CUSTOMER_FLAG,
+  CHANNEL, ESID_PREMISE, CUSTOMER_FLAG,
   {", ".join(f"{_count_sql(m)} AS {m}" for m in _MEASURES)}
 FROM usage_extracts
 WHERE NOT ({" OR ".join(_bad_sql(m) for m in _MEASURES)})"""

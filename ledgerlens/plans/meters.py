@@ -11,6 +11,7 @@ from ledgerlens.sources import tables
 REPORTS = (
     "meter_read_quality",
     "meter_read_gaps",
+    "calendar_month_usage",
 )
 
 
@@ -26,6 +27,11 @@ def meter_read_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return meter_ops.read_gaps(tables.meter_reads(spark, data_dir))
 
 
+def calendar_month_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metered usage of every account in each calendar month that its billing periods cover."""
+    return meter_ops.calendar_months(tables.meter_reads(spark, data_dir))
+
+
 # --- Reference SQL -----------------------------------------------------------------------
 
 DISTINCT_READS_SQL = "SELECT DISTINCT ON (read_id) * FROM meter_reads"
@@ -51,3 +57,13 @@ SELECT a.AccountId, a.read_id, b.read_id AS next_read_id, a.read_end, b.read_sta
   CASE WHEN b.read_start - a.read_end < 0 THEN 'OVERLAP' ELSE 'GAP' END AS Kind
 FROM o AS a JOIN o AS b ON a.AccountId = b.AccountId AND b.rn = a.rn + 1
 WHERE b.read_start - a.read_end < 0 OR b.read_start - a.read_end > 1"""
+
+CALENDAR_MONTH_USAGE_SQL = f"""WITH d AS (
+  SELECT *, greatest(read_end - 1, read_start) AS last_day FROM ({DISTINCT_READS_SQL}) AS r),
+days AS (
+  SELECT read_id, AccountId, CAST(UsageKWh AS DOUBLE) / (last_day - read_start + 1) AS kwh,
+    unnest(generate_series(CAST(read_start AS TIMESTAMP), CAST(last_day AS TIMESTAMP), INTERVAL 1 DAY)) AS day
+  FROM d)
+SELECT AccountId, CAST(year(day) AS INTEGER) AS YearLook, CAST(month(day) AS INTEGER) AS MonthLook,
+  CAST(count(DISTINCT read_id) AS BIGINT) AS reads, CAST(count(*) AS BIGINT) AS days, sum(kwh) AS kwh
+FROM days GROUP BY 1, 2, 3"""

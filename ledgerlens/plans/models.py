@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.channels import swimlane
 from ledgerlens.operators import models as model_ops
+from ledgerlens.operators.accounts import assign_bands
 from ledgerlens.operators import performance as perf_ops
 from ledgerlens.operators import raking
 from ledgerlens.operators.scope import WHOLE_HISTORY
 from ledgerlens.operators.trends import monthly_channel_totals, valid_months
-from ledgerlens.plans.accounts import current_accounts
+from ledgerlens.plans.accounts import account_buckets, current_accounts
 from ledgerlens.plans.actuals import actual_rollup
 from ledgerlens.plans.allocation import build_allocation_swimlanes
 from ledgerlens.sources import tables
@@ -23,6 +24,7 @@ REPORTS = (
     "forecast_channel_gains",
     "gain_anomaly_scores",
     "rake_allocation_to_projection",
+    "estimate_unmetered_usage",
 )
 
 
@@ -66,3 +68,12 @@ def rake_allocation_to_projection(spark: SparkSession, data_dir: str, year: int
     """Each month's projected channel gains allocated across swimlanes in the actual mix."""
     projections = perf_ops.current_projections(tables.projections(spark, data_dir))
     return raking.rake_to_projection(lane_channel_gains(spark, data_dir), projections, year)
+
+
+def estimate_unmetered_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated annual usage and usage band of current accounts without usable meter reads, learned from the
+    metered accounts."""
+    accounts = account_buckets(spark, data_dir, model_ops.USAGE_FEATURES)
+    metered = F.col("annual_mwh").isNotNull()
+    estimates = model_ops.estimate_usage(accounts.where(metered), accounts.where(~metered))
+    return assign_bands(estimates, tables.read_table(spark, data_dir, "usage_bands"), "EstimatedMwh")

@@ -29,6 +29,7 @@ REPORTS = (
     "projection_version_changes",
     "reconcile_accounts_to_ledger",
     "ledger_plan_vs_actual",
+    "full_year_outlook",
 )
 
 
@@ -91,6 +92,16 @@ def ledger_plan_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     return perf_ops.categories_side_by_side(rollups, LEDGER_CATEGORY_COLUMNS)
 
 
+#: The 7+5 outlook: seven closed months of this year.
+OUTLOOK = {"year": 2025, "closed_months": 7}
+
+
+def full_year_outlook(spark: SparkSession, data_dir: str, year: int = OUTLOOK["year"], closed_months: int = OUTLOOK["closed_months"]) -> DataFrame:
+    """Actual gains of the closed months and current projections for the rest of the year, per channel, against
+    the year's first plan."""
+    return perf_ops.full_year_outlook(actual_rollup(spark, data_dir), tables.projections(spark, data_dir), year, closed_months)
+
+
 # --- Reference SQL -----------------------------------------------------------------------
 
 CURRENT_PROJECTIONS_SQL = """SELECT p.YearLook, p.MonthLook, p.MatrixChannel,
@@ -208,3 +219,20 @@ LEFT JOIN p ON p.YearLook IS NOT DISTINCT FROM k.YearLook AND p.MonthLook IS NOT
   AND p.MatrixChannel IS NOT DISTINCT FROM k.MatrixChannel
 LEFT JOIN l ON l.YearLook IS NOT DISTINCT FROM k.YearLook AND l.MonthLook IS NOT DISTINCT FROM k.MonthLook
   AND l.MatrixChannel IS NOT DISTINCT FROM k.MatrixChannel"""
+
+FULL_YEAR_OUTLOOK_SQL = f"""WITH first_plan AS (
+  SELECT plan_version FROM gain_projections WHERE YearLook = 2025 ORDER BY published_at, plan_version LIMIT 1),
+r AS (
+  SELECT MatrixChannel, coalesce(GainCount, 0) AS a, 0 AS p, 0 AS f FROM ({CONSOLIDATE_ACTUAL_ROLLUP_SQL}) AS rollup
+  WHERE YearLook = 2025 AND MonthLook BETWEEN 1 AND 7
+  UNION ALL
+  SELECT MatrixChannel, 0, coalesce(ProjectedGains, 0), 0 FROM ({CURRENT_PROJECTIONS_SQL}) AS cur
+  WHERE YearLook = 2025 AND MonthLook BETWEEN 8 AND 12
+  UNION ALL
+  SELECT MatrixChannel, 0, 0, coalesce(ProjectedGains, 0) FROM gain_projections
+  WHERE YearLook = 2025 AND MonthLook BETWEEN 1 AND 12 AND plan_version IN (SELECT plan_version FROM first_plan))
+SELECT 2025 AS YearLook, MatrixChannel, CAST(sum(a) AS BIGINT) AS ActualGains, CAST(sum(p) AS BIGINT) AS RemainingGains,
+  CAST(sum(a) + sum(p) AS BIGINT) AS OutlookGains, CAST(sum(f) AS BIGINT) AS PlanGains,
+  CAST(sum(a) + sum(p) - sum(f) AS BIGINT) AS Change,
+  CASE WHEN sum(f) <> 0 THEN 100.0 * (sum(a) + sum(p) - sum(f)) / abs(sum(f)) END AS ChangePct
+FROM r GROUP BY MatrixChannel"""

@@ -17,11 +17,26 @@ from ledgerlens import rules
 from ledgerlens.operators import accounts as account_ops
 from ledgerlens.operators import allocation as alloc_ops
 from ledgerlens.operators import extract_files as file_ops
+from ledgerlens.operators import performance as perf_ops
 from ledgerlens.operators import quality as qc_ops
 from ledgerlens.operators import rollup as rollup_ops
 from ledgerlens.operators import usage as usage_ops
+from ledgerlens.operators.classify import classify_segments
+from ledgerlens.plans.accounts import (
+    ACCOUNTS_CURRENT_STATE_SQL,
+    ALLOCATION_EXTENDED_SQL,
+    TAX_DETERMINATION_AUDIT_SQL,
+    USAGE_BUCKETS_SQL,
+)
 from ledgerlens.plans.actuals import CONSOLIDATE_ACTUAL_ROLLUP_SQL, EXTRACT_USAGE_BY_SOURCE_SQL
 from ledgerlens.plans.allocation import BUILD_ALLOCATION_SWIMLANES_SQL
+from ledgerlens.plans.performance import (
+    ACTUAL_VS_PROJECTED_SQL,
+    FULL_YEAR_OUTLOOK_SQL,
+    OUTLOOK,
+    PROJECTION_ATTAINMENT_YTD_SQL,
+    RECONCILE_GAIN_COUNTS_SQL,
+)
 from ledgerlens.sources import sinks, tables
 from ledgerlens.sources.extract_files import read_extract_files
 from ledgerlens.sources.rule_files import QcSettings
@@ -30,13 +45,15 @@ log = logging.getLogger("ledgerlens")
 
 MANIFEST_SCHEMA = "table_name string, rows bigint"
 TYPED_ROLLUP = "_rollup_typed"
-CURRENT_ACCOUNTS = "accounts_current"
+CURRENT_ACCOUNTS = "current_accounts"
 OUTPUTS_SCHEMA = "output_name string, rows bigint"
 
 # Reports this module offers by name.
 REPORTS = (
     "export_report_bundle",
     "monthly_actuals_run",
+    "customer_level_run",
+    "performance_tracking_run",
 )
 
 
@@ -129,16 +146,63 @@ def update_current_accounts(spark: SparkSession, batch: DataFrame, location: str
 
     A version replaces the stored one only when it is later, so batches may repeat or come late.
     """
-    if sinks.published_run(spark, location) is None:
-        merged = account_ops.current_accounts(batch)
-    else:
-        merged = account_ops.merge_account_versions(sinks.read_published(spark, location, CURRENT_ACCOUNTS), batch)
     out = sinks.OutputSet(spark, location)
-    rows = out.write(CURRENT_ACCOUNTS, merged, fmt="parquet")
+    rows = out.write(CURRENT_ACCOUNTS, _merged_accounts(spark, batch, location), fmt="parquet")
     out.publish()
     return rows
 
 
+def _merged_accounts(spark: SparkSession, batch: DataFrame, location: str) -> DataFrame:
+    if sinks.published_run(spark, location) is None:
+        return account_ops.current_accounts(batch)
+    return account_ops.merge_account_versions(sinks.read_published(spark, location, CURRENT_ACCOUNTS), batch)
+
+
+def _publish_tables(spark: SparkSession, out: sinks.OutputSet, results: dict[str, DataFrame]) -> DataFrame:
+    """Write the tables, publish them with those already in ``out``, and return every table's row count."""
+    for name, df in results.items():
+        out.write(name, df, fmt="parquet")
+    out.publish()
+    return spark.createDataFrame([(name, o["rows"]) for name, o in out.outputs.items()], OUTPUTS_SCHEMA)
+
+
+def customer_level(
+    spark: SparkSession, batch: DataFrame, reads: DataFrame, tax_rules: DataFrame, bands: DataFrame, location: str
+) -> DataFrame:
+    """Merge account versions into the current accounts published under ``location`` and rebuild the tables that
+    rest on them: allocation, tax audit and usage bands. Returns one row per table with its row count.
+
+    Readers see the previous four tables until all new ones are complete. Batches may repeat or come in any
+    order: a version replaces the stored one only when it is later.
+    """
+    out = sinks.OutputSet(spark, location)
+    out.write(CURRENT_ACCOUNTS, _merged_accounts(spark, batch, location), fmt="parquet")
+    current = spark.read.parquet(out.path(CURRENT_ACCOUNTS))
+    audit = account_ops.tax_audit(current, tax_rules).select("AccountId", "ProductType", "AccountDetermination", "Status")
+    return _publish_tables(spark, out, {
+        "allocation_extended": alloc_ops.allocation_by_dimensions(current),
+        "tax_determination_audit": audit,
+        "usage_buckets": account_ops.usage_buckets(current, reads, bands),
+    })
+
+
+def performance_tracking(spark: SparkSession, ledger: DataFrame, projections: DataFrame, target: DataFrame, location: str) -> DataFrame:
+    """Compare actual gains with projections and the reconciled target, and publish the four result tables together
+    under ``location``; returns their row counts. Differences found don't fail the run.
+
+    The rollup is computed once, so all tables show the same state of the ledger.
+    """
+    extracts = usage_ops.extract_usage_by_source(ledger)
+    rollup = sinks.materialize(rollup_ops.monthly_rollup(classify_segments(usage_ops.union_dedupe(extracts))))
+    compared = perf_ops.actual_vs_projected(rollup, projections)
+    return _publish_tables(spark, sinks.OutputSet(spark, location), {
+        "actual_vs_projected": compared,
+        "reconcile_gain_counts": perf_ops.reconcile(rollup, target),
+        "projection_attainment_ytd": perf_ops.attainment_ytd(compared),
+        "full_year_outlook": perf_ops.full_year_outlook(rollup, projections, **OUTLOOK),
+    })
+
+
 def _published_rollup(spark: SparkSession, location: str) -> DataFrame | None:
     marker = sinks.published_run(spark, location)
     if marker is None or TYPED_ROLLUP not in marker["outputs"]:
@@ -220,6 +284,21 @@ def monthly_actuals_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_actuals(spark, tables.ledger(spark, data_dir), location)
 
 
+def customer_level_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the customer-level job on all account versions, from an empty state, into a new folder under the
+    session's shared work folder; returns the row count of every table written."""
+    batch, reads = tables.accounts(spark, data_dir), tables.meter_reads(spark, data_dir)
+    tax_rules, bands = (tables.read_table(spark, data_dir, name) for name in ("tax_rules", "usage_bands"))
+    return customer_level(spark, batch, reads, tax_rules, bands, f"{sinks.work_dir(spark)}/customer_level/{sinks.new_run_id()}")
+
+
+def performance_tracking_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the performance job into the session's shared work folder; returns the row count of every table written."""
+    target = tables.read_table(spark, data_dir, "reconciled_gains")
+    location = f"{sinks.work_dir(spark)}/performance_tracking"
+    return performance_tracking(spark, tables.ledger(spark, data_dir), tables.projections(spark, data_dir), target, location)
+
+
 # --- Reference SQL -----------------------------------------------------------------------
 
 EXPORT_REPORT_BUNDLE_SQL = f"""SELECT 'mtm_usage_' || source_system AS table_name, CAST(count(*) AS BIGINT) AS rows
@@ -234,3 +313,22 @@ SELECT 'allocation_swimlanes', CAST(count(*) AS BIGINT) FROM ({BUILD_ALLOCATION_
 WHERE EXISTS (SELECT 1 FROM ({CONSOLIDATE_ACTUAL_ROLLUP_SQL}) AS r)
 UNION ALL
 SELECT 'qc_report', CAST(1 AS BIGINT) WHERE EXISTS (SELECT 1 FROM ({CONSOLIDATE_ACTUAL_ROLLUP_SQL}) AS r)"""
+
+
+def _row_counts_sql(results: dict[str, str]) -> str:
+    return " UNION ALL ".join(f"SELECT '{name}' AS output_name, CAST(count(*) AS BIGINT) AS rows FROM ({sql}) AS t" for name, sql in results.items())
+
+
+CUSTOMER_LEVEL_RUN_SQL = _row_counts_sql({
+    "current_accounts": ACCOUNTS_CURRENT_STATE_SQL,
+    "allocation_extended": ALLOCATION_EXTENDED_SQL,
+    "tax_determination_audit": TAX_DETERMINATION_AUDIT_SQL,
+    "usage_buckets": USAGE_BUCKETS_SQL,
+})
+
+PERFORMANCE_TRACKING_RUN_SQL = _row_counts_sql({
+    "actual_vs_projected": ACTUAL_VS_PROJECTED_SQL,
+    "reconcile_gain_counts": RECONCILE_GAIN_COUNTS_SQL,
+    "projection_attainment_ytd": PROJECTION_ATTAINMENT_YTD_SQL,
+    "full_year_outlook": FULL_YEAR_OUTLOOK_SQL,
+})

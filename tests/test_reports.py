@@ -1,6 +1,6 @@
 import pytest
 
-from ledgerlens.plans import accounts, allocation, performance, quality, trends
+from ledgerlens.plans import accounts, actuals, allocation, meters, performance, quality, runs, trends
 
 from conftest import assert_same_rows
 
@@ -33,6 +33,14 @@ CASES = [
     (accounts.accounts_current_state, accounts.ACCOUNTS_CURRENT_STATE_SQL),
     (accounts.allocation_extended, accounts.ALLOCATION_EXTENDED_SQL),
     (accounts.tax_determination_audit, accounts.TAX_DETERMINATION_AUDIT_SQL),
+    (accounts.account_retention_by_channel, accounts.ACCOUNT_RETENTION_BY_CHANNEL_SQL),
+    (actuals.resolve_mirrored_gains, actuals.RESOLVE_MIRRORED_GAINS_SQL),
+    (actuals.mirror_conflict_rows, actuals.MIRROR_CONFLICT_ROWS_SQL),
+    (allocation.extend_swimlanes_by_account_mix, allocation.EXTEND_SWIMLANES_BY_ACCOUNT_MIX_SQL),
+    (meters.calendar_month_usage, meters.CALENDAR_MONTH_USAGE_SQL),
+    (performance.full_year_outlook, performance.FULL_YEAR_OUTLOOK_SQL),
+    (runs.customer_level_run, runs.CUSTOMER_LEVEL_RUN_SQL),
+    (runs.performance_tracking_run, runs.PERFORMANCE_TRACKING_RUN_SQL),
 ]
 
 
