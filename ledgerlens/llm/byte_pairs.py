@@ -272,3 +272,24 @@ def decode(df: DataFrame, ranks_path: str, ids: str = "token_ids", into: str = "
         return [pa.BinaryArray.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets), pa.py_buffer(out)])]
 
     return with_columns(df, ids, [T.StructField(into, T.BinaryType())], compute)
+
+
+def encode_and_decode(df: DataFrame, ranks_path: str, text: str = "text", ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
+    """``encode`` and then ``decode`` in one pass, for checking that token ids give back their texts.
+
+    Each text and its ids stay in one Python worker. Existing columns with those names are replaced.
+    """
+    shared, key = df.sparkSession.sparkContext.broadcast(read_ranks(ranks_path)), version(ranks_path)
+
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        found, ends = _encoder(key, shared).encode(texts.to_pylist())
+        ends = np.r_[0, ends]
+        out, stops = _decoder(key, shared).decode(found)
+        offsets = np.r_[0, stops][ends].astype(np.int32)
+        return [
+            pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found, pa.int32())),
+            pa.BinaryArray.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(out)]),
+        ]
+
+    fields = [T.StructField(ids, T.ArrayType(T.IntegerType())), T.StructField(decoded, T.BinaryType())]
+    return with_columns(df, text, fields, compute)

@@ -31,7 +31,7 @@ MOST_PHRASES = 2000
 UNKNOWN_LANGUAGE = "und"
 
 #: Text in one shard, and in all open shards of a task.
-SHARD_BYTES, OPEN_BYTES = 8 << 20, 24 << 20
+SHARD_BYTES, OPEN_BYTES = 4 << 20, 12 << 20
 
 #: Bits that mark common pairs, and those in one of Spark's bitmaps.
 COMMON_BITS, BLOCK_BITS = 1 << 27, 1 << 15

@@ -68,8 +68,7 @@ def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of every document's token ids and of the text decoded from them."""
     ranks = vocabulary.default_path()
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = byte_pairs.encode(documents, ranks).drop("text")
-    return byte_pairs.decode(encoded, ranks).select(
+    return byte_pairs.encode_and_decode(documents, ranks).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),

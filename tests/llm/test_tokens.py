@@ -62,5 +62,7 @@ def test_round_trip_keeps_rows_and_clashing_columns(spark, ranks):
     path = vocabulary.default_path()
     out = byte_pairs.decode(byte_pairs.encode(df, path), path).orderBy("doc_id").collect()
     assert [bytes(r["decoded"]).decode() for r in out] == [t or "" for t in TEXTS]
+    both = byte_pairs.encode_and_decode(df, path).orderBy("doc_id").collect()
+    assert [(r["token_ids"], r["decoded"]) for r in both] == [(r["token_ids"], r["decoded"]) for r in out]
     assert byte_pairs.encode(df.limit(0), path).collect() == []
     assert piece_counts.count_tokens(df, path).where("n_tokens > 0").count() == len(TEXTS) - 2
