@@ -50,8 +50,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
-    ranks = vocabulary.default_path()
-    decoded = byte_pairs.decode(byte_pairs.encode(docs, ranks), ranks)
+    decoded = byte_pairs.encode_and_decode(docs, vocabulary.default_path())
     exact = F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
     return decoded.select("doc_id", "lang", "source", n_tokens, "token_ids", exact.alias("decodes_to_text"))
