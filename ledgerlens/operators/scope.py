@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens import rules
-from ledgerlens.functions.periods import in_years
+from ledgerlens.functions.periods import in_years, month_look, period_start, year_look
 
 
 @dataclass(frozen=True)
@@ -77,6 +77,16 @@ def rows_in_scope(ledger: DataFrame, scope: LedgerScope = DEFAULT_SCOPE) -> Data
     return ledger.where(scope.predicate())
 
 
+def plausible_periods(ledger: DataFrame, years: int = 10) -> DataFrame:
+    """Rows loaded after their month began and at most ``years`` years later.
+
+    Other periods are mistyped. One of them would stretch a history with a value for each month by centuries.
+    """
+    year, month = year_look("YEARMONTH"), month_look("YEARMONTH")
+    start = F.when(year.isNotNull() & month.between(1, 12), period_start(year, month))
+    return ledger.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < start + F.make_ym_interval(F.lit(years))))
+
+
 def exclusion_reason(scope: LedgerScope = DEFAULT_SCOPE) -> Column:
     """Name of the first scope test a row fails, or 'IN_SCOPE'."""
     expr = None

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.channels import swimlane
 from ledgerlens.operators import models as model_ops
-from ledgerlens.operators.accounts import assign_bands
 from ledgerlens.operators import performance as perf_ops
 from ledgerlens.operators import raking
-from ledgerlens.operators.scope import WHOLE_HISTORY
+from ledgerlens.operators import rollup as rollup_ops
+from ledgerlens.operators import usage as usage_ops
+from ledgerlens.operators.accounts import assign_bands
+from ledgerlens.operators.classify import classify_segments
+from ledgerlens.operators.scope import WHOLE_HISTORY, plausible_periods
 from ledgerlens.operators.trends import monthly_channel_totals, valid_months
 from ledgerlens.plans.accounts import account_buckets, current_accounts
-from ledgerlens.plans.actuals import actual_rollup
 from ledgerlens.plans.allocation import build_allocation_swimlanes
 from ledgerlens.sources import tables
 
@@ -40,10 +42,16 @@ def impute_account_determination(spark: SparkSession, data_dir: str) -> DataFram
     return model_ops.predict_labels(missing, model_ops.fit_label_cells(labeled))
 
 
+def whole_history(ledger: DataFrame) -> DataFrame:
+    """The rollup over every month of the ledger, but for rows whose period is plainly mistyped."""
+    extracts = usage_ops.extract_usage_by_source(plausible_periods(ledger), scope=WHOLE_HISTORY)
+    return rollup_ops.monthly_rollup(classify_segments(usage_ops.union_dedupe(extracts)))
+
+
 def forecast_channel_gains(spark: SparkSession, data_dir: str, horizon: int = 6) -> DataFrame:
     """Gains per channel in the months after the ledger's last actual one, with an interval, from
     the whole actual history; an alternative to planning projections."""
-    rollup = actual_rollup(spark, data_dir, WHOLE_HISTORY)
+    rollup = whole_history(tables.ledger(spark, data_dir))
     return model_ops.forecast_gains(monthly_channel_totals(rollup), horizon)
 
 
@@ -58,7 +66,7 @@ def lane_channel_gains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gain_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's gains per channel and swimlane scored against that series' whole history."""
-    rollup = valid_months(actual_rollup(spark, data_dir, WHOLE_HISTORY))
+    rollup = valid_months(whole_history(tables.ledger(spark, data_dir)))
     lane = swimlane("ESID_PREMISE", "TermMTM").alias("Swimlane")
     series = rollup.groupBy("YearLook", "MonthLook", "MatrixChannel", lane).agg(F.sum("GainCount").alias("Gains"))
     return model_ops.anomaly_scores(series)

@@ -82,6 +82,16 @@ def test_forecast_beats_last_value_on_held_out_months(spark, data_root, folder):
     assert np.mean(ours) < np.mean(baseline)
 
 
+@pytest.mark.parametrize("period", ["302501", "020201", "2O2407"])
+def test_mistyped_periods_leave_the_history_alone(spark, sf_small, period):
+    ledger = tables.ledger(spark, sf_small)
+    # A made-up slip of the hand: one row of the ledger with another period.
+    one = ledger.where("YEARMONTH = '202405' AND CHANNEL = 'WEB SEARCH' AND CATEGORY = 'MASS_PORTFOLIO_ACTUAL'").limit(1)
+    both = ledger.unionByName(one.withColumn("YEARMONTH", F.lit(period)))
+    assert both.count() == ledger.count() + 1
+    assert sorted(map(str, models.whole_history(both).collect())) == sorted(map(str, models.whole_history(ledger).collect()))
+
+
 def test_anomaly_scores_match_direct_computation(spark, sf_small):
     got = models.gain_anomaly_scores(spark, sf_small).toPandas()
     assert (got.Swimlane == "UNALLOCATED").any()

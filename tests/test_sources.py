@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import extract_files as file_ops
 from ledgerlens.sources import extract_files, sinks, warehouses
+from ledgerlens.sources.tables import TABLE_SCHEMAS
 
 # Made-up connection settings for the test; no real account or password.
 SETTINGS = {
@@ -180,3 +181,14 @@ def test_monthly_job_takes_its_extracts_from_the_warehouses(spark, sf_small, tmp
     outputs = {r[0] for r in publish_actuals(spark, extracts, str(tmp_path / "out")).collect()}
     assert asked == ["snowflake", "sqlserver"]
     assert outputs == {"mtm_usage_snowflake", "mtm_rollup_actuals", "allocation_swimlanes", "qc_report"}
+
+
+def test_extract_labels_are_not_trimmed_and_line_breaks_do_not_parse(spark):
+    # Made-up extract rows: a padded label, a count followed by a line break, a padded count.
+    rows = [("a.csv", "2025", "07", " DM", "RES", "B_MASS_MTM", "1", " 5", "0", "0", "0", "6.0"),
+            ("b.csv", "2025", "7", "DM", "RES", "B_MASS_MTM", "1", "5", "0", "0", "0", "6"),
+            ("b.csv", "2025", "7", "DM", "RES", "B_MASS_MTM", "1", "5\n", "0", "0", "0", "6")]
+    raw = spark.createDataFrame(rows, TABLE_SCHEMAS["usage_extracts"])
+    found = {(r["MassActualChannel"], r["MatrixChannel"], r["GainCount"]) for r in file_ops.consolidate(raw).collect()}
+    assert found == {(" DM", "Unknown", 5), ("DM", "DM", 5)}
+    assert [r["unparsed_columns"] for r in file_ops.quarantine_report(raw).collect()] == [["Gains"]]
