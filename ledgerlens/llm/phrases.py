@@ -6,8 +6,9 @@ rows in both; the column of preceding words in one index gives all its extension
 their counts, and the other index those to the right. All phrases of a shard are extended at once.
 
 A phrase is only as common as the pairs of words in it, and most pairs are rare. So shards first report
-hashes of their pairs. Those that are common over all shards are marked in a bitmap of fixed size, and only
-phrases made of marked pairs are counted by their words. Equal hashes can mark too much, never too little.
+hashes of their pairs. Those that are common over all shards are marked in a bitmap of fixed size. Phrases of
+three words made of marked pairs are hashed and marked the same way, and only marked phrases are then counted
+by their words. Equal hashes can mark too much, never too little.
 """
 
 from __future__ import annotations
@@ -94,12 +95,15 @@ class PhraseCounter:
         return wanted[pair[third > 0]], third[third > 0], often[third > 0]
 
 
-def pair_hashes(lang: str, names: Sequence[bytes], first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """A number for each pair of words of a language, the same in every shard."""
+def phrase_hashes(lang: str, names: Sequence[bytes], *phrase: np.ndarray) -> np.ndarray:
+    """A number for each phrase of a language, the same in every shard; ``phrase`` has the first words, the second
+    ones and so on."""
     word = np.fromiter(map(xxhash.xxh64_intdigest, names), np.uint64, len(names))
-    mixed = (word[first] ^ np.uint64(xxhash.xxh64_intdigest(lang))) * np.uint64(0x9E3779B97F4A7C15)
-    mixed = ((mixed ^ (mixed >> np.uint64(29))) + word[second]) * np.uint64(0xC2B2AE3D27D4EB4F)
-    return (mixed ^ (mixed >> np.uint64(32))).view(np.int64)
+    mixed = np.full(len(phrase[0]), xxhash.xxh64_intdigest(lang), np.uint64)
+    for place in phrase:
+        mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + word[place]
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return (mixed ^ (mixed >> np.uint64(29))).view(np.int64)
 
 
 def _parts(text: bytes) -> Iterator[bytes]:
@@ -133,19 +137,45 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
     yield from held.items()
 
 
-def _hash_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for lang, texts in _shards(batches):
-        sequence, names = word_numbers(texts)
-        found = PhraseCounter(sequence)
-        hashes = pair_hashes(lang, names, found.first, found.second)
-        yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(found.pairs, pa.int64())], names=["pair", "count"])
+def _phrases(lang: str, texts: list[bytes], marks: Sequence[np.ndarray]) -> tuple[list[bytes], np.ndarray, list[tuple[np.ndarray, ...]]]:
+    """A shard's words and their counts, then its pairs and phrases of three words: their counts and words.
+
+    Of each length only phrases whose hashes ``marks`` has are kept, and only lengths up to one more than
+    ``marks`` are looked for.
+    """
+    sequence, names = word_numbers(texts)
+    found = PhraseCounter(sequence)
+    pairs = found.pairs, found.first, found.second
+    if not marks:
+        return names, found.words, [pairs]
+    kept = np.flatnonzero(_marked(marks[0], phrase_hashes(lang, names, *pairs[1:])))
+    pair, third, often = found.triples(kept)
+    triples = often, found.first[pair], found.second[pair], third
+    common = _marked(marks[0], phrase_hashes(lang, names, *triples[2:]))
+    if len(marks) > 1:
+        common &= _marked(marks[1], phrase_hashes(lang, names, *triples[1:]))
+    return names, found.words, [tuple(x[kept] for x in pairs), tuple(x[common] for x in triples)]
+
+
+Run = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def _hash_longest(marks: Sequence[Broadcast]) -> Run:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, texts in _shards(batches):
+            names, _, found = _phrases(lang, texts, [m.value for m in marks])
+            count, *phrase = found[-1]
+            yield pa.RecordBatch.from_arrays([pa.array(phrase_hashes(lang, names, *phrase)), pa.array(count, pa.int64())], names=["phrase", "a"])
+
+    return run
 
 
-def common_pairs(source: DataFrame, least_count: int) -> np.ndarray:
-    """A bitmap of the hashes, modulo its size, of all pairs of words that occur ``least_count`` times or more."""
-    common = source.mapInArrow(_hash_pairs, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("n"))
-    bit = F.pmod("pair", F.lit(COMMON_BITS)) + 1
-    blocks = common.where(F.col("n") >= least_count).groupBy(F.bitmap_bucket_number(bit).alias("block"))
+def common_phrases(source: DataFrame, marks: Sequence[Broadcast], least_count: int) -> np.ndarray:
+    """A bitmap of the hashes, modulo its size, of all phrases one word longer than those of the last of ``marks``
+    that occur ``least_count`` times or more; of all pairs if there are no ``marks`` yet."""
+    common = source.mapInArrow(_hash_longest(marks), "phrase long, a long").groupBy("phrase").agg(F.sum("a").alias("a"))
+    bit = F.pmod("phrase", F.lit(COMMON_BITS)) + 1
+    blocks = common.where(F.col("a") >= least_count).groupBy(F.bitmap_bucket_number(bit).alias("block"))
     bitmap = np.zeros((COMMON_BITS // BLOCK_BITS, BLOCK_BITS // 8), np.uint8)
     for block, bits in blocks.agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit))).toLocalIterator():
         bitmap[block - 1] = np.frombuffer(bits, np.uint8)
@@ -157,24 +187,15 @@ def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _count_common(bitmap: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _count_common(marks: Sequence[Broadcast]) -> Run:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, texts in _shards(batches):
-            sequence, names = word_numbers(texts)
-            found = PhraseCounter(sequence)
-            wanted = np.flatnonzero(_marked(bitmap.value, pair_hashes(lang, names, found.first, found.second)))
-            pair, third, often = found.triples(wanted)
-            common = _marked(bitmap.value, pair_hashes(lang, names, found.second[pair], third))
-            pair, third, often = pair[common], third[common], often[common]
+            names, words, longer = _phrases(lang, texts, [m.value for m in marks])
             known = pa.array(names, pa.binary()).cast(pa.string())
-            used = np.flatnonzero(found.words[1:]) + 1
-            for count, *phrase in (
-                (found.words[used], used),
-                (found.pairs[wanted], found.first[wanted], found.second[wanted]),
-                (often, found.first[pair], found.second[pair], third),
-            ):
-                words = [known.take(pa.array(w)) for w in phrase] + [pa.nulls(len(count), pa.string())] * (3 - len(phrase))
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(count), pa.string()), *words, pa.array(count, pa.int64())], names=["lang", *WORDS, "a"])
+            used = np.flatnonzero(words[1:]) + 1
+            for count, *phrase in ((words[used], used), *longer):
+                text = [known.take(pa.array(w)) for w in phrase] + [pa.nulls(len(count), pa.string())] * (3 - len(phrase))
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(count), pa.string()), *text, pa.array(count, pa.int64())], names=["lang", *WORDS, "a"])
 
     return run
 
@@ -200,8 +221,10 @@ def find_phrases(
     empty table gives an empty one.
     """
     source = df.select(F.coalesce(F.col(lang), F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col(text).alias("text")).where("text is not null")
-    common = df.sparkSession.sparkContext.broadcast(common_pairs(source, least_count))
-    found = source.mapInArrow(_count_common(common), "lang string, first string, second string, third string, a long")
+    marks: list[Broadcast] = []
+    for _ in range(2):
+        marks.append(df.sparkSession.sparkContext.broadcast(common_phrases(source, tuple(marks), least_count)))
+    found = source.mapInArrow(_count_common(marks), "lang string, first string, second string, third string, a long")
     counted = found.groupBy("lang", *WORDS).agg(F.sum("a").alias("a"))
     counted = written(counted.where((F.col("a") >= least_count) | F.col("second").isNull()), "phrases")
 
