@@ -88,3 +88,8 @@ def period_start(year: Column | str, month: Column | str) -> Column:
     return F.make_timestamp(
         _col(year), _col(month), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")
     )
+
+
+def utc_day(time: str) -> Column:
+    """Days from 1970-01-01 to the UTC day of a timestamp, whatever the session's time zone."""
+    return F.floor(F.unix_seconds(time) / 86400)

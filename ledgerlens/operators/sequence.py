@@ -1,82 +1,33 @@
 """Pairing each row with the next row of the same key, balanced even for a very hot key.
 
-A window partitioned by the key would send all of one key's rows to one task. Instead, rows
-are range-partitioned on the full sort order (key, then order columns), so Spark's sampled
-range bounds split a hot key across many partitions. Within each range partition a window
-pairs consecutive rows; the last row of each partition is then paired with the first row of
-the next non-empty partition through a boundary table holding each partition's first and
-last row.
-
-The boundary table has one row per range partition, so it is broadcast: its size is bounded
-by the partition count, not by the data.
+A window over the key alone would sort all of one key's rows in one task. Here rows are paired within
+blocks of a key, such as its days. Only the first row of each block then meets the other blocks of its
+key, so one task sees at most as many rows of a key as the key has blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.sources import sinks
-
 
-def next_in_key(
-    df: DataFrame,
-    key: str,
-    order: Sequence[str],
-    carry: Sequence[str],
-    partitions: int | None = None,
-) -> DataFrame:
+def next_in_key(df: DataFrame, key: str, order: Sequence[str], carry: Sequence[str], block: Column) -> DataFrame:
     """Rows of ``df`` with ``next_<c>`` for each ``c`` in ``carry``, taken from the next row
-    of the same ``key`` in ``order`` (null for a key's last row).
+    of the same ``key`` in ``order`` (null for a key's last row and for rows without a key).
 
-    ``order`` must make rows unique within a key.
+    ``order`` must make rows unique within a key, and ``block`` must never fall along it.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [key, *order]
-    # Partition ids are computed once and checkpointed, so the pairing and the boundary
-    # table below see the same partitions even if a stage is recomputed.
-    ranged = sinks.materialize(
-        df.repartitionByRange(n, *sort_cols).withColumn("_pid", F.spark_partition_id())
-    )
-    w = Window.partitionBy("_pid").orderBy(*sort_cols)
-    within = ranged.select(
-        "*",
-        F.lead(key).over(w).alias("_next_key"),
-        *[F.lead(c).over(w).alias(f"next_{c}") for c in carry],
-    )
-    # Boundary table: the first and last row of every range partition.
-    row = F.struct(*[F.col(c) for c in sort_cols], *[F.col(c).alias(f"_c_{c}") for c in carry if c not in sort_cols])
-    bounds = ranged.groupBy("_pid").agg(
-        F.min_by(row, F.struct(*sort_cols)).alias("_first"),
-        F.max_by(row, F.struct(*sort_cols)).alias("_last"),
-    )
-    following = Window.orderBy("_pid")
-    bounds = bounds.select(
-        "_pid",
-        F.col(f"_last.{key}").alias("_last_key"),
-        *[F.col(f"_last.{c}").alias(f"_last_{c}") for c in order],
-        F.lead(F.col("_first")).over(following).alias("_succ"),
+    rows = df.withColumn("_block", block)
+    carried = F.struct(*carry)
+    within = Window.partitionBy(key, "_block").orderBy(*order)
+    firsts = rows.groupBy(key, "_block").agg(F.min_by(carried, F.struct(*order)).alias("_first"))
+    across = Window.partitionBy(key).orderBy("_block")
+    following = firsts.select(
+        F.col(key).alias("_key"), F.col("_block").alias("_at"), F.lead("_first").over(across).alias("_after")
     )
-    cross = bounds.select(
-        "_pid",
-        *[F.col(f"_last_{c}").alias(f"_b_{c}") for c in order],
-        F.when(F.col("_succ")[key] == F.col("_last_key"), F.lit(True)).alias("_joins"),
-        *[
-            F.col("_succ")[c if c in sort_cols else f"_c_{c}"].alias(f"_b_next_{c}")
-            for c in carry
-        ],
-    ).where("_joins")
-    cond = within["_pid"] == cross["_pid"]
-    for c in order:
-        cond = cond & (within[c] == cross[f"_b_{c}"])
-    joined = within.join(F.broadcast(cross), cond, "left")
-    out_cols = [within[c] for c in df.columns]
-    nexts = [
-        F.when(within["_next_key"] == within[key], within[f"next_{c}"])
-        .otherwise(cross[f"_b_next_{c}"])
-        .alias(f"next_{c}")
-        for c in carry
-    ]
-    return joined.select(*out_cols, *nexts)
+    paired = rows.withColumn("_next", F.lead(carried).over(within))
+    same_block = (F.col(key) == F.col("_key")) & F.col("_block").eqNullSafe(F.col("_at"))
+    found = F.when(F.col(key).isNotNull(), F.coalesce("_next", "_after"))
+    return paired.join(following, same_block, "left").select(*df.columns, *[found[c].alias(f"next_{c}") for c in carry])

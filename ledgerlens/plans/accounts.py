@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import accounts as acct_ops
 from ledgerlens.operators import allocation as alloc_ops
-from ledgerlens.operators import retention
+from ledgerlens.operators import retention, wrong_tax
 from ledgerlens.plans.actuals import MATRIX_CHANNEL_CASE_SQL, TERM_MTM_CASE_SQL
 from ledgerlens.sources import tables
 
@@ -23,6 +23,7 @@ REPORTS = (
     "account_determination_changes",
     "usage_band_migration",
     "account_retention_by_channel",
+    "usage_under_wrong_tax",
 )
 
 
@@ -109,6 +110,14 @@ def account_retention_by_channel(spark: SparkSession, data_dir: str) -> DataFram
     return retention.retention(current_accounts(spark, data_dir), tables.meter_reads(spark, data_dir))
 
 
+def usage_under_wrong_tax(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metered usage that fell under a missing or disallowed tax determination, so that those bills can be
+    corrected."""
+    return wrong_tax.usage_under_wrong_tax(
+        tables.accounts(spark, data_dir), tables.meter_reads(spark, data_dir), tables.read_table(spark, data_dir, "tax_rules")
+    )
+
+
 # --- Reference SQL -----------------------------------------------------------------------
 
 CURRENT_ACCOUNTS_SQL = """SELECT DISTINCT a.* FROM acquired_accounts AS a
@@ -211,3 +220,26 @@ SELECT c.YearLook, c.MonthLook, c.MatrixChannel, c.TermMTM, CAST(c.months_since
 FROM c LEFT JOIN t ON c.YearLook = t.YearLook AND c.MonthLook = t.MonthLook AND c.MatrixChannel = t.MatrixChannel
   AND c.TermMTM = t.TermMTM AND t.tenure >= c.months_since
 GROUP BY c.YearLook, c.MonthLook, c.MatrixChannel, c.TermMTM, c.months_since, c.accounts"""
+
+USAGE_UNDER_WRONG_TAX_SQL = """WITH v AS (
+  SELECT DISTINCT AccountId, updated_at, ProductType, AccountDetermination FROM acquired_accounts
+  WHERE updated_at IS NOT NULL),
+r AS (SELECT DISTINCT ON (read_id) * FROM meter_reads),
+dated AS (
+  SELECT r.read_id, coalesce(
+      max(v.updated_at) FILTER (WHERE v.updated_at < timezone('UTC', CAST(r.read_end AS TIMESTAMP))),
+      min(v.updated_at)) AS updated_at
+  FROM r JOIN v ON v.AccountId = r.AccountId GROUP BY r.read_id),
+judged AS (
+  SELECT v.*, CASE WHEN ProductType IS NULL OR AccountDetermination IS NULL THEN 'MISSING'
+    WHEN EXISTS (SELECT 1 FROM tax_rules AS t WHERE t.ProductType = v.ProductType
+                 AND t.AccountDetermination = v.AccountDetermination) THEN 'OK'
+    ELSE 'MISMATCH' END AS Status
+  FROM v)
+SELECT j.AccountId, j.updated_at, j.ProductType, j.AccountDetermination, j.Status,
+  CAST(count(*) AS BIGINT) AS reads, CAST(sum(r.UsageKWh) AS BIGINT) AS kwh,
+  min(r.read_start) AS first_start, max(r.read_end) AS last_end
+FROM r JOIN dated AS d ON d.read_id = r.read_id
+JOIN judged AS j ON j.AccountId = r.AccountId AND j.updated_at = d.updated_at
+WHERE j.Status <> 'OK'
+GROUP BY ALL"""

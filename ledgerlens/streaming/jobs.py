@@ -2,16 +2,19 @@
 up to date as rows land.
 
 Each job is a Structured Streaming query with a checkpoint (offsets, commits and aggregation
-state), so a restart resumes where it stopped without losing or double counting rows. State
-is kept by Spark's streaming aggregations; results are upserted into change-log tables by
-``foreachBatch``. No watermark is set: rows arriving months late still count, in their own
-period.
+state), so a restart resumes where it stopped without losing or double counting rows. No watermark
+is set: rows arriving months late still count, in their own period.
+
+Tables bounded by periods and segments are published whole after each batch. Tables with a row for each
+account grow with the business, so a batch appends only the accounts it changed, and readers take each
+account's latest row. They never hold more rows than the stream has delivered.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,15 +26,11 @@ from ledgerlens.operators import rollup as rollup_ops
 from ledgerlens.operators import usage as usage_ops
 from ledgerlens.operators.classify import classify_segments
 from ledgerlens.operators.scope import DEFAULT_SCOPE, LedgerScope, rows_in_scope
-from ledgerlens.streaming.changelog import BATCH, ChangeLog
+from ledgerlens.sources import sinks
 
-SOURCE_USAGE_RAW = (
-    "source_system string, YEARMONTH string, CHANNEL string, ESID_PREMISE string, "
-    "CUSTOMER_FLAG string, BegCount bigint, Gains bigint, RollIn bigint, RollOut bigint, "
-    "Loss bigint, EndCount bigint, YearLook int, MonthLook int"
-)
 LATE_LOADS = "source_system string, YearLook int, MonthLook int, rows bigint, late_rows bigint, late_gain bigint"
 METER_USAGE = "AccountId bigint, reads bigint, kwh bigint, days bigint"
+ACCOUNT_ARRIVALS = f"{schemas.ACCOUNTS}, batch bigint"
 
 
 def read_stream(spark: SparkSession, path: str, ddl: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -51,26 +50,31 @@ def _start(
     return writer.start()
 
 
-# --- Gain rollup ---------------------------------------------------------------------------
-
-PERIOD = ["YearLook", "MonthLook"]
+def _publish(df: DataFrame, location: str, name: str) -> None:
+    """Make ``df`` the current table ``name``; readers see the previous one until it is complete."""
+    out = sinks.OutputSet(df.sparkSession, location)
+    out.write(name, df, "parquet")
+    out.publish()
 
 
-def _usage_log(spark: SparkSession, location: str) -> ChangeLog:
-    keys = ["source_system", "YEARMONTH", "CHANNEL", "ESID_PREMISE", "CUSTOMER_FLAG", *PERIOD]
-    return ChangeLog(spark, f"{location}/usage", SOURCE_USAGE_RAW, keys, partition_by=PERIOD)
+def _published(spark: SparkSession, location: str, name: str, ddl: str) -> DataFrame:
+    """The current table ``name``, empty before the first batch."""
+    if sinks.published_run(spark, location) is None:
+        return spark.createDataFrame([], ddl)
+    return sinks.read_published(spark, location, name)
 
 
-def _rollup_log(spark: SparkSession, location: str) -> ChangeLog:
-    return ChangeLog(spark, f"{location}/rollup", schemas.ROLLUP, list(rules.ROLLUP_KEYS), partition_by=PERIOD)
+def _appended(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """All rows appended to a table, none before the first batch."""
+    try:
+        return spark.read.schema(ddl).parquet(path)
+    except AnalysisException as error:
+        if not sinks.is_missing_path(error):
+            raise
+        return spark.createDataFrame([], ddl)
 
 
-def _in_periods(periods: list[tuple]):
-    """Filter on (YearLook, MonthLook) pairs, null-safe, that prunes period folders."""
-    test = F.lit(False)
-    for y, m in periods:
-        test = test | (F.col("YearLook").eqNullSafe(F.lit(y).cast("int")) & F.col("MonthLook").eqNullSafe(F.lit(m).cast("int")))
-    return test
+# --- Gain rollup ---------------------------------------------------------------------------
 
 
 def start_gain_rollup(
@@ -84,47 +88,30 @@ def start_gain_rollup(
 ) -> StreamingQuery:
     """Keep the consolidated monthly gain rollup under ``location`` current.
 
-    Streaming state holds the per-warehouse usage sums (bounded by periods x segments). Each
-    batch records the usage groups it changed, then recomputes the rollup rows of the
-    affected periods only from the current usage (deduplicated across warehouses exactly as
-    the batch consolidation does) and upserts them by the seven rollup keys.
+    Streaming state holds the per-warehouse usage sums (bounded by periods x segments). Each batch
+    deduplicates them across warehouses exactly as the batch consolidation does, and publishes the
+    rollup anew.
     """
     ledger = read_stream(spark, source, schemas.LEDGER, max_files_per_trigger)
     rows = rows_in_scope(ledger, scope).where(F.col("source_system").isin(*warehouses))
     usage = rows.groupBy("source_system", "YEARMONTH", "CHANNEL", "ESID_PREMISE", "CUSTOMER_FLAG").agg(
         *[F.sum(src).alias(dst) for src, dst in rules.LEDGER_MEASURES.items()]
     )
-    usage_log = _usage_log(spark, location)
-    rollup_log = _rollup_log(spark, location)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.withColumns(
-            {"YearLook": year_look("YEARMONTH"), "MonthLook": month_look("YEARMONTH")}
-        ).persist()
-        try:
-            usage_log.append(changed, batch_id)
-            # The periods a batch touched number at most the calendar months it covers.
-            periods = [tuple(r) for r in changed.select(*PERIOD).distinct().collect()]
-        finally:
-            changed.unpersist()
-        if not periods:
-            return
-        touched = usage_log.current(_in_periods(periods))
-        rollup = rollup_ops.monthly_rollup(classify_segments(usage_ops.union_dedupe(touched)))
-        rollup_log.append(rollup, batch_id)
-
-    return _start(usage, handle, f"{location}/_checkpoint", "update", available_now)
+    def handle(sums: DataFrame, batch_id: int) -> None:
+        dated = sums.withColumns({"YearLook": year_look("YEARMONTH"), "MonthLook": month_look("YEARMONTH")})
+        rollup = rollup_ops.monthly_rollup(classify_segments(usage_ops.union_dedupe(dated)))
+        _publish(rollup, location, "rollup")
+
+    return _start(usage, handle, f"{location}/_checkpoint", "complete", available_now)
 
 
 def current_gain_rollup(spark: SparkSession, location: str) -> DataFrame:
-    return rollup_ops.sort_nulls_last(_rollup_log(spark, location).current(), rules.ROLLUP_KEYS)
+    return rollup_ops.sort_nulls_last(_published(spark, location, "rollup", schemas.ROLLUP), rules.ROLLUP_KEYS)
 
 
 # --- Late loads ----------------------------------------------------------------------------
 
-def _late_log(spark: SparkSession, location: str) -> ChangeLog:
-    return ChangeLog(spark, f"{location}/late_loads", LATE_LOADS, ["source_system", "YearLook", "MonthLook"])
-
 
 def start_late_loads(
     spark: SparkSession,
@@ -156,19 +143,18 @@ def start_late_loads(
         F.count(F.when(F.col("_late"), F.lit(1))).cast("bigint").alias("late_rows"),
         F.coalesce(F.sum(F.when(F.col("_late"), F.col("GAIN"))), F.lit(0)).cast("bigint").alias("late_gain"),
     )
-    log = _late_log(spark, location)
-    return _start(counts, log.append, f"{location}/_checkpoint", "update", available_now)
 
+    def handle(current: DataFrame, batch_id: int) -> None:
+        _publish(current, location, "late_loads")
 
-def current_late_loads(spark: SparkSession, location: str) -> DataFrame:
-    return _late_log(spark, location).current()
+    return _start(counts, handle, f"{location}/_checkpoint", "complete", available_now)
 
 
-# --- Meter usage ---------------------------------------------------------------------------
+def current_late_loads(spark: SparkSession, location: str) -> DataFrame:
+    return _published(spark, location, "late_loads", LATE_LOADS)
 
-def _meter_log(spark: SparkSession, location: str) -> ChangeLog:
-    return ChangeLog(spark, f"{location}/meter_usage", METER_USAGE, ["AccountId"])
 
+# --- Meter usage ---------------------------------------------------------------------------
 
 def start_meter_usage(
     spark: SparkSession,
@@ -188,19 +174,21 @@ def start_meter_usage(
         F.sum("UsageKWh").cast("bigint").alias("kwh"),
         F.sum("ServiceDays").cast("bigint").alias("days"),
     )
-    log = _meter_log(spark, location)
-    return _start(per_account, log.append, f"{location}/_checkpoint", "update", available_now)
 
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("append").parquet(f"{location}/meter_usage")
 
-def current_meter_usage(spark: SparkSession, location: str) -> DataFrame:
-    return _meter_log(spark, location).current().withColumn("annual_mwh", acct_ops.annual_mwh())
+    return _start(per_account, handle, f"{location}/_checkpoint", "update", available_now)
 
 
-# --- Account upserts -----------------------------------------------------------------------
+def current_meter_usage(spark: SparkSession, location: str) -> DataFrame:
+    """Usage of each account. Its reads only grow in number, so the row with most reads is the latest."""
+    rows = _appended(spark, f"{location}/meter_usage", METER_USAGE)
+    latest = acct_ops.latest_versions(rows, "AccountId", "reads", schemas.column_names(METER_USAGE))
+    return latest.withColumn("annual_mwh", acct_ops.annual_mwh())
 
-def _account_log(spark: SparkSession, location: str) -> ChangeLog:
-    return ChangeLog(spark, f"{location}/accounts", schemas.ACCOUNTS, ["AccountId"], ["updated_at", BATCH])
 
+# --- Account upserts -----------------------------------------------------------------------
 
 def start_account_upserts(
     spark: SparkSession,
@@ -215,16 +203,19 @@ def start_account_upserts(
     the version with the greatest updated_at, so older or repeated versions change nothing.
     """
     versions = read_stream(spark, source, schemas.ACCOUNTS, max_files_per_trigger)
-    log = _account_log(spark, location)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log.append(acct_ops.current_accounts(batch), batch_id)
+        latest = acct_ops.current_accounts(batch).withColumn("batch", F.lit(batch_id).cast("bigint"))
+        latest.write.mode("append").parquet(f"{location}/accounts")
 
     return _start(versions, handle, f"{location}/_checkpoint", "append", available_now)
 
 
 def current_accounts(spark: SparkSession, location: str) -> DataFrame:
-    return _account_log(spark, location).current()
+    """Each account's version with the greatest updated_at; of equal ones, the first to arrive."""
+    rows = _appended(spark, f"{location}/accounts", ACCOUNT_ARRIVALS)
+    place = F.when(F.col("updated_at").isNotNull(), F.struct("updated_at", -F.col("batch")))
+    return acct_ops.latest_versions(rows.withColumn("_place", place), "AccountId", "_place", acct_ops.ACCOUNT_COLUMNS)
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import schemas
 from ledgerlens.operators import accounts as account_ops
-from ledgerlens.operators import meters, mirrors, models, performance, retention
+from ledgerlens.operators import meters, mirrors, models, performance, retention, wrong_tax
 from ledgerlens.plans import accounts as account_reports
 from ledgerlens.plans import runs
 from ledgerlens.sources import sinks, tables
@@ -150,3 +150,32 @@ def test_customer_level_run_without_rows_lists_four_tables(spark, odd_dir, tmp_p
     rules, bands = (tables.read_table(spark, odd_dir, n) for n in ("tax_rules", "usage_bands"))
     counts = runs.customer_level(spark, tables.accounts(spark, odd_dir).where("false"), reads, rules, bands, str(tmp_path / "none"))
     assert sorted(r["rows"] for r in counts.collect()) == [0, 0, 0, 0]
+
+
+def test_reads_fall_under_the_version_of_their_day(spark):
+    def version(account, time, product, tax):
+        return (account, 2025, 1, "DM", None, None, None, None, tax, None, product, 1, time)
+
+    versions = [
+        version(1, T(2025, 1, 10), "RES", "TAX_COMM"),  # from the very start of a day: holds from the next day on
+        version(1, T(2025, 2, 1, 12), "RES", "TAX_RES"),
+        version(1, T(2025, 2, 1, 18), None, "TAX_RES"),
+        version(2, T(2025, 3, 1), "COMM", None),
+        version(3, T(2025, 3, 1), "RES", "TAX_COMM"),  # without reads
+    ]
+    accounts = spark.createDataFrame(versions + versions[:2], schemas.ACCOUNTS)
+    reads = [
+        (1, 1, D(2024, 12, 1), D(2025, 1, 5), 10),  # before the first version
+        (2, 1, D(2025, 1, 5), D(2025, 2, 1), 20),
+        (3, 1, D(2025, 2, 1), D(2025, 2, 2), None),
+        (4, 2, D(2025, 2, 1), D(2025, 3, 1), -5),
+        (5, 9, D(2025, 2, 1), D(2025, 3, 1), 7),  # unknown account
+    ]
+    rules = spark.createDataFrame([(1, "RES", "TAX_RES")], tables.TABLE_SCHEMAS["tax_rules"])
+    found = wrong_tax.usage_under_wrong_tax(accounts, _reads(spark, reads + reads[:2]), rules)
+    rows = [(r["AccountId"], r["Status"], r["reads"], r["kwh"], r["first_start"], r["last_end"]) for r in found.orderBy("AccountId", "updated_at").collect()]
+    assert rows == [
+        (1, "MISMATCH", 2, 30, D(2024, 12, 1), D(2025, 2, 1)),
+        (1, "MISSING", 1, None, D(2025, 2, 1), D(2025, 2, 2)),
+        (2, "MISSING", 1, -5, D(2025, 2, 1), D(2025, 3, 1)),
+    ]

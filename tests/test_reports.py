@@ -34,6 +34,7 @@ CASES = [
     (accounts.allocation_extended, accounts.ALLOCATION_EXTENDED_SQL),
     (accounts.tax_determination_audit, accounts.TAX_DETERMINATION_AUDIT_SQL),
     (accounts.account_retention_by_channel, accounts.ACCOUNT_RETENTION_BY_CHANNEL_SQL),
+    (accounts.usage_under_wrong_tax, accounts.USAGE_UNDER_WRONG_TAX_SQL),
     (actuals.resolve_mirrored_gains, actuals.RESOLVE_MIRRORED_GAINS_SQL),
     (actuals.mirror_conflict_rows, actuals.MIRROR_CONFLICT_ROWS_SQL),
     (allocation.extend_swimlanes_by_account_mix, allocation.EXTEND_SWIMLANES_BY_ACCOUNT_MIX_SQL),

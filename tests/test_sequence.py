@@ -1,17 +1,20 @@
-"""Next-row pairing across range partitions, including one very hot key."""
+"""Next-row pairing across blocks of a key, including one very hot key."""
 
 import random
 
+from pyspark.sql import functions as F
+
 from ledgerlens.operators.sequence import next_in_key
 
 
 def test_next_in_key_matches_sorted_pairs_with_hot_key(spark):
     rng = random.Random(7)
-    # Made-up rows: key 1 holds most rows, so it spans many range partitions.
+    # Made-up rows: key 1 holds most rows, spread over a hundred blocks.
     rows = [(1, rng.randrange(10_000), i) for i in range(3000)]
     rows += [(k, rng.randrange(100), 10_000 + i) for i, k in enumerate(rng.choices(range(2, 40), k=600))]
     df = spark.createDataFrame(rows, "k long, t long, id long")
-    got = {r["id"]: r["next_id"] for r in next_in_key(df, "k", ["t", "id"], ["id", "t"], partitions=16).collect()}
+    paired = next_in_key(df, "k", ["t", "id"], ["id", "t"], F.floor(F.col("t") / 100))
+    got = {r["id"]: r["next_id"] for r in paired.collect()}
     expected = {}
     by_key = {}
     for k, t, i in rows:
@@ -21,3 +24,14 @@ def test_next_in_key_matches_sorted_pairs_with_hot_key(spark):
         for (t, i), nxt in zip(items, items[1:] + [None]):
             expected[i] = None if nxt is None else nxt[1]
     assert got == expected
+
+
+def test_rows_without_key_or_order_and_no_job_while_planning(spark):
+    # Made-up rows: a missing time comes first, and rows without a key have no next row.
+    rows = [(1, None, 1), (1, 5, 2), (1, 900, 3), (None, 5, 4), (None, 6, 5), (2, 7, 6)]
+    df = spark.createDataFrame(rows, "k long, t long, id long")
+    sc = spark.sparkContext
+    sc.setJobGroup("pairing-plan", "planning only")
+    paired = next_in_key(df, "k", ["t", "id"], ["id"], F.floor(F.col("t") / 100))
+    assert not sc.statusTracker().getJobIdsForGroup("pairing-plan")
+    assert {r["id"]: r["next_id"] for r in paired.collect()} == {1: 2, 2: 3, 3: None, 4: None, 5: None, 6: None}
