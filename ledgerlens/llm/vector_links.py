@@ -1,9 +1,12 @@
 """Links vectors of high cosine similarity through learned binary codes.
 
 Iterative quantisation finds a rotation under which the signs of the coordinates are balanced and
-lose little. Several such rotations, each from another random start, give one long code. Slices of
-the code are the keys of Hamming tables: vectors that share a slice, and whose whole codes
-differ in few bits, are candidates. The original vectors decide.
+lose little. Several such rotations, each from another random start, give one long code, of the same
+length for vectors of any length. Slices of the code are the keys of Hamming tables: vectors that share a
+slice, and whose codes differ in few bits, are candidates. The original vectors decide.
+
+Slices grow with the logarithm of the table, so that unlike vectors rarely share one, and the number of
+tables with them, so that similar vectors still do.
 """
 
 from __future__ import annotations
@@ -22,8 +25,13 @@ from ledgerlens.llm.scratch import written
 COSINE = 0.95
 #: Vectors that the rotations are learned from; all vectors are indexed.
 TRAINING_VECTORS = 10_000
-ROTATIONS, ITERATIONS = 8, 20
-SLICE_BITS = 16
+ITERATIONS = 20
+#: Chance that a pair at the threshold shares a slice in some table.
+RECALL = 0.998
+#: Bits of the code that are compared.
+CODE_BITS = 512
+#: Share of bits in which vectors at the threshold differ: their angle.
+DIFFERING = np.arccos(COSINE) / np.pi
 
 
 def learn_rotation(sample: np.ndarray, rng: np.random.Generator, iterations: int = ITERATIONS) -> np.ndarray:
@@ -36,6 +44,18 @@ def learn_rotation(sample: np.ndarray, rng: np.random.Generator, iterations: int
     return rotation
 
 
+def slice_plan(rows: int) -> tuple[int, int]:
+    """Number of tables and bits of a slice for a table of so many rows."""
+    width = max(14, rows.bit_length() + 1)
+    return int(np.ceil(np.log(1 - RECALL) / np.log1p(-((1 - DIFFERING) ** width)))), width
+
+
+def hyperplanes(vectors: np.ndarray, bits: int, rng: np.random.Generator) -> np.ndarray:
+    """The columns of as many learned rotations as give ``bits`` bits."""
+    rotations = -(-bits // vectors.shape[1])
+    return np.hstack([learn_rotation(vectors, rng) for _ in range(rotations)])[:, :bits]
+
+
 def unit_vectors(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Unit vectors in double precision, and the rows they belong to. Null, empty and zero vectors
     and those with null or non-finite components are left out."""
@@ -65,8 +85,8 @@ def link_vectors(df: DataFrame, row_id: str = "vec_id", vector: str = "embedding
 
     ``n_links`` counts the other rows whose vectors have a cosine of 0.95 or more, and
     ``component_id`` is the smallest id that links lead to. Vectors that are null, empty or zero, or
-    hold null or non-finite components, link with nothing. Vectors of another length than most are
-    compared with those of their own length.
+    hold null or non-finite components, link with nothing. Vectors are compared with those of their own
+    length. Rows may repeat; an empty table gives an empty one.
     """
     source = df.select(F.col(row_id).alias("row_id"), F.col(vector).alias("vector"))
     usable = source.where("vector is not null and size(vector) > 0")
@@ -75,47 +95,45 @@ def link_vectors(df: DataFrame, row_id: str = "vec_id", vector: str = "embedding
     for v in unit_vectors(sample.column(0).combine_chunks())[0]:
         by_size.setdefault(len(v), []).append(v)
     rng = np.random.default_rng(3)
-    learned = {n: np.hstack([learn_rotation(np.stack(v), rng) for _ in range(ROTATIONS)]) for n, v in by_size.items()}
-
-    def rotations(size: int) -> np.ndarray:
-        if size not in learned:  # lengths that the sample misses keep their random start
-            own = np.random.default_rng(size)
-            learned[size] = np.hstack([learn_rotation(np.zeros((0, size)), own) for _ in range(ROTATIONS)])
+    tables, width = slice_plan(source.count())
+    bits = max(CODE_BITS, tables * width)
+    learned = {n: hyperplanes(np.stack(v), bits, rng) for n, v in by_size.items() if len(v) >= n}
+    place = np.int64(1) << np.arange(width, dtype=np.int64)
+
+    def planes(size: int) -> np.ndarray:
+        if size not in learned:  # too rare in the sample to learn from: random rotations
+            learned[size] = hyperplanes(np.zeros((0, size)), bits, np.random.default_rng(size))
         return learned[size]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names: list[bytes | None] = [None] * batch.num_rows
             codes: list[bytes | None] = [None] * batch.num_rows
+            slices: list[np.ndarray | None] = [None] * batch.num_rows
             found, at = unit_vectors(batch.column("vector"))
             sizes = np.array([len(v) for v in found])
             for size in np.unique(sizes):
                 own = np.flatnonzero(sizes == size)
                 x = np.stack([found[i] for i in own])
-                bits = np.packbits(x @ rotations(int(size)) >= 0, axis=1)
-                for i, v, code in zip(at[own], x, bits, strict=True):
+                signs = x @ planes(int(size)) >= 0
+                keys = signs[:, : tables * width].reshape(len(x), tables, width) @ place
+                for i, v, code, key in zip(at[own], x, np.packbits(signs[:, :CODE_BITS], axis=1), keys, strict=True):
                     names[i] = hashlib.blake2b(v.tobytes(), digest_size=16).digest()
-                    codes[i] = code.tobytes()
-            arrays = [batch.column("row_id"), batch.column("vector"), pa.array(names, pa.binary()), pa.array(codes, pa.binary())]
-            yield pa.RecordBatch.from_arrays(arrays, names=["row_id", "vector", "member", "code"])
+                    codes[i], slices[i] = code.tobytes(), key
+            made = [pa.array(names, pa.binary()), pa.array(codes, pa.binary()), pa.array(slices, pa.list_(pa.int64()))]
+            arrays = [batch.column("row_id"), batch.column("vector"), *made]
+            yield pa.RecordBatch.from_arrays(arrays, names=["row_id", "vector", "member", "code", "slices"])
 
     types = {f.name: f.dataType.simpleString() for f in source.schema.fields}
-    coded = written(
-        source.mapInArrow(encode, f"row_id {types['row_id']}, vector {types['vector']}, member binary, code binary"), "codes"
+    made = f"row_id {types['row_id']}, vector {types['vector']}, member binary, code binary, slices array<long>"
+    coded = written(source.mapInArrow(encode, made), "codes")
+    distinct = coded.where("member is not null").groupBy("member").agg(
+        F.first("code").alias("code"), F.first("slices").alias("slices"), F.first("vector").alias("payload")
     )
-    distinct = coded.where("member is not null").groupBy("member").agg(F.first("code").alias("code"), F.first("vector").alias("payload"))
-    slices = F.posexplode(
-        F.transform(
-            F.sequence(F.lit(0), F.greatest(F.lit(0), F.octet_length("code") * 8 / SLICE_BITS - 1).cast("int")),
-            lambda i: F.substring(F.col("code"), i * (SLICE_BITS // 8) + 1, F.lit(SLICE_BITS // 8)),
-        )
-    ).alias("table", "slice")
-    tables = distinct.select("member", "code", slices)
-    keyed = tables.select(F.xxhash64(F.octet_length("code"), "table", "slice").alias("key"), "member", "code")
-    # Bits differ in proportion to the angle; four deviations more are allowed.
-    bits = ROTATIONS * max(by_size, key=lambda n: len(by_size[n]), default=1)
-    share = np.arccos(COSINE) / np.pi
-    near = int(bits * share + 4 * (bits * share * (1 - share)) ** 0.5)
+    sliced = distinct.select("member", "code", F.size("payload").alias("length"), F.posexplode("slices").alias("table", "slice"))
+    keyed = sliced.select(F.xxhash64("length", "table", "slice").alias("key"), "member", "code")
+    # Four deviations more than the expected number of differing bits are allowed.
+    near = int(CODE_BITS * DIFFERING + 4 * (CODE_BITS * DIFFERING * (1 - DIFFERING)) ** 0.5)
     candidates = written(candidate_links(keyed, differing_bits, near), "candidates")
     out = link_rows(coded.select("row_id", "member"), "row_id", distinct.select("member", "payload"), similar_vectors, candidates)
     return out.withColumnRenamed("row_id", row_id)

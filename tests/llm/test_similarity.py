@@ -54,6 +54,37 @@ def test_vector_join_matches_all_pairs(spark, monkeypatch):
     assert vector_links.link_vectors(df.limit(0)).collect() == []
 
 
+def test_similar_vectors_of_any_length_share_a_slice():
+    for rows, size in ((1_000, 8), (50_000, 8), (50_000, 64), (1_000_000, 256)):
+        tables, width = vector_links.slice_plan(rows)
+        assert rows < 2**width
+        rng = np.random.default_rng(size)
+        one, other = rng.normal(size=(2, 600, size))
+        one /= np.linalg.norm(one, axis=1)[:, None]
+        other -= (one * other).sum(axis=1)[:, None] * one
+        other = 0.951 * one + (1 - 0.951**2) ** 0.5 * other / np.linalg.norm(other, axis=1)[:, None]
+        planes = vector_links.hyperplanes(one, tables * width, rng)
+        equal = ((one @ planes >= 0) == (other @ planes >= 0)).reshape(600, tables, width)
+        assert equal.all(axis=2).any(axis=1).mean() >= 0.98
+
+
+def test_vector_join_with_mixed_lengths(spark):
+    rng = np.random.default_rng(4)
+    vectors, groups = [], []
+    for size in (3, 8, 96, 256):
+        for group in range(10):
+            centre = rng.normal(size=size)
+            centre /= np.linalg.norm(centre)
+            for _ in range(3):
+                vectors.append((centre + rng.normal(size=size) * 0.02 / size**0.5).tolist())
+                groups.append((size, group))
+    df = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    got = {r["vec_id"]: r["component_id"] for r in vector_links.link_vectors(df).collect()}
+    long = [i for i, (size, _) in enumerate(groups) if size >= 96]  # short vectors also meet by chance
+    assert {i: got[i] for i in long} == {i: groups.index(groups[i]) for i in long}
+    assert all(got[i] == got[groups.index(g)] for i, g in enumerate(groups))
+
+
 def test_prefixes_are_shortened_for_recall():
     length = shingle_join.prefix_length(0.8)
     assert 1 - (1 - 0.8**length) ** shingle_join.TREES >= shingle_join.RECALL
