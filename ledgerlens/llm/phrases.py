@@ -6,8 +6,8 @@ rows in both; the column of preceding words in one index gives all its extension
 their counts, and the other index those to the right. All phrases of a shard are extended at once.
 
 A phrase is only as common as the pairs of words in it, and most pairs are rare. So shards first report
-hashes of their pairs. Those that are common over all shards are marked in a bitmap of fixed size. Phrases of
-three words made of marked pairs are hashed and marked the same way, and only marked phrases are then counted
+hashes of their pairs, sorted and packed. They are counted in tables of fixed size, and the common ones are
+marked in a bitmap. Phrases of three words made of marked pairs are hashed and marked the same way, and only marked phrases are then counted
 by their words. Equal hashes can mark too much, never too little.
 """
 
@@ -34,8 +34,9 @@ UNKNOWN_LANGUAGE = "und"
 #: Text in one shard, and in all open shards of a task.
 SHARD_BYTES, OPEN_BYTES = 4 << 20, 12 << 20
 
-#: Bits that mark common pairs, and those in one of Spark's bitmaps.
-COMMON_BITS, BLOCK_BITS = 1 << 27, 1 << 15
+#: A phrase's hash names one of ``RANGES`` tables of ``SLOTS`` counts. Each table marks its common slots in
+#: ``BLOCK_BITS`` bits, so that several slots share a bit.
+RANGES, SLOTS, BLOCK_BITS = 1 << 10, 1 << 23, 1 << 17
 WORDS = ["first", "second", "third"]
 
 #: Piece ends become full stops, so that no word can look like one; A-Z become a-z.
@@ -160,12 +161,68 @@ def _phrases(lang: str, texts: list[bytes], marks: Sequence[np.ndarray]) -> tupl
 Run = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
-def _hash_longest(marks: Sequence[Broadcast]) -> Run:
+def pack_slots(slots: np.ndarray) -> bytes:
+    """Rising slots as the gaps between them, all low bytes first, which compress well."""
+    gaps = np.diff(slots, prepend=0).astype("<u4")
+    return gaps.view(np.uint8).reshape(-1, 4)[:, :3].T.tobytes()
+
+
+def unpack_slots(packed: bytes) -> np.ndarray:
+    low, middle, high = np.frombuffer(packed, np.uint8).reshape(3, -1).astype(np.int64)
+    return np.cumsum(low | middle << 8 | high << 16)
+
+
+def _count_type(least_count: int) -> np.dtype:
+    """Holds the sum of two counts that stop at ``least_count``."""
+    return np.min_scalar_type(2 * least_count)
+
+
+def _hash_longest(marks: Sequence[Broadcast], least_count: int) -> Run:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, texts in _shards(batches):
             names, _, found = _phrases(lang, texts, [m.value for m in marks])
             count, *phrase = found[-1]
-            yield pa.RecordBatch.from_arrays([pa.array(phrase_hashes(lang, names, *phrase)), pa.array(count, pa.int64())], names=["phrase", "a"])
+            if not len(count):
+                continue
+            place = phrase_hashes(lang, names, *phrase) & (RANGES * SLOTS - 1)
+            order = np.argsort(place)
+            place = place[order]
+            new = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
+            count = np.minimum(np.add.reduceat(count[order], new), least_count).astype(_count_type(least_count))
+            table, slot = np.divmod(place[new], SLOTS)
+            starts = np.flatnonzero(np.r_[True, table[1:] != table[:-1]])
+            parts = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(table)], strict=True)]
+            arrays = [
+                pa.array(table[starts], pa.int32()),
+                pa.array([pack_slots(slot[p]) for p in parts], pa.binary()),
+                pa.array([count[p].tobytes() for p in parts], pa.binary()),
+            ]
+            yield pa.RecordBatch.from_arrays(arrays, names=["range", "slots", "counts"])
+
+    return run
+
+
+def _mark_common(least_count: int) -> Run:
+    """For each range, in whose order the rows come, a bitmap of its common slots."""
+
+    def marked(number: int, total: np.ndarray) -> pa.RecordBatch:
+        common = (total >= least_count).reshape(-1, BLOCK_BITS).any(axis=0)
+        bits = np.packbits(common, bitorder="little").tobytes()
+        return pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([bits], pa.binary())], names=["range", "bits"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, total = -1, np.zeros(SLOTS, _count_type(least_count))
+        for batch in batches:
+            for number, slots, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if number != now:
+                    if now >= 0:
+                        yield marked(now, total)
+                        total[:] = 0
+                    now = number
+                at = unpack_slots(slots)
+                total[at] = np.minimum(total[at] + np.frombuffer(counts, total.dtype), least_count)
+        if now >= 0:
+            yield marked(now, total)
 
     return run
 
@@ -173,17 +230,17 @@ def _hash_longest(marks: Sequence[Broadcast]) -> Run:
 def common_phrases(source: DataFrame, marks: Sequence[Broadcast], least_count: int) -> np.ndarray:
     """A bitmap of the hashes, modulo its size, of all phrases one word longer than those of the last of ``marks``
     that occur ``least_count`` times or more; of all pairs if there are no ``marks`` yet."""
-    common = source.mapInArrow(_hash_longest(marks), "phrase long, a long").groupBy("phrase").agg(F.sum("a").alias("a"))
-    bit = F.pmod("phrase", F.lit(COMMON_BITS)) + 1
-    blocks = common.where(F.col("a") >= least_count).groupBy(F.bitmap_bucket_number(bit).alias("block"))
-    bitmap = np.zeros((COMMON_BITS // BLOCK_BITS, BLOCK_BITS // 8), np.uint8)
-    for block, bits in blocks.agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit))).toLocalIterator():
-        bitmap[block - 1] = np.frombuffer(bits, np.uint8)
+    hashed = source.mapInArrow(_hash_longest(marks, least_count), "range int, slots binary, counts binary")
+    blocks = hashed.repartition("range").sortWithinPartitions("range").mapInArrow(_mark_common(least_count), "range int, bits binary")
+    bitmap = np.zeros((RANGES, BLOCK_BITS // 8), np.uint8)
+    for number, bits in blocks.toLocalIterator():
+        bitmap[number] = np.frombuffer(bits, np.uint8)
     return bitmap.ravel()
 
 
 def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    bit = hashes % COMMON_BITS
+    table, slot = np.divmod(hashes & (RANGES * SLOTS - 1), SLOTS)
+    bit = table * BLOCK_BITS + slot % BLOCK_BITS
     return (bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
 
 

@@ -4,6 +4,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
+
 from ledgerlens.llm import phrases, spelling_variants
 
 
@@ -82,3 +85,21 @@ def test_phrases_match_brute_force(spark, monkeypatch):
         found = sorted(map(tuple, phrases.find_phrases(df, least_count=4, most=10**6).collect()))
         assert found == _phrases(rows, 4)
     assert phrases.find_phrases(df.where("false")).count() == 0
+
+
+def test_slots_are_packed_and_common_ones_marked():
+    slots = np.array([0, 5, 70_000, phrases.SLOTS - 1])
+    assert phrases.unpack_slots(phrases.pack_slots(slots)).tolist() == slots.tolist()
+    # Slot 5 reaches 10 over both rows, slot 7 does not; range 3 has its own table.
+    rows = [(0, [5, 7], [6, 6]), (0, [5], [4]), (3, [7], [10])]
+    arrays = [
+        pa.array([r for r, _, _ in rows], pa.int32()),
+        pa.array([phrases.pack_slots(np.array(s)) for _, s, _ in rows]),
+        pa.array([np.array(c, np.uint8).tobytes() for _, _, c in rows]),
+    ]
+    batch = pa.RecordBatch.from_arrays(arrays, names=["range", "slots", "counts"])
+    found = {}
+    for marked in phrases._mark_common(10)(iter([batch.slice(0, 1), batch.slice(1)])):
+        for number, bits in zip(*(c.to_pylist() for c in marked.columns)):
+            found[number] = np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little")).tolist()
+    assert found == {0: [5], 3: [7]}
