@@ -30,6 +30,8 @@ LEAST_COUNT = 10
 ABSORBED_PERCENT = 50
 MOST_PHRASES = 2000
 UNKNOWN_LANGUAGE = "und"
+#: Parts of a language whose phrases are ranked on their own first.
+RANKED_PARTS = 64
 
 #: Text in one shard, and in all open shards of a task.
 SHARD_BYTES, OPEN_BYTES = 4 << 20, 12 << 20
@@ -312,6 +314,9 @@ def find_phrases(
     whole = whole.select("lang", F.concat_ws(" ", "first", "second", "third").alias("phrase"), "a", F.least(*cuts).alias("cut"))
     scored = scored_pairs.union(whole.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score"))
 
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
-    return ranked.join(sizes, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+    # The best of each part of a language first, so that no task ranks all of a common language's phrases.
+    best = F.desc("score"), F.desc("a"), F.col("phrase")
+    scored = scored.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS)))
+    for group in (["lang", "part"], ["lang"]):
+        scored = scored.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*best))).where(F.col("rank") <= most)
+    return scored.join(sizes, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")

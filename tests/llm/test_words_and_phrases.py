@@ -84,6 +84,8 @@ def test_phrases_match_brute_force(spark, monkeypatch):
         monkeypatch.setattr(phrases, "SHARD_BYTES", size)
         found = sorted(map(tuple, phrases.find_phrases(df, least_count=4, most=10**6).collect()))
         assert found == _phrases(rows, 4)
+    best = sorted(map(tuple, phrases.find_phrases(df, least_count=4, most=5).collect()))
+    assert best == [p for p in _phrases(rows, 4) if p[1] <= 5]
     assert phrases.find_phrases(df.where("false")).count() == 0
 
 
