@@ -3,6 +3,9 @@
 A block that repeats a notice shrinks when the notice serves as the compressor's raw dictionary.
 Templates are ranked by the bytes they save; those that save enough are then compared with the
 block word by word, so that the named licence and its version are exact.
+
+Licence texts of one family open alike. An opening names the family's usual licence unless the text
+also holds what only another member has. Each identifier of an SPDX expression counts on its own.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
+from typing import NamedTuple
 
 import pyarrow as pa
 import zstandard
@@ -62,38 +66,95 @@ NOTICES = {
         "Licensed under the Apache License, Version 2.0",
         "Licensed under the Apache License v2.0",
         "Licensed under Apache-2.0 license",
+        "Released under the Apache 2 license",
         "Apache License Version 2.0, January 2004",
         "SPDX-License-Identifier: Apache-2.0",
     ),
-    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License", "SPDX-License-Identifier: BSD-2-Clause"),
+    "BSD-2-Clause": (
+        "other materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY",
+        "Licensed under the BSD 2-Clause License",
+        "SPDX-License-Identifier: BSD-2-Clause",
+    ),
     "BSD-3-Clause": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted",
+        "may be used to endorse or promote products derived from this software without specific prior written permission",
         "Licensed under the BSD 3-Clause License",
         "SPDX-License-Identifier: BSD-3-Clause",
     ),
     **{f"CC-{k}-{v}": _creative_commons(k, name, v) for k, name in _KINDS.items() for v in ("3.0", "4.0")},
+    **{
+        f"EPL-{v}": (
+            f"made available under the terms of the Eclipse Public License v{v}",
+            f"Licensed under the Eclipse Public License {v}",
+            f"SPDX-License-Identifier: EPL-{v}",
+        )
+        for v in ("1.0", "2.0")
+    },
     "GPL-2.0": _gnu("General Public", "GPL", "2.0", "June 1991"),
     "GPL-3.0": _gnu("General Public", "GPL", "3.0", "29 June 2007"),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "Licensed under the ISC License",
+        "SPDX-License-Identifier: ISC",
+    ),
     "LGPL-2.1": _gnu("Lesser General Public", "LGPL", "2.1", "February 1999"),
     "LGPL-3.0": _gnu("Lesser General Public", "LGPL", "3.0", "29 June 2007"),
     "MIT": ("Released under the MIT License", "SPDX-License-Identifier: MIT"),
-    "MIT-0": ("Released under the MIT-0 License", "SPDX-License-Identifier: MIT-0"),
-    "MIT-text": ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software",),
+    "MIT-0": (
+        "to permit persons to whom the Software is furnished to do so. THE SOFTWARE IS PROVIDED",
+        "Released under the MIT-0 License",
+        "SPDX-License-Identifier: MIT-0",
+    ),
     "MPL-2.0": (
         "This work is subject to the terms of the Mozilla Public License, version 2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
         "Licensed under the Mozilla Public License 2.0",
         "SPDX-License-Identifier: MPL-2.0",
     ),
+    "Unlicense": (
+        "This is free and unencumbered software released into the public domain",
+        "Released under the Unlicense",
+        "SPDX-License-Identifier: Unlicense",
+    ),
 }
+
+
+class Opening(NamedTuple):
+    """How the texts of several licences begin: the usual one, and those that other wordings tell apart."""
+
+    text: str
+    usual: str
+    others: frozenset[str]
+
+
+OPENINGS = (
+    Opening(
+        "Redistribution and use in source and binary forms, with or without modification, are permitted",
+        "BSD-3-Clause",
+        frozenset({"BSD-2-Clause"}),
+    ),
+    Opening(
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+        "MIT",
+        frozenset({"MIT-0"}),
+    ),
+)
 #: Words that every notice has one of.
-_cue = re.compile(r"licen[cs]e|permission\s+is\s+hereby|redistribution\s+and\s+use", re.IGNORECASE).finditer
+_cue = re.compile(
+    r"licen[cs]e|permission\s+(?:is\s+hereby|to\s+use)|redistribution\s+and\s+use|endorse\s+or\s+promote"
+    r"|software\s+is\s+provided|unencumbered|\b[al]?gpl",
+    re.IGNORECASE,
+).finditer
+#: An SPDX line that joins several licences.
+_expression = re.compile(
+    r"(SPDX-License-Identifier:)([ \t(]*[\w.+-]+(?:[ \t)]+(?:AND|OR|WITH)[ \t(]+[\w.+-]+)+)", re.IGNORECASE
+)
+_identifiers = re.compile(r"(?!(?:AND|OR|WITH)\b)(?<![\w.+-])[\w.+-]+", re.IGNORECASE).findall
 #: Bytes that a template must save at least, and share of its words that may differ; one always may.
 LEAST_SAVED = 6
 MOST_DIFFERENT = 0.1
 #: Words that carry a licence's name or version: these may not differ.
 _exact = re.compile(
-    rb"v?[0-9].*|apache|mit|gnu|lesser|library|affero|general|mozilla|mpl|[al]?gpl.*|bsd"
+    rb"v?[0-9].*|apache|mit|gnu|lesser|library|affero|general|mozilla|mpl|[al]?gpl.*|bsd|eclipse|epl|isc|unlicense"
     rb"|cc|by|nc|sa|nd|noncommercial|sharealike|noderivatives|noderivs"
 )
 
@@ -120,10 +181,17 @@ def wording_differences(template: list[bytes], block: list[bytes]) -> tuple[int,
     return differences, start, end
 
 
+def one_identifier_each(text: str) -> str:
+    """The text with an SPDX line for each licence of an SPDX expression."""
+    return _expression.sub(lambda m: "\n".join(f"{m[1]} {name}" for name in _identifiers(m[2])), text)
+
+
 class NoticeFinder:
     """Compares blocks of text with all templates."""
 
-    def __init__(self, notices: Mapping[str, Sequence[str]]):
+    def __init__(self, notices: Mapping[str, Sequence[str]], openings: Sequence[Opening] = OPENINGS):
+        self.openings = [o for o in openings if o.usual in notices]
+        notices = {**notices, **{o.text: (o.text,) for o in self.openings}}
         # This strategy with a target length stores unmatched bytes as they are, so a template saves what
         # it has in common with the block, whatever other letters the block has.
         how = zstandard.ZstdCompressionParameters.from_level(
@@ -176,29 +244,40 @@ class NoticeFinder:
     def find(self, text: str | None) -> list[tuple[str, int]]:
         """Licences with a notice in the whole text, each with its fewest wording differences."""
         best: dict[str, int] = {}
-        for block in self.blocks(text or ""):
+        for block in self.blocks(one_identifier_each(text or "")):
             for name, differences in self.compare(block):
                 best[name] = min(differences, best.get(name, differences))
+        for opening in self.openings:
+            differences = best.pop(opening.text, None)
+            if differences is not None and opening.others.isdisjoint(best):
+                best[opening.usual] = min(differences, best.get(opening.usual, differences))
         return sorted(best.items())
 
 
 @lru_cache(maxsize=1)
-def _finder(notices: tuple[tuple[str, tuple[str, ...]], ...]) -> NoticeFinder:
-    return NoticeFinder(dict(notices))
+def _finder(notices: tuple[tuple[str, tuple[str, ...]], ...], openings: tuple[Opening, ...]) -> NoticeFinder:
+    return NoticeFinder(dict(notices), openings)
 
 
-def find_notices(df: DataFrame, text: str = "text", notices: Mapping[str, Sequence[str]] = NOTICES) -> DataFrame:
+def find_notices(
+    df: DataFrame,
+    text: str = "text",
+    notices: Mapping[str, Sequence[str]] = NOTICES,
+    openings: Sequence[Opening] = OPENINGS,
+) -> DataFrame:
     """``df`` with ``notices``: the licences with a notice in the whole text, sorted, each with the
     wording differences of its closest notice.
 
-    Null and empty texts, and texts without a notice, get an empty array. An existing column named ``notices`` is replaced.
+    ``openings`` count where ``notices`` has their usual licence. Null and empty texts, and texts
+    without a notice, get an empty array. Repeated rows stay, and an empty table gives an empty one. An
+    existing column named ``notices`` is replaced.
     """
-    given = tuple((name, tuple(texts)) for name, texts in notices.items())
+    given = tuple((name, tuple(texts)) for name, texts in notices.items()), tuple(openings)
     kind = pa.list_(pa.struct([("license", pa.string()), ("differences", pa.int32())]))
     fields = T.ArrayType(T.StructType().add("license", "string").add("differences", "integer"))
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        find = _finder(given).find
+        find = _finder(*given).find
         return [pa.array([[{"license": n, "differences": d} for n, d in find(t)] for t in texts.to_pylist()], kind)]
 
     return with_columns(df, text, [T.StructField("notices", fields)], compute)

@@ -36,6 +36,20 @@ def test_equal_digests_are_told_apart(tmp_path, monkeypatch):
     assert index.entries["rule"][found[:2]].tolist() == [b"cd/", b"ef/"] and found[2:].tolist() == [-1, -1]
 
 
+BSD_OPENING = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that:"
+BSD_CLAUSES = (
+    "1. Redistributions of source code must retain this list of conditions. 2. Redistributions in binary form must reproduce"
+    " this list of conditions in the documentation and/or other materials provided with the distribution."
+)
+BSD_THIRD = "may be used to endorse or promote products derived from this software without specific prior written permission."
+BSD_END = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS "AS IS".'
+MIT_OPENING = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software, to deal in the Software"
+    " without restriction, and to permit persons to whom the Software is furnished to do so"
+)
+MIT_END = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
+
+
 @pytest.mark.parametrize(
     "text, expected",
     [
@@ -56,6 +70,17 @@ def test_equal_digests_are_told_apart(tmp_path, monkeypatch):
         ("ONNT!! THE!! HELYSH,!! THHAINGOR,!! EDER!! IT,!! THE!! OF,!! HELYNT!! LYEA!!\nReleased under the MIT License.", [("MIT", 0)]),
         ("Licensed under CC BY-NC-ND 4.0", [("CC-BY-NC-ND-4.0", 0)]),
         ("This work is licensed under the GNU Affero General Public License, version 3", [("AGPL-3.0", 0)]),
+        ("// SPDX-License-Identifier: MIT OR Apache-2.0\nint x;", [("Apache-2.0", 0), ("MIT", 0)]),
+        ("SPDX-License-Identifier: (GPL-2.0-only WITH Some-note) AND ISC", [("GPL-2.0", 0), ("ISC", 0)]),
+        ("The tool is available under the GPLv3.", [("GPL-3.0", 1)]),
+        ("It was released under the Apache 2 license.", [("Apache-2.0", 0)]),
+        (f"{BSD_OPENING} {BSD_CLAUSES} {BSD_END}", [("BSD-2-Clause", 0)]),
+        (f"{BSD_OPENING} {BSD_CLAUSES} 3. Neither the name of the owner {BSD_THIRD} {BSD_END}", [("BSD-3-Clause", 0)]),
+        (BSD_OPENING, [("BSD-3-Clause", 0)]),
+        (f"{MIT_OPENING}, subject to the following conditions: keep this notice. {MIT_END}", [("MIT", 0)]),
+        (f"{MIT_OPENING}. {MIT_END}", [("MIT-0", 0)]),
+        ("Permission to use this room is needed. The software is provided by a shop.", []),
+        ("word " * 200_000 + "Licensed under the ISC License", [("ISC", 0)]),
         ("", []),
         (None, []),
     ],
@@ -72,6 +97,12 @@ def test_every_wording_is_found_in_any_case():
                 assert finder.find(f"Some words before it. {written}. And some after it.") == [(name, 0)]
 
 
+def test_notices_of_an_empty_table_and_of_repeated_rows(spark):
+    df = spark.createDataFrame([("Released under the MIT License",)] * 3, "text string")
+    assert license_notices.find_notices(df.limit(0)).collect() == []
+    assert [len(r["notices"]) for r in license_notices.find_notices(df).collect()] == [1, 1, 1]
+
+
 def test_notices_keep_rows(spark):
     df = spark.createDataFrame([("Released under the MIT License", 1), (None, 2)], "text string, notices int")
     assert [[n["license"] for n in r["notices"]] for r in license_notices.find_notices(df).collect()] == [["MIT"], []]
