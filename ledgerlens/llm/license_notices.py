@@ -144,6 +144,8 @@ _cue = re.compile(
     r"|software\s+is\s+provided|unencumbered|\b[al]?gpl",
     re.IGNORECASE,
 ).finditer
+#: Every cue has one of these; looking for them is much faster than the pattern.
+_PARTS_OF_CUES = ("licen", "permission", "redistribution", "endorse", "software", "unencumbered", "gpl")
 #: An SPDX line that joins several licences.
 _expression = re.compile(
     r"(SPDX-License-Identifier:)([ \t(]*[\w.+-]+(?:[ \t)]+(?:AND|OR|WITH)[ \t(]+[\w.+-]+)+)", re.IGNORECASE
@@ -244,7 +246,10 @@ class NoticeFinder:
     def find(self, text: str | None) -> list[tuple[str, int]]:
         """Licences with a notice in the whole text, each with its fewest wording differences."""
         best: dict[str, int] = {}
-        for block in self.blocks(one_identifier_each(text or "")):
+        lowered = (text or "").lower()
+        if not any(part in lowered for part in _PARTS_OF_CUES):
+            return []
+        for block in self.blocks(one_identifier_each(text)):
             for name, differences in self.compare(block):
                 best[name] = min(differences, best.get(name, differences))
         for opening in self.openings:
