@@ -220,12 +220,13 @@ def train(texts: Sequence[str], labels: Sequence[int], steps: int = STEPS) -> To
     """A network fitted to labelled texts.
 
     A word's uses are the different words that follow it, so copied passages count once. Known
-    words have LEAST_USES or more, and start from how much commoner they are in toxic texts.
+    words have LEAST_USES or more, and start from how much commoner they are in toxic texts. Texts without
+    words add none.
     """
     pairs: dict[int, set[tuple[bytes, bytes]]] = {0: set(), 1: set()}
     for text, label in zip(texts, labels, strict=True):
         sequence = words(text)
-        pairs[label].update(zip(sequence, [*sequence[1:], b""], strict=True))
+        pairs[label].update(zip(sequence, [*sequence[1:], b""], strict=False))
     uses = {k: Counter(word for word, _ in v) for k, v in pairs.items()}
     total = max(1, len(pairs[0]) + len(pairs[1]))
     usual = {k: max(1, len(v)) / total for k, v in pairs.items()}
