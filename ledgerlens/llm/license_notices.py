@@ -98,7 +98,11 @@ NOTICES = {
     ),
     "LGPL-2.1": _gnu("Lesser General Public", "LGPL", "2.1", "February 1999"),
     "LGPL-3.0": _gnu("Lesser General Public", "LGPL", "3.0", "29 June 2007"),
-    "MIT": ("Released under the MIT License", "SPDX-License-Identifier: MIT"),
+    "MIT": (
+        "The above copyright notice and this permission notice shall be included in all copies",
+        "Released under the MIT License",
+        "SPDX-License-Identifier: MIT",
+    ),
     "MIT-0": (
         "to permit persons to whom the Software is furnished to do so. THE SOFTWARE IS PROVIDED",
         "Released under the MIT-0 License",
@@ -140,7 +144,7 @@ OPENINGS = (
 )
 #: Words that every notice has one of.
 _cue = re.compile(
-    r"licen[cs]e|permission\s+(?:is\s+hereby|to\s+use)|redistribution\s+and\s+use|endorse\s+or\s+promote"
+    r"licen[cs]e|permission\s+(?:is\s+hereby|to\s+use|notice)|redistribution\s+and\s+use|endorse\s+or\s+promote"
     r"|software\s+is\s+provided|unencumbered|\b[al]?gpl",
     re.IGNORECASE,
 ).finditer

@@ -47,6 +47,7 @@ MIT_OPENING = (
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software, to deal in the Software"
     " without restriction, and to permit persons to whom the Software is furnished to do so"
 )
+MIT_CONDITION = "The above copyright notice and this permission notice shall be included in all copies of the Software."
 MIT_END = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
 
 
@@ -79,6 +80,7 @@ MIT_END = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
         (BSD_OPENING, [("BSD-3-Clause", 0)]),
         (f"{MIT_OPENING}, subject to the following conditions: keep this notice. {MIT_END}", [("MIT", 0)]),
         (f"{MIT_OPENING}. {MIT_END}", [("MIT-0", 0)]),
+        (f"{MIT_OPENING}. {MIT_END} {MIT_OPENING}, subject to this: {MIT_CONDITION} {MIT_END}", [("MIT", 0), ("MIT-0", 0)]),
         ("Permission to use this room is needed. The software is provided by a shop.", []),
         ("word " * 200_000 + "Licensed under the ISC License", [("ISC", 0)]),
         ("", []),
