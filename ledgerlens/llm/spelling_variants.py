@@ -60,7 +60,8 @@ def near_words(counted: DataFrame) -> DataFrame:
     keyed = counted.select("word", "n", F.explode(signatures(F.col("word"))).alias("key"))
     other = keyed.select("key", F.col("word").alias("near"), F.col("n").alias("near_n"))
     close = (F.col("word") < F.col("near")) & (F.levenshtein("word", "near", 1) == 1)
-    pairs = keyed.join(other, "key").where(close).select("word", "n", "near", "near_n").distinct()
+    # Each word has many keys, so this side is far larger than the table that Spark would judge it by.
+    pairs = keyed.join(other.hint("merge"), "key").where(close).select("word", "n", "near", "near_n").distinct()
     return pairs.select("word", "near", "near_n").union(pairs.select("near", "word", "n"))
 
 
@@ -72,7 +73,7 @@ def follow(forms: DataFrame) -> DataFrame:
     reached = written(forms.select("word", F.col("form").alias("root")), "roots")
     while True:
         ahead = reached.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        reached = written(reached.join(ahead, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("on")), "roots")
+        reached = written(reached.join(ahead.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("on")), "roots")
         if reached.where("on").isEmpty():
             return reached.select("word", "root")
         reached = reached.drop("on")
@@ -104,4 +105,4 @@ def group_variants(words: DataFrame, least_letters: int = LEAST_LETTERS, least_c
     )
     judged = written(judged, "variants")
     roots = follow(judged.where("form is not null"))
-    return judged.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return judged.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -1,5 +1,7 @@
 """Spelling variants and phrases against brute force over made-up texts."""
 
+import contextlib
+import io
 import random
 import re
 from collections import Counter, defaultdict
@@ -8,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 from ledgerlens.llm import phrases, spelling_variants
+from ledgerlens.llm.scratch import written
 
 
 def _spellings(words):
@@ -49,6 +52,17 @@ def test_spelling_variants_match_brute_force(spark):
     assert spelling_variants.group_variants(df.where("false")).count() == 0
 
 
+def test_keys_of_words_are_never_broadcast(spark):
+    # A word has about twenty keys: a small file of words makes a table too large for one process.
+    counted = written(spark.createDataFrame([("example", 20), ("exampel", 2), ("exemple", 2)], "word string, n long"), "words")
+    near = spelling_variants.near_words(counted)
+    assert {(r["word"], r["near"]) for r in near.collect()} == {("example", "exemple"), ("exemple", "example")}
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        near.explain()
+    assert "SortMergeJoin" in plan.getvalue() and "Broadcast" not in plan.getvalue()
+
+
 def test_words_are_whole_runs(spark):
     df = spark.createDataFrame([(1, "Überall ABCDEFG-abcdef Abcdefgé1x"), (2, None), (3, "")], "word int, text string")
     assert [r["word"] for r in spelling_variants.words_in(df).collect()] == ["Überall", "abcdefg", "abcdefgé"]
