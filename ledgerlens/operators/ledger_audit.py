@@ -77,8 +77,16 @@ def continuity_breaks(usage: DataFrame) -> DataFrame:
 
 
 def duplicate_loads(ledger: DataFrame) -> DataFrame:
-    """Groups of rows equal in every column (nulls equal) that occur more than once."""
-    counted = ledger.groupBy(*LEDGER_COLUMNS).agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
+    """Groups of rows equal in every column (nulls equal) that occur more than once.
+
+    Few rows have copies, so a hash of each row is counted first: it takes far less memory than the row.
+    Only rows whose hash repeats are then compared whole.
+    """
+    hashed = ledger.withColumn("_hash", F.xxhash64(*LEDGER_COLUMNS))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_hash")
+    # A hash join streams the rows past the repeated hashes; a merge join would have to sort them.
+    suspects = hashed.join(repeated.hint("shuffle_hash"), "_hash", "left_semi")
+    counted = suspects.groupBy(*LEDGER_COLUMNS).agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
     return counted.where(F.col("copies") > 1)
 
 

@@ -44,6 +44,13 @@ def test_latest_versions_aggregate_partially(spark, sf_small):
     assert "Window" not in plan
 
 
+def test_whole_ledger_rows_are_compared_only_if_their_hash_repeats(spark, sf_small):
+    plan = _plan(audit.ledger_duplicate_loads(spark, sf_small))
+    details = plan[plan.index("\n(1) "):]
+    assert details.index("LeftSemi") < details.index("Keys [14]")
+    assert "SortMergeJoin" not in plan
+
+
 CORE = [
     actuals.consolidate_actual_rollup, allocation.build_allocation_swimlanes,
     trends.gains_year_over_year, quality.qc_mom_spikes, performance.actual_vs_projected,
