@@ -61,6 +61,12 @@ def tax_audit(current: DataFrame, tax_rules: DataFrame) -> DataFrame:
     return joined.withColumn("Status", status).drop("_allowed")
 
 
+def known_accounts(accounts: DataFrame) -> DataFrame:
+    """The distinct account ids, to be joined by sorting: ids compress so well that Spark would take
+    millions of them for a small table and send all of them to every task."""
+    return accounts.select("AccountId").distinct().hint("merge")
+
+
 def distinct_reads(reads: DataFrame) -> DataFrame:
     """One row per read_id; rows sharing a read id are copies of one read."""
     return reads.dropDuplicates(["read_id"])
@@ -205,13 +211,12 @@ def determination_changes(accounts: DataFrame) -> DataFrame:
 def yearly_bands(reads: DataFrame, accounts: DataFrame, bands: DataFrame) -> DataFrame:
     """Usage band of each known account in each calendar year of its reads' end dates,
     annualized from that year's distinct reads. One row per account and year."""
-    known = accounts.select("AccountId").distinct()
     # Summed first, so that the join sees an account once a year, however many reads it has.
     per_year = (
         distinct_reads(reads)
         .groupBy("AccountId", F.year("read_end").alias("Year"))
         .agg(F.sum("UsageKWh").alias("kwh"), F.sum("ServiceDays").alias("days"))
-        .join(known, "AccountId", "left_semi")
+        .join(known_accounts(accounts), "AccountId", "left_semi")
     )
     return assign_bands(per_year.select("AccountId", "Year", annual_mwh().alias("annual_mwh")), bands)
 
@@ -221,7 +226,7 @@ def band_migration(yearly: DataFrame) -> DataFrame:
     hold one row per account and year, so the join cannot fan out."""
     a = yearly.select("AccountId", F.col("Year").alias("FromYear"), F.col("band").alias("FromBand"))
     b = yearly.select("AccountId", F.col("Year").alias("ToYear"), F.col("band").alias("ToBand"))
-    pairs = a.join(b, (a["AccountId"] == b["AccountId"]) & (b["ToYear"] == a["FromYear"] + 1))
+    pairs = a.join(b.hint("merge"), (a["AccountId"] == b["AccountId"]) & (b["ToYear"] == a["FromYear"] + 1))
     return pairs.groupBy("FromYear", "ToYear", "FromBand", "ToBand").agg(
         F.count(F.lit(1)).cast("bigint").alias("Accounts")
     )

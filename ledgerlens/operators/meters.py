@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.periods import day_start_utc
-from ledgerlens.operators.accounts import distinct_reads
+from ledgerlens.operators.accounts import distinct_reads, known_accounts
 from ledgerlens.operators.sequence import next_in_key
 
 READ_ISSUES = (
@@ -54,7 +54,7 @@ def read_quality(reads: DataFrame, accounts: DataFrame, late_days: int = 30) ->
     grouped = flags.groupBy("AccountId", *pattern).agg(
         F.count(F.lit(1)).alias("_w"), F.sum("dup").alias("_dup")
     )
-    known = accounts.select("AccountId").distinct().withColumn("_known", F.lit(True))
+    known = known_accounts(accounts).withColumn("_known", F.lit(True))
     joined = grouped.join(known, "AccountId", "left")
     totals = joined.agg(
         F.coalesce(F.sum("_dup"), F.lit(0)).alias("DUPLICATE_READ"),

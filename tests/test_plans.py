@@ -51,6 +51,11 @@ def test_whole_ledger_rows_are_compared_only_if_their_hash_repeats(spark, sf_sma
     assert "SortMergeJoin" not in plan
 
 
+@pytest.mark.parametrize("report", [accounts.usage_band_migration, meters.meter_read_quality])
+def test_account_ids_are_not_sent_to_every_task(spark, sf_small, report):
+    assert "BroadcastHashJoin" not in _plan(report(spark, sf_small))
+
+
 CORE = [
     actuals.consolidate_actual_rollup, allocation.build_allocation_swimlanes,
     trends.gains_year_over_year, quality.qc_mom_spikes, performance.actual_vs_projected,
