@@ -8,7 +8,7 @@ as a whole.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.llm.columns import with_columns
+from ledgerlens.llm.columns import releasing, slices, with_columns
 from ledgerlens.llm.words import word_places, words
 
 WINDOW_WORDS = 10
@@ -156,6 +156,31 @@ LEAK_FIELDS = [
 ]
 
 
+def _shared_items(items: DataFrame) -> list[Broadcast]:
+    """Distinct evaluation items with a text, in blocks that each fill one automaton."""
+    items = items.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null")
+    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = -(-total // AUTOMATON_BYTES)
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, blocks)))
+    context = items.sparkSession.sparkContext
+    return [context.broadcast([tuple(r) for r in items.where(block == k).distinct().collect()]) for k in range(blocks)]
+
+
+def _scan(texts: Sequence[str | None], shared: Sequence[Broadcast], window: int) -> tuple[list[int], list[list[Span]], list[set[str | None]]]:
+    """Number of words, leaked spans and leaked items of each text."""
+    sequences = [words(t) for t in texts]
+    spans: list[list[Span]] = [[] for _ in sequences]
+    names: list[set[str | None]] = [set() for _ in sequences]
+    for part in shared:
+        automaton = _automaton(part, window)
+        for i, sequence in enumerate(sequences):
+            found, of = automaton.scan(sequence)
+            if found:
+                spans[i] = _joined([*spans[i], *found])
+                names[i] |= of
+    return [len(s) for s in sequences], spans, names
+
+
 def find_leaks(df: DataFrame, items: DataFrame, text: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
     """``df`` with what each text shares with the evaluation ``items`` (columns item_id and text).
 
@@ -167,30 +192,11 @@ def find_leaks(df: DataFrame, items: DataFrame, text: str = "text", window: int
     Items are read block by block to the driver and sent to all executors. They are a reference
     set; each automaton holds a bounded part of it, whatever their number.
     """
-    items = items.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null")
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = -(-total // AUTOMATON_BYTES)
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, blocks)))
-    context = df.sparkSession.sparkContext
-    shared = [context.broadcast([tuple(r) for r in items.where(block == k).distinct().collect()]) for k in range(blocks)]
+    shared = _shared_items(items)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        sequences = [words(t) for t in texts.to_pylist()]
-        spans: list[list[Span]] = [[] for _ in sequences]
-        names: list[set[str | None]] = [set() for _ in sequences]
-        for part in shared:
-            automaton = _automaton(part, window)
-            for i, sequence in enumerate(sequences):
-                found, of = automaton.scan(sequence)
-                if found:
-                    spans[i] = _joined([*spans[i], *found])
-                    names[i] |= of
-        columns = (
-            [len(s) for s in sequences],
-            [sum(b - a for a, b in s) for s in spans],
-            [sorted(n - {None}) for n in names],
-            spans,
-        )
+        n_words, spans, names = _scan(texts.to_pylist(), shared, window)
+        columns = (n_words, [sum(b - a for a, b in s) for s in spans], [sorted(n - {None}) for n in names], spans)
         return [
             pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.list_(pa.int32()))), strict=True)
         ]
@@ -207,28 +213,32 @@ def cut_leaks(
     of the text's words. Each span holds a run of ten words of an item or all of a shorter item, so only
     items of very few words, which stand in many texts by chance, depend on the coverage. Other texts, nulls
     included, stay as they are. The separators behind a cut stay, so words around it do not run together.
+
+    Leaks are found and cut in one pass: a second one would hold another Python worker for each task.
     """
     columns = df.columns
-    marked = find_leaks(df.select(F.struct("*").alias("_row"), F.col(text).alias("_text")), items, "_text")
-
-    def cut(texts: list[str | None], spans: list[list[list[int]]], n_words: list[int], n_hit: list[int]) -> list[str | None]:
-        out = []
-        for value, found, n, hit in zip(texts, spans, n_words, n_hit, strict=True):
-            gone = [(a, b) for a, b in found if b - a >= least_span or hit > coverage * n]
-            if gone:
-                places, kept, at = word_places(value), [], 0
-                for a, b in gone:
-                    kept.append(value[at : places[a][0]])
-                    at = places[b - 1][1]
-                value = "".join(kept) + value[at:]
-            out.append(value)
-        return out
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        for b in batches:
-            new = cut(*(b.column(c).to_pylist() for c in ("_text", "leaked_words", "n_words", "n_hit")))
-            yield pa.RecordBatch.from_arrays([b.column("_row"), pa.array(new, pa.string())], names=["_row", "_text"])
-
-    schema = T.StructType([marked.schema["_row"], marked.schema["_text"]])
-    clean = marked.mapInArrow(run, schema)
-    return clean.select(*(F.col("_text").alias(c) if c == text else F.col("_row")[c].alias(c) for c in columns))
+    at = [c.lower() for c in columns].index(text.lower())
+    shared = _shared_items(items)
+
+    def cut(value: str | None, n_words: int, spans: list[Span]) -> str | None:
+        hit = sum(b - a for a, b in spans)
+        gone = [(a, b) for a, b in spans if b - a >= least_span or hit > coverage * n_words]
+        if not gone:
+            return value
+        places, kept, end = word_places(value), [], 0
+        for a, b in gone:
+            kept.append(value[end : places[a][0]])
+            end = places[b - 1][1]
+        return "".join(kept) + value[end:]
+
+    @releasing
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, at):
+                texts = part.column(at).to_pylist()
+                n_words, spans, _ = _scan(texts, shared, WINDOW_WORDS)
+                arrays = part.columns
+                arrays[at] = pa.array(map(cut, texts, n_words, spans), pa.string())
+                yield pa.RecordBatch.from_arrays(arrays, names=columns)
+
+    return df.mapInArrow(run, df.schema)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,23 @@ from pyspark.sql import types as T
 
 SLICE_BYTES = 2 << 20
 
+BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def releasing(run: BatchFunction) -> BatchFunction:
+    """``run`` for ``mapInArrow``, with Arrow's unused memory given back at the end of each task.
+
+    Python workers wait for further tasks, and Arrow would keep what the largest batches took
+    while other steps need the executor's memory.
+    """
+
+    @wraps(run)
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
+    return whole
+
 
 def slices(batch: pa.RecordBatch, column: int, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Consecutive slices of ``batch`` whose values in ``column`` hold about ``limit`` bytes;
@@ -46,6 +64,7 @@ def with_columns(
     schema = T.StructType([df.schema.fields[i] for i in kept] + list(fields))
     names = schema.names
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, at):

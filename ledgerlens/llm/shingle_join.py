@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.clusters import candidate_links, differing_bytes, link_rows
-from ledgerlens.llm.columns import slices
+from ledgerlens.llm.columns import releasing, slices
 from ledgerlens.llm.scratch import written
 from ledgerlens.llm.vocabulary import REMEMBERED_UNITS
 from ledgerlens.llm.words import words
@@ -121,6 +121,7 @@ def join_similar(df: DataFrame, row_id: str = "doc_id", text: str = "text") -> D
     source = df.select(F.col(row_id).alias("row_id"), F.col(text).alias("text"))
     length = prefix_length(SIMILARITY)
 
+    @releasing
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 1):

@@ -124,6 +124,13 @@ def test_leaks_are_cut_and_clean_texts_stay(spark, monkeypatch):
     assert benchmark_leaks.cut_leaks(df, items).columns == df.columns
 
 
+def test_leaks_are_found_and_cut_by_one_python_worker(spark, capsys):
+    df = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "some")], "item_id long, text string")
+    benchmark_leaks.cut_leaks(df, items).explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+
+
 def test_short_items_are_cut_from_long_texts(spark):
     text = "Much is said before it. What is nine times seven? And much more is said after it, in many more words."
     df = spark.createDataFrame([(1, text), (2, text.replace("seven", "six"))], "doc_id long, text string")
