@@ -183,15 +183,15 @@ def tax_outcomes_by_channel(audit: DataFrame) -> DataFrame:
 def determination_changes(accounts: DataFrame) -> DataFrame:
     """Consecutive versions of an account whose tax determination or contract class differ.
 
-    Copies of a version collapse first; versions are paired in updated_at order by account and
-    day, so an account with very many versions is split across tasks.
+    Copies of a version collapse first; versions are paired in updated_at order. An account with a
+    very large share of all versions is paired by day, so it is split across tasks.
     """
     versions = accounts.dropDuplicates(["AccountId", "updated_at"]).select(
         "AccountId", "updated_at", "AccountDetermination", "ContractClass"
     )
     paired = next_in_key(
         versions, "AccountId", ["updated_at"], ["updated_at", "AccountDetermination", "ContractClass"],
-        utc_day("updated_at"),
+        utc_day("updated_at"), counted=accounts,
     ).where(F.col("next_updated_at").isNotNull())
     det = ~F.col("AccountDetermination").eqNullSafe(F.col("next_AccountDetermination"))
     cls = ~F.col("ContractClass").eqNullSafe(F.col("next_ContractClass"))

meter_read_gaps: pair reads by account, split only busy accounts by day

Symptom: meter_read_gaps shuffled about six times the size of the meter reads it took in.
Evidence: on 0.04 GB it wrote 244 MB and read 276 MB of shuffle data in 7 exchanges and a sort-merge join, because every account was split by day and each day was then joined to the next one, though most accounts have one read a day at most.
Fix: accounts are paired whole in one window. Only accounts in groups with more than a thousandth of all rows are still split by day; the counts for that are taken over 4096 groups of account ids, so what is broadcast is at most a thousand rows at any size. account_determination_changes pairs its rows with the same code.
Effect: at 1 GB of input CPU 399 -> 319 s, shuffle 2.51 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.27 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 336 -> 201 MB; at 6 GB of input CPU 1547 -> 808 s, shuffle 15.34 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.61 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 705 -> 403 MB; with hot keys, at 1 GB of input CPU 413 -> 239 s, shuffle 2.51 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.27 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 336 -> 201 MB.

@@ -75,12 +75,13 @@ def read_gaps(reads: DataFrame) -> DataFrame:
     """Gaps (more than one day) and overlaps (negative) between an account's consecutive reads.
 
     Reads are ordered per account by read_start, read_end and read_id; copies of a read
-    collapse first. Pairing goes by account and first day, so an account with a very large
-    share of all reads is split across many tasks.
+    collapse first. An account with a very large share of all reads is paired by first day, so it
+    is split across many tasks.
     """
     distinct = reads.dropDuplicates(["read_id"]).select("AccountId", "read_id", "read_start", "read_end")
     paired = next_in_key(
-        distinct, "AccountId", ["read_start", "read_end", "read_id"], ["read_id", "read_start"], F.col("read_start")
+        distinct, "AccountId", ["read_start", "read_end", "read_id"], ["read_id", "read_start"], F.col("read_start"),
+        counted=reads,
     ).where(F.col("next_read_id").isNotNull())
     gap = F.datediff(F.col("next_read_start"), F.col("read_end")).cast("int")
     kind = F.when(gap < 0, F.lit("OVERLAP")).when(gap > 1, F.lit("GAP"))
