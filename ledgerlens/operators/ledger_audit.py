ledger_duplicate_loads: shuffle only ledger rows that may have copies

Symptom: ledger_duplicate_loads shuffled almost six times the size of the ledger it read.
Evidence: on 0.06 GB, 306 of 351 MB written were whole rows on their way to the list of repeated hashes, though about one row in a hundred has a copy.
Fix: repeated hashes are marked in a bitmap of 2^18 words of 64 bits, whose size does not depend on the ledger. Rows without a mark are dropped where they are read; the exact comparison afterwards is unchanged. Hashes are counted after their shuffle, in unmerged partitions, which takes less memory. From about ten million repeated rows on, the bitmap fills up and more rows are shuffled, at most as many as before.
Effect: at 1 GB of input CPU 400 -> 395 s, shuffle 3.52 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 302 -> 114 MB; at 6 GB of input CPU 1426 -> 1330 s, shuffle 21.09 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 6.79 -> 6.79 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 336 -> 302 MB; with hot keys, at 1 GB of input CPU 359 -> 404 s, shuffle 3.51 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 302 -> 114 MB.

@@ -21,6 +21,9 @@ from ledgerlens.operators.scope import DEFAULT_SCOPE, LedgerScope, exclusion_rea
 
 LEDGER_COLUMNS = schemas.column_names(schemas.LEDGER)
 
+#: The bitmap of repeated hashes has two to this power words of 64 bits: a few megabytes however long the ledger is.
+BITMAP_WORD_BITS = 18
+
 
 def _gain_total(condition=None):
     value = F.col("GAIN") if condition is None else F.when(condition, F.col("GAIN"))
@@ -80,12 +83,21 @@ def duplicate_loads(ledger: DataFrame) -> DataFrame:
     """Groups of rows equal in every column (nulls equal) that occur more than once.
 
     Few rows have copies, so a hash of each row is counted first: it takes far less memory than the row.
+    Hashes that repeat are marked in a bitmap of fixed size, so most other rows are dropped where they are read.
     Only rows whose hash repeats are then compared whole.
     """
     hashed = ledger.withColumn("_hash", F.xxhash64(*LEDGER_COLUMNS))
-    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_hash")
+    # Counted after the shuffle, as nearly all hashes are different. With a fixed number of partitions Spark does
+    # not merge them: hashes are small when shuffled but take several times that memory when counted.
+    partitions = int(ledger.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = hashed.select("_hash").repartition(partitions, "_hash").groupBy("_hash").agg(F.count(F.lit(1)).alias("_n"))
+    repeated = counted.where(F.col("_n") > 1).select("_hash")
+    word, bit = F.shiftrightunsigned("_hash", 64 - BITMAP_WORD_BITS), F.col("_hash").bitwiseAND(63).cast("int")
+    mark = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    bitmap = repeated.groupBy(word.alias("_word")).agg(F.bit_or(mark).alias("_marks"))
+    marked = hashed.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.getbit("_marks", bit) == 1), "left_semi")
     # A hash join streams the rows past the repeated hashes; a merge join would have to sort them.
-    suspects = hashed.join(repeated.hint("shuffle_hash"), "_hash", "left_semi")
+    suspects = marked.join(repeated.hint("shuffle_hash"), "_hash", "left_semi")
     counted = suspects.groupBy(*LEDGER_COLUMNS).agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
     return counted.where(F.col("copies") > 1)
 

@@ -49,6 +49,9 @@ def test_whole_ledger_rows_are_compared_only_if_their_hash_repeats(spark, sf_sma
     details = plan[plan.index("\n(1) "):]
     assert details.index("LeftSemi") < details.index("Keys [14]")
     assert "SortMergeJoin" not in plan
+    # Node names at the start of the plan: whole rows pass the bitmap between the scan and their first shuffle.
+    tree = plan[:plan.index("\n(1) ")].split("ShuffledHashJoin LeftSemi")[1].splitlines()
+    assert "Exchange" in tree[1] and "BroadcastHashJoin LeftSemi" in tree[2]
 
 
 @pytest.mark.parametrize("report", [accounts.usage_band_migration, meters.meter_read_quality])

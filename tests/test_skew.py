@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+import pytest
+
 from ledgerlens import schemas
 from ledgerlens.operators import accounts as acct_ops
 from ledgerlens.operators import ledger_audit, meters
@@ -63,3 +65,14 @@ def test_duplicate_loads_with_one_hot_group_of_copies(spark):
     got = {r["CHANNEL"] + r["YEARMONTH"] + str(r["GAIN"]): r["copies"] for r in ledger_audit.duplicate_loads(df).collect()}
     assert got["WEB SEARCH2024071"] == 1800
     assert sum(got.values()) - len(got) == 1799 + 10
+
+
+@pytest.mark.parametrize("word_bits", [1, 18])
+def test_duplicate_loads_with_nulls_and_a_full_bitmap(spark, monkeypatch, word_bits):
+    monkeypatch.setattr(ledger_audit, "BITMAP_WORD_BITS", word_bits)
+    # Made-up rows: 600 pairs of copies, more than a bitmap of two words can tell apart, and 600 single rows.
+    pairs = [(None, None, None, "DM", None, None, i, None, None, None, None, None, "hana", BASE) for i in range(600)]
+    single = [(None, None, None, None, "DM", None, i, None, None, None, None, None, "hana", BASE) for i in range(600)]
+    df = spark.createDataFrame(pairs + single + pairs, schemas.LEDGER)
+    got = {(r["CHANNEL"], r["ESID_PREMISE"], r["BEGINNING"]): r["copies"] for r in ledger_audit.duplicate_loads(df).collect()}
+    assert got == {("DM", None, i): 2 for i in range(600)}
