@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
@@ -253,8 +254,8 @@ def _count_common(marks: Sequence[Broadcast]) -> Run:
             known = pa.array(names, pa.binary()).cast(pa.string())
             used = np.flatnonzero(words[1:]) + 1
             for count, *phrase in ((words[used], used), *longer):
-                text = [known.take(pa.array(w)) for w in phrase] + [pa.nulls(len(count), pa.string())] * (3 - len(phrase))
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(count), pa.string()), *text, pa.array(count, pa.int64())], names=["lang", *WORDS, "a"])
+                text = pc.binary_join_element_wise(*(known.take(pa.array(w)) for w in phrase), " ")
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(count), pa.string()), text, pa.array(count, pa.int64())], names=["lang", "phrase", "a"])
 
     return run
 
@@ -283,8 +284,11 @@ def find_phrases(
     marks: list[Broadcast] = []
     for _ in range(2):
         marks.append(df.sparkSession.sparkContext.broadcast(common_phrases(source, tuple(marks), least_count)))
-    found = source.mapInArrow(_count_common(marks), "lang string, first string, second string, third string, a long")
-    counted = found.groupBy("lang", *WORDS).agg(F.sum("a").alias("a"))
+    # Phrases travel as one text each, which takes less room than three columns; words have no spaces.
+    found = source.mapInArrow(_count_common(marks), "lang string, phrase string, a long")
+    counted = found.groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
+    parts = F.split("phrase", " ")
+    counted = counted.select("lang", *(F.get(parts, F.lit(i)).alias(name) for i, name in enumerate(WORDS)), "a")
     counted = written(counted.where((F.col("a") >= least_count) | F.col("second").isNull()), "phrases")
 
     words = counted.where("second is null").select("lang", "first", "a")

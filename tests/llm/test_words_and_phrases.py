@@ -4,6 +4,7 @@ import contextlib
 import io
 import random
 import re
+import types
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -119,3 +120,10 @@ def test_slots_are_packed_and_common_ones_marked():
         for number, bits in zip(*(c.to_pylist() for c in marked.columns)):
             found[number] = np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little")).tolist()
     assert found == {0: [5], 3: [7]}
+
+
+def test_counted_phrases_are_single_texts():
+    every = types.SimpleNamespace(value=np.full(phrases.RANGES * phrases.BLOCK_BITS // 8, 255, np.uint8))
+    batch = pa.RecordBatch.from_arrays([pa.array(["en"]), pa.array(["A b c. a b"])], names=["lang", "text"])
+    rows = [tuple(r.values()) for found in phrases._count_common([every, every])(iter([batch])) for r in found.to_pylist()]
+    assert sorted(rows) == [("en", "a", 2), ("en", "a b", 2), ("en", "a b c", 1), ("en", "b", 2), ("en", "b c", 1), ("en", "c", 1)]
